@@ -1,9 +1,9 @@
 """Language identification: a multinomial naive Bayes model over words and character trigrams.
 
 Fitting is a Spark job (explode features, count per language and feature). Scoring adds a
-``language`` column without moving rows: when the fitted table is small enough (checked), it
-is embedded in the plan as one map literal and every row is scored by higher-order array
-functions inside the JVM. A larger table is joined instead. All log-probabilities are scaled
+``language`` column. When the fitted table is small enough (checked), it is broadcast once to
+the Python workers and rows are scored in Arrow batches where they are, with no shuffle. A
+larger table is joined to the exploded features instead. All log-probabilities are scaled
 integers, so sums, and therefore labels, do not depend on order or partitioning; ties go to
 the lowest language code.
 """
@@ -13,6 +13,9 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +23,12 @@ from chatterlake.functions.text import has_letter, letter_words
 
 UNKNOWN = "unknown"
 SCALE = 1_000_000
-# Largest fitted table (distinct features) scored from an in-plan map literal.
+# Largest fitted table (distinct features) broadcast to the Python workers.
 MAX_LITERAL_FEATURES = 200_000
 
+_LETTER_RUN = regex.compile(r"[\p{L}\p{M}]+")
+_HAS_LETTER = regex.compile(r"\p{L}")
+
 
 def features(text: Column) -> Column:
     """Words ('w:<word>') and padded character trigrams ('c:<tri>') of the lower-cased text."""
@@ -38,6 +44,17 @@ def features(text: Column) -> Column:
     return F.concat(word_feats, trigrams)
 
 
+def python_features(text: str) -> list[str]:
+    """The same features as :func:`features`, for scoring inside a Python worker."""
+    out = []
+    ws = _LETTER_RUN.findall(text.lower())
+    out.extend("w:" + w for w in ws)
+    for w in ws:
+        p = " " + w + " "
+        out.extend("c:" + p[i:i + 3] for i in range(len(w)))
+    return out
+
+
 def _scaled_log(x: float) -> int:
     return int(round(math.log(x) * SCALE))
 
@@ -59,20 +76,47 @@ class LanguageModel:
         return F.element_at(F.array(*[F.lit(x) for x in self.langs]), pos.cast("int"))
 
     def predict(self, text: Column) -> Column:
-        """Language of ``text`` as a Column (map-literal path); 'unknown' without letters."""
+        """Language of ``text`` as a Column (broadcast path); 'unknown' without letters."""
         if self.table is None:
-            raise ValueError("model too large for in-plan scoring; use label_language()")
-        keys, values = self.table
-        table = F.map_from_arrays(F.lit(keys), F.lit(values))
-        zeros = F.array_repeat(F.lit(0).cast("bigint"), len(self.langs))
-        feats = features(text)
-        sums = F.aggregate(
-            feats,
-            zeros,
-            lambda acc, f: F.zip_with(acc, F.coalesce(F.try_element_at(table, f), zeros), lambda a, b: a + b),
-        )
-        scores = self._scores_from_sums(F.size(feats).cast("bigint"), sums)
-        return F.when(has_letter(text), self._pick(scores)).otherwise(F.lit(UNKNOWN))
+            raise ValueError("model too large to broadcast; use label_language()")
+        spark = self.weights.sparkSession
+        if getattr(self, "_bc", None) is None:
+            keys, values = self.table
+            self._bc = spark.sparkContext.broadcast(
+                (dict(zip(keys, (np.asarray(v, dtype=np.int64) for v in values))),
+                 np.asarray(self.priors, dtype=np.int64), np.asarray(self.unseen, dtype=np.int64),
+                 list(self.langs))
+            )
+        bc = self._bc
+        unknown = UNKNOWN
+        letter_run, has_letter_re = _LETTER_RUN.pattern, _HAS_LETTER.pattern
+
+        # Everything the workers run is defined here, so it ships with the function.
+        @F.pandas_udf("string")
+        def detect(texts: pd.Series) -> pd.Series:
+            import numpy as np
+            import regex
+
+            run_re, letter_re = regex.compile(letter_run), regex.compile(has_letter_re)
+            table, priors, unseen, langs = bc.value
+            zeros = np.zeros(len(langs), dtype=np.int64)
+            out = []
+            for t in texts:
+                if t is None or not letter_re.search(t):
+                    out.append(unknown)
+                    continue
+                ws = run_re.findall(t.lower())
+                feats = ["w:" + w for w in ws]
+                for w in ws:
+                    p = " " + w + " "
+                    feats.extend("c:" + p[i:i + 3] for i in range(len(w)))
+                s = priors + len(feats) * unseen
+                for f in feats:
+                    s = s + table.get(f, zeros)
+                out.append(langs[int(np.argmax(s))])
+            return pd.Series(out, dtype=object)
+
+        return detect(text)
 
 
 def fit_language_model(samples: DataFrame, max_literal: int = MAX_LITERAL_FEATURES) -> LanguageModel:

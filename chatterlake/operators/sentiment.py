@@ -106,10 +106,9 @@ class LexiconModel:
 
     def predict(self, text: Column) -> Column:
         toks = letter_words(text)
-        pos = F.lit(list(self.positive))
-        neg = F.lit(list(self.negative))
-        p = F.size(F.filter(toks, lambda t: F.array_contains(pos, t)))
-        n = F.size(F.filter(toks, lambda t: F.array_contains(neg, t)))
+        # isin over a literal list becomes a hash-set lookup (InSet) in the optimised plan.
+        p = F.size(F.filter(toks, lambda t: t.isin(list(self.positive))))
+        n = F.size(F.filter(toks, lambda t: t.isin(list(self.negative))))
         d = F.abs(p - n)
         label = F.when(p > n, F.lit("LABEL_2")).when(n > p, F.lit("LABEL_0")).otherwise(F.lit("LABEL_1"))
         score = (d + 1).cast("double") / (d + 3).cast("double")
