@@ -337,3 +337,14 @@ def reddit_daily(spark, root):
 def youtube_daily(spark, root):
     """Replay the daily video job for every landing day."""
     return jobs.youtube_daily(_land(spark, root), warehouse_for(spark, "youtube-daily"))
+
+
+def daily_increment(spark, root):
+    """Stream the landed tables into the warehouse day by day; return the current star rows."""
+    from chatterlake.plans.reports import warehouse_current
+    from chatterlake.streaming.increment import run_increment
+
+    land = _land(spark, root)
+    wh = warehouse_for(spark, "increment")
+    run_increment(spark, land, wh)
+    return warehouse_current(wh)

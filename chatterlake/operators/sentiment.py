@@ -139,14 +139,15 @@ class BatchModel:
 
 
 def label_sentiment(comments: DataFrame, model=None, body_col: str = "body",
-                    max_tokens: int = MAX_TOKENS, scope: tuple[str, ...] = ()) -> DataFrame:
+                    max_tokens: int = MAX_TOKENS, scope: tuple[str, ...] = (),
+                    candidates: DataFrame | None = None) -> DataFrame:
     """Add ``sentiment`` and ``sentiment_score`` to every comment; the row count never changes.
 
     The parent's body (same batch, same platform, one hop) is appended as context, the input is
     cut to the model's token limit, and raw labels are mapped to names.
     """
     model = model or LexiconModel()
-    with_ctx = parent_context(comments, body_col, scope)
+    with_ctx = parent_context(comments, body_col, scope, candidates)
     model_input = truncate_tokens(context_text(body_col), max_tokens)
     scored = with_ctx.withColumn("_pred", model.predict(model_input))
     return scored.select(

@@ -158,15 +158,18 @@ def drop_deleted_authors(tree: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def parent_context(comments: DataFrame, body_col: str = "body", scope: tuple[str, ...] = ()) -> DataFrame:
+def parent_context(comments: DataFrame, body_col: str = "body", scope: tuple[str, ...] = (),
+                   candidates: DataFrame | None = None) -> DataFrame:
     """Attach the direct parent's body to every reply found in the same batch.
 
     A left self equi-join on (platform_id, parent_id = id); ``depth >= 1`` sits in the join
     condition, so roots never get context even if their parent_id matches a row. The right side
     holds one row per key, so no row is multiplied. ``scope`` columns (such as a run date) must
-    also match. Adds parent_found, parent_body, parent_timestamp and parent_author.
+    also match. ``candidates`` (default: the comments themselves) is where parents are looked
+    up. Adds parent_found, parent_body, parent_timestamp and parent_author.
     """
-    parents = comments.select(
+    source = comments if candidates is None else candidates
+    parents = source.select(
         *[F.col(c).alias(f"p_{c}") for c in scope],
         F.col("platform_id").alias("p_platform"),
         F.col("id").alias("p_id"),

@@ -28,6 +28,14 @@ class Landing:
     def path(self, table: str) -> str:
         return self.layout.format(root=self.root.rstrip("/"), table=table)
 
+    def stream_source(self, table: str) -> tuple[str, str | None]:
+        """(folder, file-name filter) for a file stream over ``table``'s landed files."""
+        path = self.path(table)
+        if path.endswith(".parquet"):
+            folder, _, name = path.rpartition("/")
+            return folder, name
+        return path, None
+
     def read(self, table: str) -> DataFrame:
         """The landed rows of ``table``, read with its declared schema."""
         return self.spark.read.schema(LANDED[table]).parquet(self.path(table))
