@@ -404,3 +404,17 @@ def reply_latency(comments: DataFrame) -> DataFrame:
 
 def reddit_tree(nodes: DataFrame) -> DataFrame:
     return flatten_comment_tree(nodes)
+
+
+# Reference SQL (DuckDB): deleted and removed comments per forum post.
+DELETED_COMMENT_SHARE_SQL = """
+WITH cur AS (
+  SELECT * FROM reddit_comment_nodes
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+)
+SELECT post_id, count(*) AS nodes,
+       CAST(sum(CASE WHEN author IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS deleted,
+       CAST(sum(CASE WHEN body = '[removed]' THEN 1 ELSE 0 END) AS BIGINT) AS removed_bodies,
+       CAST(sum(CASE WHEN author IS NULL THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS share
+FROM cur WHERE kind = 't1' GROUP BY post_id
+"""

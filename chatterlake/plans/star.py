@@ -166,3 +166,9 @@ def platform_dim(spark: SparkSession, run_ids: list[str] | None = None) -> DataF
         return spark.createDataFrame(PLATFORMS, PLATFORM_DIM)
     rows = [(pid, name, r) for r in run_ids for pid, name in PLATFORMS]
     return spark.createDataFrame(rows, "platform_id int, platform_name string, run_id string")
+
+
+# Reference SQL (DuckDB): the platform names.
+PLATFORM_DIM_SQL = """
+SELECT * FROM (VALUES (1, 'reddit'), (2, 'youtube')) AS t(platform_id, platform_name)
+"""

@@ -69,3 +69,28 @@ def latest_by_id(nodes: DataFrame) -> DataFrame:
 def current_nodes(nodes: DataFrame) -> DataFrame:
     """Current (highest seq) comment nodes, placeholders removed."""
     return drop_placeholders(latest_by_id(nodes))
+
+
+# Reference SQL (DuckDB, landed tables registered as views under their names).
+REDDIT_POSTS_SQL = """
+SELECT 1 AS platform_id, id AS post_id, title, selftext AS body, url,
+       make_timestamp(CAST(floor(created_utc) AS BIGINT) * 1000000) AS "timestamp", score,
+       subreddit, keyword, scope_ord, query_ord, rank, request_id,
+       CAST(timezone('UTC', requested_at) AS DATE) AS run_date
+FROM reddit_submissions
+QUALIFY row_number() OVER (PARTITION BY request_id, rank) = 1
+"""
+
+TOP_POSTS_PER_SEARCH_SQL = """
+SELECT * FROM (""" + REDDIT_POSTS_SQL + """)
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY rank) <= 30
+"""
+
+LATEST_BY_ID_SQL = """
+SELECT * FROM reddit_comment_nodes
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+"""
+
+DROP_PLACEHOLDERS_SQL = """
+SELECT * FROM reddit_comment_nodes WHERE kind <> 'more'
+"""

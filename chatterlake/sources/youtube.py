@@ -166,3 +166,10 @@ def skip_failed_videos(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("error_reason").isNotNull()).select(
         "request_id", "video_id", "error_reason", "requested_at"
     )
+
+
+# Reference SQL (DuckDB): failed thread requests, each landed record once.
+SKIP_FAILED_VIDEOS_SQL = """
+SELECT DISTINCT request_id, video_id, error_reason, requested_at
+FROM youtube_thread_pages WHERE error_reason IS NOT NULL
+"""
