@@ -82,8 +82,13 @@ class LanguageModel:
         spark = self.weights.sparkSession
         if getattr(self, "_bc", None) is None:
             keys, values = self.table
+            # Row i of the weight matrix belongs to feature keys[i]; the last row (zeros) to
+            # every feature the model never saw.
+            weights = np.zeros((len(keys) + 1, len(self.langs)), dtype=np.int64)
+            if keys:
+                weights[:-1] = np.asarray(values, dtype=np.int64)
             self._bc = spark.sparkContext.broadcast(
-                (dict(zip(keys, (np.asarray(v, dtype=np.int64) for v in values))),
+                ({k: i for i, k in enumerate(keys)}, weights,
                  np.asarray(self.priors, dtype=np.int64), np.asarray(self.unseen, dtype=np.int64),
                  list(self.langs))
             )
@@ -98,8 +103,8 @@ class LanguageModel:
             import regex
 
             run_re, letter_re = regex.compile(letter_run), regex.compile(has_letter_re)
-            table, priors, unseen, langs = bc.value
-            zeros = np.zeros(len(langs), dtype=np.int64)
+            index, weights, priors, unseen, langs = bc.value
+            missing = len(weights) - 1
             out = []
             for t in texts:
                 if t is None or not letter_re.search(t):
@@ -110,9 +115,8 @@ class LanguageModel:
                 for w in ws:
                     p = " " + w + " "
                     feats.extend("c:" + p[i:i + 3] for i in range(len(w)))
-                s = priors + len(feats) * unseen
-                for f in feats:
-                    s = s + table.get(f, zeros)
+                rows = np.fromiter((index.get(f, missing) for f in feats), dtype=np.int64, count=len(feats))
+                s = priors + len(feats) * unseen + weights[rows].sum(axis=0)
                 out.append(langs[int(np.argmax(s))])
             return pd.Series(out, dtype=object)
 
