@@ -6,9 +6,13 @@ Each statement reads the landed tables registered as views under their table nam
 from chatterlake.plans.reports import DELETED_COMMENT_SHARE_SQL
 from chatterlake.plans.star import PLATFORM_DIM_SQL
 from chatterlake.sources.reddit import (
-    DROP_PLACEHOLDERS_SQL, LATEST_BY_ID_SQL, REDDIT_POSTS_SQL, TOP_POSTS_PER_SEARCH_SQL,
+    DROP_PLACEHOLDERS_SQL, LATEST_BY_ID_SQL, REDDIT_COMMENTS_SQL, REDDIT_POSTS_SQL, TIME_INFO_SQL,
+    TOP_POSTS_PER_SEARCH_SQL,
+)
+from chatterlake.sources.youtube import (
+    FORMAT_TIMESTAMP_SQL, REPLIES_FOR_THREADS_SQL, SKIP_FAILED_VIDEOS_SQL, UNION_YOUTUBE_SQL,
+    YOUTUBE_REPLIES_SQL, YOUTUBE_THREADS_SQL, YOUTUBE_VIDEOS_SQL,
 )
-from chatterlake.sources.youtube import SKIP_FAILED_VIDEOS_SQL
 
 ORACLE_SQL = {
     "reddit_posts": REDDIT_POSTS_SQL,
@@ -18,4 +22,12 @@ ORACLE_SQL = {
     "skip_failed_videos": SKIP_FAILED_VIDEOS_SQL,
     "deleted_comment_share": DELETED_COMMENT_SHARE_SQL,
     "platform_dim": PLATFORM_DIM_SQL,
+    "youtube_videos": YOUTUBE_VIDEOS_SQL,
+    "youtube_threads": YOUTUBE_THREADS_SQL,
+    "youtube_replies": YOUTUBE_REPLIES_SQL,
+    "union_youtube": UNION_YOUTUBE_SQL,
+    "replies_for_threads": REPLIES_FOR_THREADS_SQL,
+    "format_timestamp": FORMAT_TIMESTAMP_SQL,
+    "reddit_comments": REDDIT_COMMENTS_SQL,
+    "time_info": TIME_INFO_SQL,
 }

@@ -94,3 +94,28 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
 DROP_PLACEHOLDERS_SQL = """
 SELECT * FROM reddit_comment_nodes WHERE kind <> 'more'
 """
+
+# Forum comment records: the walk from the roots over current non-placeholder nodes.
+REDDIT_COMMENTS_SQL = """
+WITH RECURSIVE cur AS (
+  SELECT * FROM reddit_comment_nodes QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+),
+n AS (SELECT * FROM cur WHERE kind <> 'more'),
+walk(id, post_id, parent, depth) AS (
+  SELECT id, post_id, CAST(NULL AS VARCHAR), 0 FROM n WHERE starts_with(parent_id, 't3_')
+  UNION ALL
+  SELECT c.id, c.post_id, w.id, w.depth + 1
+  FROM n c JOIN walk w ON c.post_id = w.post_id AND c.parent_id = 't1_' || w.id
+)
+SELECT 1 AS platform_id, n.post_id, n.id, w.parent AS parent_id, w.depth, n.author, n.body,
+       make_timestamp(CAST(floor(n.created_utc) AS BIGINT) * 1000000) AS "timestamp", n.score, n.seq
+FROM n JOIN walk w ON n.id = w.id
+WHERE n.author IS NOT NULL
+"""
+
+TIME_INFO_SQL = """
+SELECT DISTINCT CAST(floor(created_utc) AS BIGINT) AS time_id,
+       dayname(make_timestamp(CAST(floor(created_utc) AS BIGINT) * 1000000)) AS day_of_week,
+       make_timestamp(CAST(floor(created_utc) AS BIGINT) * 1000000) AS "time"
+FROM reddit_comment_nodes WHERE kind = 't1' AND created_utc IS NOT NULL AND NOT isnan(created_utc)
+"""

@@ -173,3 +173,82 @@ SKIP_FAILED_VIDEOS_SQL = """
 SELECT DISTINCT request_id, video_id, error_reason, requested_at
 FROM youtube_thread_pages WHERE error_reason IS NOT NULL
 """
+
+# Strict publication time in DuckDB: the exact shape, then a real date and time.
+_STRICT_TS_SQL = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z') "
+    "THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%SZ') END"
+)
+
+YOUTUBE_VIDEOS_SQL = """
+WITH pages AS (SELECT * FROM youtube_search_pages QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+items AS (
+  SELECT request_id, query, query_ord, page, requested_at,
+         unnest(items) AS item, generate_subscripts(items, 1) AS position
+  FROM pages
+),
+parsed AS (SELECT *, """ + _STRICT_TS_SQL.format(c="item.snippet.publishedAt") + """ AS ts FROM items)
+SELECT 2 AS platform_id, item.id.videoId AS post_id, item.snippet.title AS title,
+       coalesce(item.snippet.description, '') AS body,
+       'https://www.youtube.com/watch?v=' || item.id.videoId AS url, ts AS "timestamp",
+       CAST(0 AS BIGINT) AS score, query, query_ord, page, CAST(position AS INTEGER) AS position,
+       request_id, CAST(timezone('UTC', requested_at) AS DATE) AS run_date
+FROM parsed WHERE ts IS NOT NULL
+"""
+
+YOUTUBE_THREADS_SQL = """
+WITH pages AS (SELECT * FROM youtube_thread_pages QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+items AS (
+  SELECT video_id, seq, unnest(items) AS item, generate_subscripts(items, 1) AS position
+  FROM pages WHERE error_reason IS NULL
+),
+latest AS (
+  SELECT * FROM items QUALIFY row_number() OVER (PARTITION BY item.id ORDER BY seq DESC, position) = 1
+),
+parsed AS (SELECT *, """ + _STRICT_TS_SQL.format(c="item.snippet.topLevelComment.snippet.publishedAt") + """ AS ts FROM latest)
+SELECT 2 AS platform_id, video_id AS post_id, item.id AS id, CAST(NULL AS VARCHAR) AS parent_id, 0 AS depth,
+       item.snippet.topLevelComment.snippet.authorDisplayName AS author,
+       coalesce(item.snippet.topLevelComment.snippet.textOriginal, '') AS body, ts AS "timestamp",
+       coalesce(item.snippet.topLevelComment.snippet.likeCount, 0) AS score, seq,
+       coalesce(item.snippet.totalReplyCount, 0) AS reply_total
+FROM parsed WHERE ts IS NOT NULL
+"""
+
+YOUTUBE_REPLIES_SQL = """
+WITH pages AS (SELECT * FROM youtube_reply_pages QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+items AS (
+  SELECT video_id, parent_id, seq, unnest(items) AS item, generate_subscripts(items, 1) AS position
+  FROM pages WHERE error_reason IS NULL
+),
+latest AS (
+  SELECT * FROM items QUALIFY row_number() OVER (PARTITION BY item.id ORDER BY seq DESC, position) = 1
+),
+parsed AS (SELECT *, """ + _STRICT_TS_SQL.format(c="item.snippet.publishedAt") + """ AS ts FROM latest)
+SELECT 2 AS platform_id, video_id AS post_id, item.id AS id, parent_id, 1 AS depth,
+       item.snippet.authorDisplayName AS author, coalesce(item.snippet.textOriginal, '') AS body,
+       ts AS "timestamp", coalesce(item.snippet.likeCount, 0) AS score, seq
+FROM parsed WHERE ts IS NOT NULL
+"""
+
+UNION_YOUTUBE_SQL = (
+    "SELECT * EXCLUDE (reply_total) FROM (" + YOUTUBE_THREADS_SQL + ") UNION ALL SELECT * FROM ("
+    + YOUTUBE_REPLIES_SQL + ")"
+)
+
+REPLIES_FOR_THREADS_SQL = (
+    "SELECT r.* FROM (" + YOUTUBE_REPLIES_SQL + ") r WHERE r.parent_id IN (SELECT id FROM ("
+    + YOUTUBE_THREADS_SQL + ") WHERE reply_total > 0)"
+)
+
+FORMAT_TIMESTAMP_SQL = """
+WITH raw AS (
+  SELECT DISTINCT raw FROM (
+    SELECT unnest(items).snippet.publishedAt AS raw FROM youtube_search_pages
+    UNION ALL SELECT unnest(items).snippet.topLevelComment.snippet.publishedAt FROM youtube_thread_pages
+    UNION ALL SELECT unnest(items).snippet.publishedAt FROM youtube_reply_pages
+  ) WHERE raw IS NOT NULL
+)
+SELECT raw, """ + _STRICT_TS_SQL.format(c="raw") + """ AS ts,
+       strftime(""" + _STRICT_TS_SQL.format(c="raw") + """, '%Y-%m-%d %H:%M:%S') AS text
+FROM raw
+"""
