@@ -24,6 +24,9 @@ from chatterlake.plans.warehouse import Warehouse
 from chatterlake.session import scratch_dir
 from chatterlake.sources import reddit, youtube
 from chatterlake.sources.landing import Landing
+from chatterlake.sources.reddit import REDDIT_COMMENTS_SQL
+from chatterlake.sources.youtube import UNION_YOUTUBE_SQL
+from chatterlake.operators.selection import DEDUP_POSTS_SQL
 
 # Default time of the daily filters: the last landing run of the collection period.
 DEFAULT_AS_OF = dt.datetime(2026, 3, 30, 22, 0, 0)
@@ -348,3 +351,66 @@ def daily_increment(spark, root):
     wh = warehouse_for(spark, "increment")
     run_increment(spark, land, wh)
     return warehouse_current(wh)
+
+
+# Reference SQL (DuckDB, landed tables registered as views under their names).
+UNION_PLATFORMS_SQL = (
+    "SELECT * FROM (" + REDDIT_COMMENTS_SQL + ") UNION ALL SELECT * FROM (" + UNION_YOUTUBE_SQL + ")"
+)
+
+COMMENTS_FOR_POSTS_SQL = (
+    "SELECT c.* FROM (" + UNION_PLATFORMS_SQL + ") c SEMI JOIN (SELECT DISTINCT platform_id, post_id FROM ("
+    + DEDUP_POSTS_SQL + ")) s USING (platform_id, post_id)"
+)
+
+USER_KEY_SQL = (
+    "SELECT DISTINCT platform_id, author AS username, "
+    "CAST('0x' || substr(sha256(CAST(platform_id AS VARCHAR) || ':' || author), 1, 15) AS BIGINT) AS user_id "
+    "FROM (" + UNION_PLATFORMS_SQL + ") WHERE author IS NOT NULL"
+)
+
+SENTIMENT_ID_SQL = """
+SELECT platform_id, id, substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-'
+       || substr(h, 17, 4) || '-' || substr(h, 21, 12) AS sentiment_id
+FROM (SELECT platform_id, id, md5(CAST(platform_id AS VARCHAR) || ':' || id) AS h
+      FROM (""" + UNION_PLATFORMS_SQL + """))
+"""
+
+# The cleaning rules in DuckDB's dialect (RE2 classes, 'g' flag, \1 back-references).
+_W = r"\p{L}\p{N}_"
+_S = r"\t-\r\x{1C}-\x{20}\x{85}\p{Z}"
+_CLEAN_STEPS = [
+    (r"\[([^\]]+)\]\(https?://[^" + _S + r"]+\)", r"\1"),
+    (r"https?://[^" + _S + r"]+", ""),
+    (r"\\?>[" + _S + r"]*", ""),
+    (r"u/[" + _W + r"]+", ""),
+    (r"[\x{200B}-\x{200D}\x{2060}]", ""),
+    (r"@[" + _W + r"]+", ""),
+    (r"[" + _S + r"]+", " "),
+]
+
+
+def _clean_sql(col: str) -> str:
+    out = f"coalesce({col}, '')"
+    for pattern, repl in _CLEAN_STEPS:
+        out = f"regexp_replace({out}, '{pattern}', '{repl}', 'g')"
+    return f"trim({out})"
+
+
+CLEAN_COMMENTS_SQL = (
+    "SELECT platform_id, id, " + _clean_sql("body") + " AS comment_text FROM (" + UNION_PLATFORMS_SQL + ")"
+)
+
+PARENT_CONTEXT_SQL = """
+WITH c AS (""" + UNION_PLATFORMS_SQL + """)
+SELECT c.platform_id, c.id, p.id IS NOT NULL AS parent_found, coalesce(p.body, CASE WHEN p.id IS NOT NULL THEN '' END) AS parent_body
+FROM c LEFT JOIN c AS p ON c.platform_id = p.platform_id AND c.parent_id = p.id AND c.depth >= 1
+"""
+
+CONTEXT_TEXT_SQL = """
+WITH c AS (""" + UNION_PLATFORMS_SQL + """)
+SELECT c.platform_id, c.id,
+       CASE WHEN p.id IS NOT NULL THEN coalesce(c.body, '') || ' [CONTEXT: ' || coalesce(p.body, '') || ']'
+            ELSE coalesce(c.body, '') END AS model_input
+FROM c LEFT JOIN c AS p ON c.platform_id = p.platform_id AND c.parent_id = p.id AND c.depth >= 1
+"""

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlake.functions.text import words
-from chatterlake.sources.reddit import POST_COLUMNS, REDDIT
-from chatterlake.sources.youtube import VIDEO_COLUMNS, YOUTUBE
+from chatterlake.sources.reddit import POST_COLUMNS, REDDIT, TOP_POSTS_PER_SEARCH_SQL
+from chatterlake.sources.youtube import VIDEO_COLUMNS, YOUTUBE, YOUTUBE_VIDEOS_SQL
 
 # Largest spec table that is broadcast to the matching join; larger ones are shuffled.
 MAX_BROADCAST_TERMS = 200_000
@@ -228,3 +228,37 @@ def top_comments_per_video(thread_pages: DataFrame, reply_pages: DataFrame, thre
     return kept_threads.select(*cols, "reply_total").unionByName(
         kept_replies.select(*cols, F.lit(None).cast("bigint").alias("reply_total"))
     )
+
+
+# Reference SQL (DuckDB, landed tables registered as views under their names).
+TOP_VIDEOS_PER_QUERY_SQL = "SELECT * FROM (" + YOUTUBE_VIDEOS_SQL + ") WHERE page = 1 AND position <= 50"
+
+DEDUP_POSTS_SQL = """
+WITH hits AS (
+  SELECT platform_id, post_id, run_date, title, body, url, "timestamp", score, subreddit, keyword,
+         CAST(NULL AS VARCHAR) AS query, scope_ord, query_ord, rank, CAST(NULL AS INTEGER) AS page,
+         request_id, scope_ord AS o1, query_ord AS o2, rank AS o3
+  FROM (""" + TOP_POSTS_PER_SEARCH_SQL + """)
+  UNION ALL
+  SELECT platform_id, post_id, run_date, title, body, url, "timestamp", score, NULL, NULL, query,
+         NULL, query_ord, NULL, page, request_id, query_ord, page, position
+  FROM (""" + TOP_VIDEOS_PER_QUERY_SQL + """)
+)
+SELECT * EXCLUDE (o1, o2, o3) FROM hits
+QUALIFY row_number() OVER (PARTITION BY platform_id, post_id, run_date ORDER BY o1, o2, o3, request_id) = 1
+"""
+
+STORED_POSTS_SQL = (
+    "SELECT * FROM (" + DEDUP_POSTS_SQL + ") "
+    "QUALIFY row_number() OVER (PARTITION BY platform_id, post_id ORDER BY run_date DESC) = 1"
+)
+
+RECENT_POSTS_SQL = """
+SELECT DISTINCT post_id, "timestamp" FROM (""" + TOP_POSTS_PER_SEARCH_SQL.replace("<= 30", "<= 2147483647") + """)
+WHERE "timestamp" >= TIMESTAMP '2026-03-29 22:00:00' AND "timestamp" < TIMESTAMP '2026-03-30 22:00:00'
+"""
+
+PUBLISHED_TODAY_SQL = """
+SELECT DISTINCT post_id, "timestamp" FROM (""" + YOUTUBE_VIDEOS_SQL + """)
+WHERE "timestamp" >= TIMESTAMP '2026-03-30 00:00:00' AND "timestamp" < TIMESTAMP '2026-03-30 22:00:00'
+"""

@@ -3,6 +3,13 @@
 Each statement reads the landed tables registered as views under their table names.
 """
 
+from chatterlake.catalog import (
+    CLEAN_COMMENTS_SQL, COMMENTS_FOR_POSTS_SQL, CONTEXT_TEXT_SQL, PARENT_CONTEXT_SQL, SENTIMENT_ID_SQL,
+    UNION_PLATFORMS_SQL, USER_KEY_SQL,
+)
+from chatterlake.operators.selection import (
+    DEDUP_POSTS_SQL, PUBLISHED_TODAY_SQL, RECENT_POSTS_SQL, TOP_VIDEOS_PER_QUERY_SQL,
+)
 from chatterlake.plans.reports import DELETED_COMMENT_SHARE_SQL
 from chatterlake.plans.star import PLATFORM_DIM_SQL
 from chatterlake.sources.reddit import (
@@ -30,4 +37,15 @@ ORACLE_SQL = {
     "format_timestamp": FORMAT_TIMESTAMP_SQL,
     "reddit_comments": REDDIT_COMMENTS_SQL,
     "time_info": TIME_INFO_SQL,
+    "union_platforms": UNION_PLATFORMS_SQL,
+    "comments_for_posts": COMMENTS_FOR_POSTS_SQL,
+    "user_key": USER_KEY_SQL,
+    "sentiment_id": SENTIMENT_ID_SQL,
+    "clean_comments": CLEAN_COMMENTS_SQL,
+    "parent_context": PARENT_CONTEXT_SQL,
+    "context_text": CONTEXT_TEXT_SQL,
+    "dedup_posts": DEDUP_POSTS_SQL,
+    "top_videos_per_query": TOP_VIDEOS_PER_QUERY_SQL,
+    "recent_posts": RECENT_POSTS_SQL,
+    "published_today": PUBLISHED_TODAY_SQL,
 }
