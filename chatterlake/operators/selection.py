@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions.text import words
 from chatterlake.sources.reddit import POST_COLUMNS, REDDIT, TOP_POSTS_PER_SEARCH_SQL
-from chatterlake.sources.youtube import VIDEO_COLUMNS, YOUTUBE, YOUTUBE_VIDEOS_SQL
+from chatterlake.sources.youtube import (
+    VIDEO_COLUMNS, YOUTUBE, YOUTUBE_REPLIES_SQL, YOUTUBE_THREADS_SQL, YOUTUBE_VIDEOS_SQL,
+)
 
 # Largest spec table that is broadcast to the matching join; larger ones are shuffled.
 MAX_BROADCAST_TERMS = 200_000
@@ -262,3 +264,54 @@ PUBLISHED_TODAY_SQL = """
 SELECT DISTINCT post_id, "timestamp" FROM (""" + YOUTUBE_VIDEOS_SQL + """)
 WHERE "timestamp" >= TIMESTAMP '2026-03-30 00:00:00' AND "timestamp" < TIMESTAMP '2026-03-30 22:00:00'
 """
+
+TOP_COMMENTS_PER_VIDEO_SQL = """
+WITH tp AS (SELECT * FROM youtube_thread_pages QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+ok AS (SELECT *, CAST(timezone('UTC', requested_at) AS DATE) AS d FROM tp WHERE error_reason IS NULL),
+crawl AS (SELECT video_id, max(d) AS d FROM ok GROUP BY video_id),
+ti AS (
+  SELECT video_id, page, unnest(items).id AS id, generate_subscripts(items, 1) AS position
+  FROM ok SEMI JOIN crawl USING (video_id, d)
+),
+first_place AS (
+  SELECT * FROM ti QUALIFY row_number() OVER (PARTITION BY video_id, id ORDER BY page, position) = 1
+),
+kept_ids AS (
+  SELECT video_id, id FROM first_place
+  QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY page, position, id) <= 100
+),
+kept_threads AS (
+  SELECT t.* FROM (""" + YOUTUBE_THREADS_SQL + """) t
+  SEMI JOIN kept_ids k ON t.post_id = k.video_id AND t.id = k.id
+),
+rp AS (SELECT * FROM youtube_reply_pages QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+rok AS (SELECT * FROM rp WHERE error_reason IS NULL),
+latest_page AS (SELECT parent_id, max(seq) AS seq FROM rok GROUP BY parent_id),
+ri AS (
+  SELECT parent_id, unnest(items).id AS id, generate_subscripts(items, 1) AS position
+  FROM rok SEMI JOIN latest_page USING (parent_id, seq)
+),
+first_replies AS (
+  SELECT parent_id, id FROM ri
+  QUALIFY row_number() OVER (PARTITION BY parent_id ORDER BY position, id) <= 100
+),
+kept_replies AS (
+  SELECT r.* FROM (""" + YOUTUBE_REPLIES_SQL + """) r
+  SEMI JOIN (SELECT id FROM first_replies SEMI JOIN kept_threads t ON first_replies.parent_id = t.id) f USING (id)
+)
+SELECT * EXCLUDE (reply_total) FROM kept_threads
+UNION ALL SELECT * FROM kept_replies
+"""
+
+# The video comments a backfill keeps: capped threads, and capped replies under kept threads
+# that report replies.
+BACKFILL_VIDEO_COMMENTS_SQL = """
+WITH capped AS (""" + TOP_COMMENTS_PER_VIDEO_SQL + """),
+threads AS (SELECT t.* FROM capped t WHERE depth = 0),
+claims AS (SELECT id, reply_total FROM (""" + YOUTUBE_THREADS_SQL + """))
+SELECT * FROM threads
+UNION ALL
+SELECT r.* FROM capped r
+WHERE r.depth = 1 AND r.parent_id IN (
+  SELECT t.id FROM threads t JOIN claims c USING (id) WHERE c.reply_total > 0)
+"""

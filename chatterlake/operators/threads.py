@@ -242,3 +242,41 @@ def thread_subtree_sizes(tree: DataFrame) -> DataFrame:
     for r in results[1:]:
         out = out.unionByName(r)
     return out.select("id", "post_id", "descendants", "height", "root_id")
+
+
+# Reference SQL (DuckDB): the walk from the roots over current non-placeholder nodes.
+_WALK_SQL = """
+WITH RECURSIVE cur AS (
+  SELECT * FROM reddit_comment_nodes QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+),
+n AS (SELECT * FROM cur WHERE kind = 't1'),
+walk(id, post_id, parent, depth, root_id) AS (
+  SELECT id, post_id, CAST(NULL AS VARCHAR), 0, id FROM n WHERE starts_with(parent_id, 't3_')
+  UNION ALL
+  SELECT c.id, c.post_id, w.id, w.depth + 1, w.root_id
+  FROM n c JOIN walk w ON c.post_id = w.post_id AND c.parent_id = 't1_' || w.id
+)
+"""
+
+FLATTEN_COMMENT_TREE_SQL = _WALK_SQL + """
+SELECT w.id, w.post_id, w.parent AS parent_id, w.depth, n.author IS NULL AS author_deleted
+FROM walk w JOIN n USING (id)
+"""
+
+DROP_DELETED_AUTHORS_SQL = _WALK_SQL + """
+SELECT w.id, w.post_id, w.depth, n.author, coalesce(p.author IS NULL AND p.id IS NOT NULL, false) AS parent_dropped
+FROM walk w JOIN n USING (id) LEFT JOIN n AS p ON p.id = w.parent
+WHERE n.author IS NOT NULL
+"""
+
+THREAD_SUBTREE_SIZES_SQL = _WALK_SQL + """,
+anc(id, ancestor, dist) AS (
+  SELECT id, parent, 1 FROM walk WHERE parent IS NOT NULL
+  UNION ALL
+  SELECT a.id, w.parent, a.dist + 1 FROM anc a JOIN walk w ON w.id = a.ancestor WHERE w.parent IS NOT NULL
+)
+SELECT w.id, w.post_id, CAST(count(a.id) AS BIGINT) AS descendants,
+       CAST(coalesce(max(a.dist), 0) AS INTEGER) AS height, w.root_id
+FROM walk w LEFT JOIN anc a ON a.ancestor = w.id
+GROUP BY w.id, w.post_id, w.root_id
+"""

@@ -8,10 +8,14 @@ from chatterlake.catalog import (
     UNION_PLATFORMS_SQL, USER_KEY_SQL,
 )
 from chatterlake.operators.selection import (
-    DEDUP_POSTS_SQL, PUBLISHED_TODAY_SQL, RECENT_POSTS_SQL, TOP_VIDEOS_PER_QUERY_SQL,
+    DEDUP_POSTS_SQL, PUBLISHED_TODAY_SQL, RECENT_POSTS_SQL, TOP_COMMENTS_PER_VIDEO_SQL,
+    TOP_VIDEOS_PER_QUERY_SQL,
+)
+from chatterlake.operators.threads import (
+    DROP_DELETED_AUTHORS_SQL, FLATTEN_COMMENT_TREE_SQL, THREAD_SUBTREE_SIZES_SQL,
 )
 from chatterlake.plans.reports import DELETED_COMMENT_SHARE_SQL
-from chatterlake.plans.star import PLATFORM_DIM_SQL
+from chatterlake.plans.star import PLATFORM_DIM_SQL, POST_DIM_SQL, TIME_DIM_SQL, USER_DIM_SQL
 from chatterlake.sources.reddit import (
     DROP_PLACEHOLDERS_SQL, LATEST_BY_ID_SQL, REDDIT_COMMENTS_SQL, REDDIT_POSTS_SQL, TIME_INFO_SQL,
     TOP_POSTS_PER_SEARCH_SQL,
@@ -48,4 +52,11 @@ ORACLE_SQL = {
     "top_videos_per_query": TOP_VIDEOS_PER_QUERY_SQL,
     "recent_posts": RECENT_POSTS_SQL,
     "published_today": PUBLISHED_TODAY_SQL,
+    "flatten_comment_tree": FLATTEN_COMMENT_TREE_SQL,
+    "drop_deleted_authors": DROP_DELETED_AUTHORS_SQL,
+    "thread_subtree_sizes": THREAD_SUBTREE_SIZES_SQL,
+    "top_comments_per_video": TOP_COMMENTS_PER_VIDEO_SQL,
+    "post_dim": POST_DIM_SQL,
+    "user_dim": USER_DIM_SQL,
+    "time_dim": TIME_DIM_SQL,
 }

@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 from chatterlake.functions.keys import sentiment_id, user_key
 from chatterlake.functions.timefmt import day_of_week, time_id
+from chatterlake.operators.selection import BACKFILL_VIDEO_COMMENTS_SQL, STORED_POSTS_SQL
+from chatterlake.sources.reddit import REDDIT_COMMENTS_SQL
 
 # Platform ids used across the warehouse and their names.
 PLATFORMS = [(1, "reddit"), (2, "youtube")]
@@ -172,3 +174,33 @@ def platform_dim(spark: SparkSession, run_ids: list[str] | None = None) -> DataF
 PLATFORM_DIM_SQL = """
 SELECT * FROM (VALUES (1, 'reddit'), (2, 'youtube')) AS t(platform_id, platform_name)
 """
+
+
+# Reference SQL (DuckDB): dimensions that do not depend on a model. The run version is the
+# library's default run time.
+POST_DIM_SQL = """
+SELECT post_id, platform_id, title, body AS description, url, score AS engagement_score,
+       CAST(epoch("timestamp") AS BIGINT) AS time_id, TIMESTAMP '2026-03-31 00:00:00' AS version
+FROM (""" + STORED_POSTS_SQL + """)
+"""
+
+# Comments a backfill stores: both platforms' kept comments of the stored posts.
+STORED_COMMENTS_SQL = """
+SELECT c.* FROM (
+  SELECT * FROM (""" + REDDIT_COMMENTS_SQL + """)
+  UNION ALL SELECT * FROM (""" + BACKFILL_VIDEO_COMMENTS_SQL + """)
+) c SEMI JOIN (""" + STORED_POSTS_SQL + """) p USING (platform_id, post_id)
+"""
+
+USER_DIM_SQL = """
+SELECT DISTINCT CAST('0x' || substr(sha256(CAST(platform_id AS VARCHAR) || ':' || author), 1, 15) AS BIGINT) AS user_id,
+       author AS username, platform_id, TIMESTAMP '2026-03-31 00:00:00' AS version
+FROM (""" + STORED_COMMENTS_SQL + """) WHERE author IS NOT NULL
+"""
+
+TIME_DIM_SQL = """
+SELECT DISTINCT CAST(epoch(t) AS BIGINT) AS time_id, dayname(t) AS day_of_week, t AS "time"
+FROM (SELECT "timestamp" AS t FROM (""" + STORED_POSTS_SQL + """)
+      UNION ALL SELECT "timestamp" FROM (""" + STORED_COMMENTS_SQL + """))
+WHERE t IS NOT NULL
+"""

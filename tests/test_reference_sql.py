@@ -10,8 +10,7 @@ from chatterlake.oracle import ORACLE_SQL
 
 TABLES = ["reddit_submissions", "reddit_comment_nodes", "youtube_search_pages", "youtube_thread_pages",
           "youtube_reply_pages", "search_terms", "language_samples"]
-QUERIES = {**{k: getattr(catalog, k) for k in ORACLE_SQL if hasattr(catalog, k)},
-           **{k: getattr(reports, k) for k in ORACLE_SQL if hasattr(reports, k)}}
+QUERIES = {k: getattr(catalog, k) if hasattr(catalog, k) else getattr(reports, k) for k in ORACLE_SQL}
 
 
 def norm(v):
