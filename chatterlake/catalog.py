@@ -177,7 +177,7 @@ def replies_for_threads(spark, root):
 def search_posts(spark, root):
     """Every post or video matched against every search term (scope and all term words)."""
     land = _land(spark, root)
-    posts = selection.latest_post_text(reddit.reddit_posts(land), youtube.video_items(land.records("youtube_search_pages")))
+    posts = selection.latest_post_text(reddit.reddit_posts(land), youtube.youtube_videos(land))
     return selection.search_posts(posts, land.read("search_terms"))
 
 

@@ -14,7 +14,11 @@ from chatterlake.operators.selection import (
 from chatterlake.operators.threads import (
     DROP_DELETED_AUTHORS_SQL, FLATTEN_COMMENT_TREE_SQL, THREAD_SUBTREE_SIZES_SQL,
 )
-from chatterlake.plans.reports import DELETED_COMMENT_SHARE_SQL
+from chatterlake.plans.reports import (
+    COMMENT_REVISIONS_SQL, DELETED_COMMENT_SHARE_SQL, HOURLY_ACTIVITY_SQL, KEYWORD_TREND_SQL,
+    LATE_ARRIVALS_SQL, POST_ENGAGEMENT_SQL, REPLY_LATENCY_SQL, SEARCH_OVERLAP_SQL,
+    THREAD_DEPTH_PROFILE_SQL, TOP_AUTHORS_SQL, USER_ACTIVITY_SQL, VIDEO_COMMENT_COVERAGE_SQL,
+)
 from chatterlake.plans.star import PLATFORM_DIM_SQL, POST_DIM_SQL, TIME_DIM_SQL, USER_DIM_SQL
 from chatterlake.sources.reddit import (
     DROP_PLACEHOLDERS_SQL, LATEST_BY_ID_SQL, REDDIT_COMMENTS_SQL, REDDIT_POSTS_SQL, TIME_INFO_SQL,
@@ -59,4 +63,15 @@ ORACLE_SQL = {
     "post_dim": POST_DIM_SQL,
     "user_dim": USER_DIM_SQL,
     "time_dim": TIME_DIM_SQL,
+    "thread_depth_profile": THREAD_DEPTH_PROFILE_SQL,
+    "top_authors": TOP_AUTHORS_SQL,
+    "user_activity": USER_ACTIVITY_SQL,
+    "hourly_activity": HOURLY_ACTIVITY_SQL,
+    "reply_latency": REPLY_LATENCY_SQL,
+    "search_overlap": SEARCH_OVERLAP_SQL,
+    "keyword_trend": KEYWORD_TREND_SQL,
+    "comment_revisions": COMMENT_REVISIONS_SQL,
+    "video_comment_coverage": VIDEO_COMMENT_COVERAGE_SQL,
+    "post_engagement": POST_ENGAGEMENT_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
 }

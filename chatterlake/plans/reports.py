@@ -13,7 +13,12 @@ from chatterlake.functions.keys import user_key
 from chatterlake.functions.timefmt import day_of_week, epoch_to_timestamp
 from chatterlake.operators.threads import flatten_comment_tree, parent_context
 from chatterlake.plans.warehouse import Warehouse
-from chatterlake.sources.reddit import current_nodes, latest_by_id
+from chatterlake.catalog import UNION_PLATFORMS_SQL
+from chatterlake.operators.selection import STORED_POSTS_SQL
+from chatterlake.sources.reddit import REDDIT_POSTS_SQL, current_nodes, latest_by_id
+from chatterlake.sources.youtube import (
+    YOUTUBE_REPLIES_SQL, YOUTUBE_THREADS_SQL, YOUTUBE_VIDEOS_SQL,
+)
 
 LABELS = ["negative", "neutral", "positive", "unknown"]
 STAR_COLUMNS = [
@@ -418,3 +423,115 @@ SELECT post_id, count(*) AS nodes,
        CAST(sum(CASE WHEN author IS NULL THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS share
 FROM cur WHERE kind = 't1' GROUP BY post_id
 """
+
+_C = "(" + UNION_PLATFORMS_SQL + ")"
+
+THREAD_DEPTH_PROFILE_SQL = "SELECT platform_id, post_id, depth, count(*) AS comments, count(DISTINCT author) AS authors FROM " + _C + " GROUP BY ALL"
+
+TOP_AUTHORS_SQL = """
+SELECT platform_id, CAST(row_number() OVER (PARTITION BY platform_id ORDER BY comments DESC, author) AS INTEGER) AS rank,
+       author, comments, posts
+FROM (SELECT platform_id, author, count(*) AS comments, count(DISTINCT post_id) AS posts
+      FROM """ + _C + """ WHERE author IS NOT NULL GROUP BY ALL)
+QUALIFY rank <= 100
+"""
+
+USER_ACTIVITY_SQL = """
+SELECT platform_id, author,
+       CAST('0x' || substr(sha256(CAST(platform_id AS VARCHAR) || ':' || author), 1, 15) AS BIGINT) AS user_id,
+       count(*) AS comments, count(DISTINCT post_id) AS posts,
+       CAST(sum(CASE WHEN depth >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS replies,
+       min("timestamp") AS first_at, max("timestamp") AS last_at, CAST(sum(score) AS BIGINT) AS total_score
+FROM """ + _C + """ WHERE author IS NOT NULL GROUP BY platform_id, author
+"""
+
+HOURLY_ACTIVITY_SQL = """
+SELECT platform_id, dayname("timestamp") AS day_of_week, CAST(hour("timestamp") AS INTEGER) AS hour,
+       count(*) AS comments, count(DISTINCT author) AS authors
+FROM """ + _C + """ WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""
+
+REPLY_LATENCY_SQL = """
+WITH c AS """ + _C + """
+SELECT c.platform_id, c.depth, count(*) AS replies,
+       avg(epoch(c."timestamp") - epoch(p."timestamp")) AS mean_delay_s,
+       CAST(max(epoch(c."timestamp") - epoch(p."timestamp")) AS BIGINT) AS max_delay_s
+FROM c JOIN c AS p ON c.platform_id = p.platform_id AND c.parent_id = p.id AND c.depth >= 1
+WHERE c."timestamp" IS NOT NULL AND p."timestamp" IS NOT NULL
+GROUP BY c.platform_id, c.depth
+"""
+
+_HITS_SQL = """
+SELECT platform_id, post_id, subreddit AS scope, keyword AS term, run_date, rank AS r FROM (""" + REDDIT_POSTS_SQL + """)
+UNION ALL
+SELECT platform_id, post_id, NULL, query, run_date, position FROM (""" + YOUTUBE_VIDEOS_SQL + """)
+"""
+
+SEARCH_OVERLAP_SQL = """
+SELECT platform_id, post_id, count(*) AS hits, count(DISTINCT (scope, term)) AS terms,
+       count(DISTINCT run_date) AS run_days, min(run_date) AS first_run_date, CAST(min(r) AS INTEGER) AS best_rank
+FROM (""" + _HITS_SQL + """) GROUP BY platform_id, post_id
+"""
+
+KEYWORD_TREND_SQL = """
+WITH h AS (""" + _HITS_SQL + """),
+f AS (SELECT platform_id, post_id, min(run_date) AS first_day FROM h GROUP BY ALL)
+SELECT platform_id, scope, term, run_date, count(*) AS hits, count(DISTINCT post_id) AS posts,
+       count(DISTINCT CASE WHEN first_day = run_date THEN post_id END) AS new_posts
+FROM h JOIN f USING (platform_id, post_id) GROUP BY platform_id, scope, term, run_date
+"""
+
+COMMENT_REVISIONS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM reddit_comment_nodes WHERE kind = 't1'),
+agg AS (SELECT id, count(DISTINCT seq) AS landings, count(DISTINCT (author, body, score)) AS versions FROM t GROUP BY id),
+f AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
+l AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)
+SELECT agg.id, landings, versions, f.score AS first_score, l.score AS last_score,
+       f.body IS DISTINCT FROM l.body AS body_changed,
+       f.author IS NOT NULL AND l.author IS NULL AS deleted_later
+FROM agg JOIN f USING (id) JOIN l USING (id) WHERE versions >= 2
+"""
+
+VIDEO_COMMENT_COVERAGE_SQL = """
+WITH p AS (SELECT * FROM youtube_thread_pages QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+t AS (""" + YOUTUBE_THREADS_SQL + """),
+r AS (""" + YOUTUBE_REPLIES_SQL + """),
+pv AS (SELECT video_id, count(DISTINCT CAST(timezone('UTC', requested_at) AS DATE)) AS crawls,
+              count(DISTINCT CASE WHEN error_reason IS NOT NULL THEN request_id END) AS failed_requests,
+              coalesce(bool_or(error_reason = 'commentsDisabled'), false) AS comments_disabled
+       FROM p GROUP BY video_id),
+tv AS (SELECT post_id AS video_id, count(*) AS threads, sum(reply_total) AS claimed FROM t GROUP BY ALL),
+rv AS (SELECT t.post_id AS video_id, count(*) AS landed FROM r JOIN t ON r.parent_id = t.id GROUP BY ALL)
+SELECT video_id, crawls, CAST(coalesce(threads, 0) AS BIGINT) AS threads,
+       CAST(coalesce(claimed, 0) AS BIGINT) AS claimed_replies, CAST(coalesce(landed, 0) AS BIGINT) AS landed_replies,
+       failed_requests, comments_disabled
+FROM pv LEFT JOIN tv USING (video_id) LEFT JOIN rv USING (video_id)
+"""
+
+POST_ENGAGEMENT_SQL = """
+WITH c AS """ + _C + """
+SELECT p.platform_id, p.post_id, p.score, count(c.id) AS comments, count(DISTINCT c.author) AS commenters,
+       CAST(max(c.depth) AS INTEGER) AS max_depth, min(c."timestamp") AS first_comment_at,
+       max(c."timestamp") AS last_comment_at
+FROM (""" + STORED_POSTS_SQL + """) p LEFT JOIN c USING (platform_id, post_id)
+GROUP BY p.platform_id, p.post_id, p.score
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH t AS (SELECT * FROM reddit_comment_nodes WHERE kind = 't1'),
+f AS (SELECT id, post_id, parent_id, created_utc, timezone('UTC', landed_at) AS landed_at FROM t
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
+g AS (SELECT *, make_timestamp(CAST(floor(created_utc) AS BIGINT) * 1000000) AS created FROM f
+      WHERE created_utc IS NOT NULL AND NOT isnan(created_utc)),
+d AS (SELECT *, CAST(created - INTERVAL 22 HOUR AS DATE) AS cd FROM g),
+x AS (
+  SELECT d.*,
+         CASE WHEN created - INTERVAL 22 HOUR = CAST(cd AS TIMESTAMP) THEN cd ELSE cd + 1 END AS due,
+         CAST(landed_at - INTERVAL 22 HOUR AS DATE) AS landed_run
+  FROM d
+)
+SELECT x.id, x.post_id, x.created, x.landed_at, CAST(landed_run - due AS INTEGER) AS runs_late,
+       coalesce(p.landed_at > x.landed_at, false) AS before_parent
+FROM x LEFT JOIN f AS p ON starts_with(x.parent_id, 't1_') AND p.id = substr(x.parent_id, 4)
+WHERE landed_run - due >= 1 OR coalesce(p.landed_at > x.landed_at, false)
+"""
