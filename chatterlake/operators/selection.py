@@ -315,3 +315,33 @@ SELECT r.* FROM capped r
 WHERE r.depth = 1 AND r.parent_id IN (
   SELECT t.id FROM threads t JOIN claims c USING (id) WHERE c.reply_total > 0)
 """
+
+SEARCH_POSTS_SQL = """
+WITH hits AS (
+  SELECT platform_id, post_id, title, body, subreddit, request_id, requested_at FROM (
+    SELECT 1 AS platform_id, id AS post_id, title, selftext AS body, subreddit, request_id, requested_at
+    FROM reddit_submissions
+    UNION ALL
+    SELECT 2, v.post_id, v.title, v.body, NULL, v.request_id, p.requested_at
+    FROM (""" + YOUTUBE_VIDEOS_SQL + """) v
+    JOIN (SELECT DISTINCT request_id, requested_at FROM youtube_search_pages) p USING (request_id)
+  )
+),
+posts AS (
+  SELECT * FROM hits
+  QUALIFY row_number() OVER (PARTITION BY platform_id, post_id ORDER BY requested_at DESC, request_id DESC) = 1
+),
+pw AS (
+  SELECT platform_id, post_id, subreddit,
+         list_concat(regexp_extract_all(lower(coalesce(title, '')), '[\\p{L}\\p{N}]+'),
+                     regexp_extract_all(lower(coalesce(body, '')), '[\\p{L}\\p{N}]+')) AS ws
+  FROM posts
+),
+tw AS (
+  SELECT term_id, platform_id, scope, list_distinct(regexp_extract_all(lower(term), '[\\p{L}\\p{N}]+')) AS ws
+  FROM search_terms
+)
+SELECT tw.term_id, pw.platform_id, pw.post_id
+FROM pw JOIN tw ON pw.platform_id = tw.platform_id AND (tw.scope IS NULL OR tw.scope = pw.subreddit)
+WHERE len(tw.ws) > 0 AND list_has_all(pw.ws, tw.ws)
+"""

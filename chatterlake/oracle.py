@@ -8,18 +8,21 @@ from chatterlake.catalog import (
     UNION_PLATFORMS_SQL, USER_KEY_SQL,
 )
 from chatterlake.operators.selection import (
-    DEDUP_POSTS_SQL, PUBLISHED_TODAY_SQL, RECENT_POSTS_SQL, TOP_COMMENTS_PER_VIDEO_SQL,
+    DEDUP_POSTS_SQL, PUBLISHED_TODAY_SQL, SEARCH_POSTS_SQL, RECENT_POSTS_SQL, TOP_COMMENTS_PER_VIDEO_SQL,
     TOP_VIDEOS_PER_QUERY_SQL,
 )
 from chatterlake.operators.threads import (
     DROP_DELETED_AUTHORS_SQL, FLATTEN_COMMENT_TREE_SQL, THREAD_SUBTREE_SIZES_SQL,
 )
 from chatterlake.plans.reports import (
-    COMMENT_REVISIONS_SQL, DELETED_COMMENT_SHARE_SQL, HOURLY_ACTIVITY_SQL, KEYWORD_TREND_SQL,
+    COMMENT_REVISIONS_SQL, COPYPASTA_TEXTS_SQL, DELETED_COMMENT_SHARE_SQL, ORPHAN_REPLIES_SQL, HOURLY_ACTIVITY_SQL, KEYWORD_TREND_SQL,
     LATE_ARRIVALS_SQL, POST_ENGAGEMENT_SQL, REPLY_LATENCY_SQL, SEARCH_OVERLAP_SQL,
     THREAD_DEPTH_PROFILE_SQL, TOP_AUTHORS_SQL, USER_ACTIVITY_SQL, VIDEO_COMMENT_COVERAGE_SQL,
 )
-from chatterlake.plans.star import PLATFORM_DIM_SQL, POST_DIM_SQL, TIME_DIM_SQL, USER_DIM_SQL
+from chatterlake.plans.star import (
+    PLATFORM_DIM_SQL, POST_DIM_SQL, REDDIT_POSTS_BACKFILL_SQL, TIME_DIM_SQL, USER_DIM_SQL,
+)
+from chatterlake.sources.validation import VALIDATE_LANDING_SQL
 from chatterlake.sources.reddit import (
     DROP_PLACEHOLDERS_SQL, LATEST_BY_ID_SQL, REDDIT_COMMENTS_SQL, REDDIT_POSTS_SQL, TIME_INFO_SQL,
     TOP_POSTS_PER_SEARCH_SQL,
@@ -74,4 +77,10 @@ ORACLE_SQL = {
     "video_comment_coverage": VIDEO_COMMENT_COVERAGE_SQL,
     "post_engagement": POST_ENGAGEMENT_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
+    "orphan_replies": ORPHAN_REPLIES_SQL,
+    "copypasta_texts": COPYPASTA_TEXTS_SQL,
+    "validate_landing": VALIDATE_LANDING_SQL,
+    "search_posts": SEARCH_POSTS_SQL,
+    "reddit_posts_backfill": REDDIT_POSTS_BACKFILL_SQL,
+    "load_posts": POST_DIM_SQL,
 }

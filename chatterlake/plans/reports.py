@@ -13,7 +13,8 @@ from chatterlake.functions.keys import user_key
 from chatterlake.functions.timefmt import day_of_week, epoch_to_timestamp
 from chatterlake.operators.threads import flatten_comment_tree, parent_context
 from chatterlake.plans.warehouse import Warehouse
-from chatterlake.catalog import UNION_PLATFORMS_SQL
+from chatterlake.catalog import UNION_PLATFORMS_SQL, _clean_sql
+from chatterlake.operators.threads import FLATTEN_COMMENT_TREE_SQL
 from chatterlake.operators.selection import STORED_POSTS_SQL
 from chatterlake.sources.reddit import REDDIT_POSTS_SQL, current_nodes, latest_by_id
 from chatterlake.sources.youtube import (
@@ -535,3 +536,29 @@ SELECT x.id, x.post_id, x.created, x.landed_at, CAST(landed_run - due AS INTEGER
 FROM x LEFT JOIN f AS p ON starts_with(x.parent_id, 't1_') AND p.id = substr(x.parent_id, 4)
 WHERE landed_run - due >= 1 OR coalesce(p.landed_at > x.landed_at, false)
 """
+
+ORPHAN_REPLIES_SQL = """
+WITH cur AS (SELECT * FROM reddit_comment_nodes QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+tree AS (""" + FLATTEN_COMMENT_TREE_SQL + """),
+rep AS (SELECT id, substr(parent_id, 4) AS pid FROM cur WHERE kind = 't1' AND starts_with(parent_id, 't1_')),
+forum AS (
+  SELECT 1 AS platform_id, rep.id, rep.pid AS parent_id,
+         CASE WHEN p.id IS NULL THEN 'parent_missing'
+              WHEN p.kind = 'more' THEN 'parent_placeholder'
+              WHEN p.author IS NULL THEN 'parent_deleted'
+              WHEN tr.id IS NULL THEN 'parent_unreachable' END AS reason
+  FROM rep LEFT JOIN cur AS p ON p.id = rep.pid LEFT JOIN tree AS tr ON tr.id = rep.pid
+)
+SELECT * FROM forum WHERE reason IS NOT NULL
+UNION ALL
+SELECT 2, r.id, r.parent_id, 'parent_missing' FROM (""" + YOUTUBE_REPLIES_SQL + """) r
+WHERE r.parent_id NOT IN (SELECT id FROM (""" + YOUTUBE_THREADS_SQL + """))
+"""
+
+COPYPASTA_TEXTS_SQL = """
+SELECT platform_id, comment_text, count(*) AS occurrences, count(DISTINCT author) AS authors,
+       count(DISTINCT post_id) AS posts, min("timestamp") AS first_at
+FROM (SELECT *, """ + _clean_sql("body") + """ AS comment_text FROM """ + _C + """)
+WHERE comment_text <> '' GROUP BY platform_id, comment_text
+HAVING count(*) >= 5 AND count(DISTINCT post_id) >= 2
+"""

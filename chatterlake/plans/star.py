@@ -204,3 +204,10 @@ FROM (SELECT "timestamp" AS t FROM (""" + STORED_POSTS_SQL + """)
       UNION ALL SELECT "timestamp" FROM (""" + STORED_COMMENTS_SQL + """))
 WHERE t IS NOT NULL
 """
+
+# Posts-only load: forum hits whose (subreddit, keyword) is exactly a platform-1 (scope, term).
+REDDIT_POSTS_BACKFILL_SQL = "SELECT * FROM (" + POST_DIM_SQL.replace(
+    "FROM reddit_submissions", "FROM reddit_submissions SEMI JOIN "
+    "(SELECT scope AS subreddit, term AS keyword FROM search_terms WHERE platform_id = 1) s "
+    "USING (subreddit, keyword)"
+) + ") WHERE platform_id = 1"
