@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.text import has_letter, letter_words
+from chatterlake.session import cut_lineage
 
 UNKNOWN = "unknown"
 SCALE = 1_000_000
@@ -123,41 +124,63 @@ class LanguageModel:
         return detect(text)
 
 
+# Marker feature under which each language's number of training documents is counted.
+_DOCS = "#docs"
+
+
 def fit_language_model(samples: DataFrame, max_literal: int = MAX_LITERAL_FEATURES) -> LanguageModel:
     """Fit on labelled samples (text, lang); rows with NULL lang are ignored.
 
-    Only per-language totals (one row per language) and, when the feature table is at most
-    ``max_literal`` entries, the table itself reach the driver.
+    One aggregation counts every (language, feature) pair, with each language's document count
+    under a marker feature; it is written once to the shared checkpoint folder. When it has at
+    most ``max_literal`` distinct features it is collected (a size-capped ``limit``) and the
+    model is built on the driver; otherwise totals are aggregated in Spark and only one row
+    per language reaches the driver.
     """
     labelled = samples.where(F.col("lang").isNotNull()).select("lang", "text")
-    counts = (
-        labelled.select("lang", F.explode(features(F.col("text"))).alias("feature"))
-        .groupBy("lang", "feature").count()
+    feats = F.concat(F.array(F.lit(_DOCS)), features(F.col("text")))
+    counts = cut_lineage(
+        labelled.select("lang", F.explode(feats).alias("feature")).groupBy("lang", "feature").count()
     )
-    counts = counts.cache()
-    per_lang = {r["lang"]: r for r in labelled.groupBy("lang").agg(F.count("*").alias("docs")).collect()}
-    totals = {r["lang"]: r["tot"] for r in counts.groupBy("lang").agg(F.sum("count").alias("tot")).collect()}
-    vocab = counts.select("feature").distinct().count()
-    langs = sorted(per_lang)
-    n_docs = sum(per_lang[l]["docs"] for l in langs)
-    priors = [_scaled_log(per_lang[l]["docs"] / n_docs) for l in langs]
+    cap = max_literal * 16
+    rows = counts.limit(cap + 1).collect() if max_literal > 0 else None
+    small = rows is not None and len(rows) <= cap
+    if small:
+        docs, totals, table = {}, {}, {}
+        for r in rows:
+            if r["feature"] == _DOCS:
+                docs[r["lang"]] = r["count"]
+            else:
+                totals[r["lang"]] = totals.get(r["lang"], 0) + r["count"]
+                table.setdefault(r["feature"], {})[r["lang"]] = r["count"]
+        vocab = len(table)
+        small = vocab <= max_literal
+    if not small:
+        per_lang = counts.groupBy("lang").agg(
+            F.sum(F.when(F.col("feature") == _DOCS, F.col("count"))).alias("docs"),
+            F.sum(F.when(F.col("feature") != _DOCS, F.col("count"))).alias("tot"),
+        ).collect()
+        docs = {r["lang"]: r["docs"] for r in per_lang}
+        totals = {r["lang"]: r["tot"] or 0 for r in per_lang}
+        vocab = counts.where(F.col("feature") != _DOCS).select("feature").distinct().count()
+        table = None
+    langs = sorted(docs)
+    n_docs = sum(docs[l] for l in langs)
+    priors = [_scaled_log(docs[l] / n_docs) for l in langs]
     unseen = [_scaled_log(1.0 / (totals.get(l, 0) + vocab)) for l in langs]
     idx = F.create_map(*[x for i, l in enumerate(langs) for x in (F.lit(l), F.lit(i))])
-    weights = counts.select(
+    weights = counts.where(F.col("feature") != _DOCS).select(
         "feature",
         idx[F.col("lang")].alias("idx"),
         F.round(F.log(F.col("count") + 1) * SCALE).cast("bigint").alias("w"),
     )
-    table = None
-    if vocab <= max_literal:
-        rows = weights.groupBy("feature").agg(
-            F.map_from_entries(F.collect_list(F.struct("idx", "w"))).alias("m")
-        ).collect()
-        keys = [r["feature"] for r in rows]
-        values = [[int(r["m"].get(i, 0)) for i in range(len(langs))] for r in rows]
-        table = (keys, values)
-    counts.unpersist()
-    return LanguageModel(langs, priors, unseen, weights, table)
+    literal = None
+    if table is not None:
+        keys = sorted(table)
+        # Spark's round() is half-up; the weights are positive, so floor(x + 0.5) matches it.
+        values = [[int(math.floor(math.log(table[k].get(l, 0) + 1) * SCALE + 0.5)) for l in langs] for k in keys]
+        literal = (keys, values)
+    return LanguageModel(langs, priors, unseen, weights, literal)
 
 
 def label_language(df: DataFrame, model: LanguageModel, text_col: str = "body",

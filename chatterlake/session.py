@@ -39,13 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Iterative jobs (tree walks, PageRank) call this every round so that plans stay small and a
-    lost executor recomputes at most one round.
+    lost executor recomputes at most one round. Writing a table computes the plan once (an RDD
+    checkpoint of an unpersisted Dataset computes it twice: once to count, once to save).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
