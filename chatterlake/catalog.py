@@ -353,6 +353,26 @@ def daily_increment(spark, root):
     return warehouse_current(wh)
 
 
+# Default window of window_rerun: the last landing day of the collection period.
+DEFAULT_WINDOW = (dt.datetime(2026, 3, 30, 0, 0, 0), dt.datetime(2026, 3, 31, 0, 0, 0))
+
+
+def window_rerun(spark, root, start: dt.datetime = DEFAULT_WINDOW[0], end: dt.datetime = DEFAULT_WINDOW[1],
+                 run_ts: dt.datetime = jobs.DEFAULT_RUN_TS):
+    """Reprocess the rows landed in [start, end) as one replaceable run; return the current
+    star rows of the comments that first landed in the window."""
+    from chatterlake.plans.reports import current_star, STAR_COLUMNS
+    from chatterlake.streaming.increment import Incremental, first_landings
+
+    land = _land(spark, root)
+    wh = warehouse_for(spark, "window")
+    Incremental(spark, wh, jobs.fit_models(land)).rerun_window(land, start, end, run_ts)
+    first = first_landings(land).where((F.col("first_landed_at") >= F.lit(start)) & (F.col("first_landed_at") < F.lit(end)))
+    star_rows = current_star(wh)
+    return star_rows.join(first.select("platform_id", F.col("id").alias("comment_id")),
+                          ["platform_id", "comment_id"], "left_semi").select(*STAR_COLUMNS)
+
+
 # Reference SQL (DuckDB, landed tables registered as views under their names).
 UNION_PLATFORMS_SQL = (
     "SELECT * FROM (" + REDDIT_COMMENTS_SQL + ") UNION ALL SELECT * FROM (" + UNION_YOUTUBE_SQL + ")"

@@ -36,6 +36,21 @@ def loaded_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return _LOADED[key]
 
 
+_STREAMED: dict[tuple[str, str], Warehouse] = {}
+
+
+def streamed_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The star schema built by the incremental loader from ``root`` (once per application)."""
+    from chatterlake.streaming.increment import run_increment
+
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _STREAMED:
+        wh = catalog.warehouse_for(spark, "streamed")
+        run_increment(spark, Landing(spark, root), wh)
+        _STREAMED[key] = wh
+    return _STREAMED[key]
+
+
 def _star(spark, root) -> DataFrame:
     return r.current_star(loaded_warehouse(spark, root))
 
@@ -45,8 +60,8 @@ def _comments(spark, root) -> DataFrame:
 
 
 def warehouse_current(spark, root):
-    """The current star rows: one per comment fact, joined to all its dimensions."""
-    return r.warehouse_current(loaded_warehouse(spark, root))
+    """The current star rows of the warehouse the incremental loader built from the landing."""
+    return r.warehouse_current(streamed_warehouse(spark, root))
 
 
 def sentiment_by_platform_weekday(spark, root):

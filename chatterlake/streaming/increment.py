@@ -131,11 +131,27 @@ class Incremental:
         disappeared gets a tombstone in the last day's run. Rows equal to what earlier runs
         stored are not written again, so they are not rescored.
         """
-        first_run, last = f"increment-{days[0]:%Y%m%d}", days[-1]
+        last = days[-1]
+        run_ids = [f"increment-{d:%Y%m%d}" for d in days]
         touched = cut_lineage(self._touched(batch))
+        history = {t: self.history(t).where(F.to_date(LANDING_TIME[t]) <= F.lit(last)) for t in STREAMED}
+        before = self._state_before(touched, F.col("run_id") < F.lit(run_ids[0]))
+        version = F.to_timestamp(F.concat(F.col("day").cast("string"), F.lit(f" {self.run_hour:02d}:00:00")))
+        tables = self.changes(history, touched, before, version, self.run_id(F.col("day")), run_ids,
+                              dt.datetime.combine(last, dt.time(self.run_hour, 0)), run_ids[-1])
+        self.wh.commit_runs(run_ids, tables)
+
+    def changes(self, history: dict[str, DataFrame], touched: DataFrame, before: dict[str, DataFrame],
+                version, run_of: F.Column, run_ids: list[str], last_version: dt.datetime,
+                last_run: str) -> dict[str, DataFrame]:
+        """The rows a run writes: new or changed posts and comments of the touched posts, new
+        users and times, and tombstones for comments that disappeared.
+
+        ``version`` and ``run_of`` may use the ``day`` column: the landing day of each row's data.
+        """
         frames = {}
         for table in STREAMED:
-            h = self.history(table).where(F.to_date(LANDING_TIME[table]) <= F.lit(last))
+            h = history[table]
             key = {"reddit_comment_nodes": "post_id", "youtube_thread_pages": "video_id",
                    "youtube_reply_pages": "video_id"}.get(table)
             if key:
@@ -152,8 +168,6 @@ class Incremental:
         comments = comments.join(self._landing_days(snap), ["platform_id", "id"], "left")
         comments = cut_lineage(comments.withColumn("comment_text", clean_text(F.col("body"))))
 
-        before = self._state_before(first_run, touched)
-        version = F.to_timestamp(F.concat(F.col("day").cast("string"), F.lit(f" {self.run_hour:02d}:00:00")))
         desired = star.comment_dim(comments.withColumn("language", F.lit(None).cast("string")), version)
         changed_keys = desired.select("platform_id", "comment_id", *COMMENT_CONTENT).join(
             before["comment_dim"].select("platform_id", "comment_id", *COMMENT_CONTENT),
@@ -163,27 +177,27 @@ class Incremental:
         with_lang = label_language(changed, self.models.language, "comment_text", key=["platform_id", "id"])
         labelled = label_sentiment(with_lang, self.models.sentiment, body_col="comment_text",
                                    candidates=comments.select("platform_id", "id", "comment_text", "timestamp", "author"))
-        labelled = cut_lineage(labelled.withColumn("run_id", self.run_id(F.col("day"))))
-        posts = posts.withColumn("day", F.col("run_date")).withColumn("run_id", self.run_id(F.col("day")))
+        labelled = cut_lineage(labelled.withColumn("run_id", run_of))
+        posts = posts.withColumn("day", F.col("run_date")).withColumn("run_id", run_of)
 
-        last_version = dt.datetime.combine(last, dt.time(self.run_hour, 0))
-        last_run = f"increment-{last:%Y%m%d}"
         gone = before["comment_dim"].join(
             desired.select("platform_id", "comment_id"), ["platform_id", "comment_id"], "left_anti")
-        carry = ("run_id",)
-        tables = jobs.star_tables(posts, labelled, version, carry, [f"increment-{d:%Y%m%d}" for d in days])
+        tables = jobs.star_tables(posts, labelled, version, ("run_id",), run_ids)
         tables["post_dim"] = tables["post_dim"].join(
             before["post_dim"].select("platform_id", "post_id", *POST_CONTENT),
             ["platform_id", "post_id", *POST_CONTENT], "left_anti")
-        tomb = lambda df, cols: df.select(*cols).withColumn("version", F.lit(last_version)) \
-            .withColumn("tombstone", F.lit(True)).withColumn("run_id", F.lit(last_run))
+
+        def tomb(df, cols):
+            return (df.select(*cols).withColumn("version", F.lit(last_version))
+                    .withColumn("tombstone", F.lit(True)).withColumn("run_id", F.lit(last_run)))
+
         tables["comment_dim"] = tables["comment_dim"].unionByName(tomb(gone, star.COMMENT_DIM_COLUMNS))
         tables["sentiment_fact"] = tables["sentiment_fact"].unionByName(tomb(
             before["sentiment_fact"].join(gone.select("platform_id", "comment_id"),
                                           ["platform_id", "comment_id"], "left_semi"), star.FACT_COLUMNS))
         tables["user_dim"] = tables["user_dim"].join(before["user_dim"].select("user_id"), "user_id", "left_anti")
         tables["time_dim"] = tables["time_dim"].join(before["time_dim"].select("time_id"), "time_id", "left_anti")
-        self.wh.commit_runs([f"increment-{d:%Y%m%d}" for d in days], tables)
+        return tables
 
     def _landing_days(self, snap: Snapshot) -> DataFrame:
         """(platform_id, id, day): the landing day of the row each comment record comes from."""
@@ -197,20 +211,57 @@ class Incremental:
             F.lit(2).alias("platform_id"), "id", "day")
         return nodes.unionByName(video)
 
-    def _state_before(self, run_id: str, touched: DataFrame) -> dict[str, DataFrame]:
-        """Current rows as stored by runs before ``run_id`` (posts and comments: touched only)."""
-        earlier = Warehouse(self.spark, self.wh.root)
+    def _state_before(self, touched: DataFrame, runs: F.Column) -> dict[str, DataFrame]:
+        """Current rows stored by the runs selected by ``runs`` (posts and comments: touched only)."""
         out = {}
         for table in ["comment_dim", "sentiment_fact", "post_dim", "user_dim", "time_dim"]:
-            rows = earlier.rows(table).where(F.col("run_id") < run_id)
-            out[table] = _current(rows, table)
+            out[table] = _current(self.wh.rows(table).where(runs), table)
         out["comment_dim"] = out["comment_dim"].join(touched, ["platform_id", "post_id"], "left_semi")
         out["post_dim"] = out["post_dim"].join(touched, ["platform_id", "post_id"], "left_semi")
         return out
 
-    def _context_candidates(self, comments: DataFrame, before: dict[str, DataFrame]) -> DataFrame:
-        """Parents are looked up among the recomputed comments of the touched posts."""
-        return comments.select("platform_id", "id", "comment_text", "timestamp", "author")
+    def rerun_window(self, land: Landing, start: dt.datetime, end: dt.datetime, run_ts: dt.datetime) -> str:
+        """Reprocess rows landed in [start, end) as one run replacing that window's earlier output.
+
+        Posts touched by the window are recomputed from everything landed before ``end`` and
+        compared with what all other runs stored; the run id names the window, so running it
+        again (or after a failure) replaces its rows and leaves other windows alone.
+        """
+        run_id = f"window-{start:%Y%m%dT%H%M%S}-{end:%Y%m%dT%H%M%S}"
+        in_window = {t: land.read(t).where((F.col(LANDING_TIME[t]) >= F.lit(start)) & (F.col(LANDING_TIME[t]) < F.lit(end)))
+                     for t in STREAMED}
+        touched = cut_lineage(touched_posts(in_window))
+        history = {t: land.read(t).where(F.col(LANDING_TIME[t]) < F.lit(end)) for t in STREAMED}
+        before = self._state_before(touched, F.col("run_id") != F.lit(run_id))
+        tables = self.changes(history, touched, before, run_ts, F.lit(run_id), [run_id], run_ts, run_id)
+        self.wh.commit_runs([run_id], tables)
+        return run_id
+
+
+def touched_posts(frames: dict[str, DataFrame]) -> DataFrame:
+    """(platform_id, post_id) of the posts that landed rows in ``frames`` refer to."""
+    parts = [
+        frames["reddit_comment_nodes"].select(F.lit(1).alias("platform_id"), "post_id"),
+        frames["reddit_submissions"].select(F.lit(1).alias("platform_id"), F.col("id").alias("post_id")),
+        frames["youtube_thread_pages"].select(F.lit(2).alias("platform_id"), F.col("video_id").alias("post_id")),
+        frames["youtube_reply_pages"].select(F.lit(2).alias("platform_id"), F.col("video_id").alias("post_id")),
+        frames["youtube_search_pages"].select(F.lit(2).alias("platform_id"), F.explode("items.id.videoId").alias("post_id")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("post_id").isNotNull()).distinct()
+
+
+def first_landings(land: Landing) -> DataFrame:
+    """(platform_id, id, first_landed_at): when each comment id first landed."""
+    nodes = land.read("reddit_comment_nodes").where(F.col("kind") == "t1").groupBy("id").agg(
+        F.min("landed_at").alias("first_landed_at")).select(F.lit(1).alias("platform_id"), "id", "first_landed_at")
+    threads = land.read("youtube_thread_pages").select("requested_at", F.explode("items.id").alias("id"))
+    replies = land.read("youtube_reply_pages").select("requested_at", F.explode("items.id").alias("id"))
+    video = threads.unionByName(replies).groupBy("id").agg(F.min("requested_at").alias("first_landed_at")).select(
+        F.lit(2).alias("platform_id"), "id", "first_landed_at")
+    return nodes.unionByName(video)
 
 
 def _current(rows: DataFrame, table: str) -> DataFrame:
