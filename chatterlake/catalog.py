@@ -434,3 +434,17 @@ SELECT c.platform_id, c.id,
             ELSE coalesce(c.body, '') END AS model_input
 FROM c LEFT JOIN c AS p ON c.platform_id = p.platform_id AND c.parent_id = p.id AND c.depth >= 1
 """
+
+STREAM_POST_COMMENT_COUNTS_SQL = """
+WITH c AS (""" + UNION_PLATFORMS_SQL + """),
+l AS (
+  SELECT 1 AS platform_id, id, max(timezone('UTC', landed_at)) AS t FROM reddit_comment_nodes GROUP BY id
+  UNION ALL
+  SELECT 2, id, max(t) FROM (
+    SELECT unnest(items).id AS id, timezone('UTC', requested_at) AS t FROM youtube_thread_pages
+    UNION ALL SELECT unnest(items).id, timezone('UTC', requested_at) FROM youtube_reply_pages
+  ) GROUP BY id
+)
+SELECT c.platform_id, c.post_id, count(*) AS comments, max(l.t) AS last_landed_at
+FROM c LEFT JOIN l USING (platform_id, id) GROUP BY c.platform_id, c.post_id
+"""

@@ -4,7 +4,7 @@ Each statement reads the landed tables registered as views under their table nam
 """
 
 from chatterlake.catalog import (
-    CLEAN_COMMENTS_SQL, COMMENTS_FOR_POSTS_SQL, CONTEXT_TEXT_SQL, PARENT_CONTEXT_SQL, SENTIMENT_ID_SQL,
+    CLEAN_COMMENTS_SQL, COMMENTS_FOR_POSTS_SQL, STREAM_POST_COMMENT_COUNTS_SQL, CONTEXT_TEXT_SQL, PARENT_CONTEXT_SQL, SENTIMENT_ID_SQL,
     UNION_PLATFORMS_SQL, USER_KEY_SQL,
 )
 from chatterlake.operators.selection import (
@@ -23,6 +23,7 @@ from chatterlake.plans.star import (
     PLATFORM_DIM_SQL, POST_DIM_SQL, REDDIT_POSTS_BACKFILL_SQL, TIME_DIM_SQL, USER_DIM_SQL,
 )
 from chatterlake.sources.validation import VALIDATE_LANDING_SQL
+from chatterlake.streaming.live import STREAM_NEW_USERS_SQL
 from chatterlake.sources.reddit import (
     DROP_PLACEHOLDERS_SQL, LATEST_BY_ID_SQL, REDDIT_COMMENTS_SQL, REDDIT_POSTS_SQL, TIME_INFO_SQL,
     TOP_POSTS_PER_SEARCH_SQL,
@@ -83,4 +84,6 @@ ORACLE_SQL = {
     "search_posts": SEARCH_POSTS_SQL,
     "reddit_posts_backfill": REDDIT_POSTS_BACKFILL_SQL,
     "load_posts": POST_DIM_SQL,
+    "stream_new_users": STREAM_NEW_USERS_SQL,
+    "stream_post_comment_counts": STREAM_POST_COMMENT_COUNTS_SQL,
 }

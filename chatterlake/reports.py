@@ -219,3 +219,27 @@ def validate_landing(spark, root):
     """Every rejected landed record with its reason."""
     land = Landing(spark, root)
     return landing_checks(land, flatten_comment_tree(land.read("reddit_comment_nodes")))
+
+
+def stream_new_users(spark, root):
+    """First-time commenters detected as landed rows stream in."""
+    from chatterlake.session import scratch_dir
+    from chatterlake.streaming.live import new_users
+
+    return new_users(spark, Landing(spark, root), scratch_dir(spark, "new-users"))
+
+
+def stream_post_comment_counts(spark, root):
+    """Running comment count per post as landings stream in."""
+    from chatterlake.session import scratch_dir
+    from chatterlake.streaming.live import post_comment_counts
+
+    return post_comment_counts(spark, Landing(spark, root), scratch_dir(spark, "post-counts"))
+
+
+def stream_sentiment_hourly(spark, root):
+    """Hourly sentiment counts kept up to date as the incremental loader commits runs."""
+    from chatterlake.session import scratch_dir
+    from chatterlake.streaming.live import sentiment_hourly
+
+    return sentiment_hourly(spark, streamed_warehouse(spark, root), scratch_dir(spark, "hourly"))
