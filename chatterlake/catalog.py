@@ -88,7 +88,7 @@ def union_platforms(spark, root):
 
 def skip_failed_videos(spark, root):
     """Failed comment-thread requests: their videos keep posts but get no comments."""
-    return youtube.skip_failed_videos(_land(spark, root).records("youtube_thread_pages"))
+    return youtube.skip_failed_videos(_land(spark, root).read("youtube_thread_pages"))
 
 
 def drop_placeholders(spark, root):
@@ -150,7 +150,7 @@ def published_today(spark, root, as_of: dt.datetime = DEFAULT_AS_OF):
 def top_comments_per_video(spark, root, k: int = 100):
     """The first k threads of each video's latest crawl and the first k replies of each."""
     land = _land(spark, root)
-    tp, rp = land.records("youtube_thread_pages"), land.records("youtube_reply_pages")
+    tp, rp = land.read("youtube_thread_pages"), land.read("youtube_reply_pages")
     ti, ri = youtube.thread_items(tp), youtube.reply_items(rp)
     out = selection.top_comments_per_video(tp, rp, youtube.threads_from_items(ti), youtube.replies_from_items(ri), ti, ri, k)
     return out.select(*youtube.COMMENT_COLUMNS)

@@ -80,8 +80,9 @@ def forum_comments(land: Landing) -> DataFrame:
 def video_comments(land: Landing, k: int = 100) -> DataFrame:
     """Video comments as a backfill keeps them: capped threads and replies, replies only under
     kept threads that report replies."""
-    thread_pages = land.records("youtube_thread_pages")
-    reply_pages = land.records("youtube_reply_pages")
+    # Copies of a page cannot change any reduction below, so pages are not deduplicated first.
+    thread_pages = land.read("youtube_thread_pages")
+    reply_pages = land.read("youtube_reply_pages")
     t_items = yt.thread_items(thread_pages)
     r_items = yt.reply_items(reply_pages)
     threads = yt.threads_from_items(t_items)
@@ -291,8 +292,8 @@ def youtube_daily(land: Landing, wh: Warehouse, models: Models | None = None, ma
     """Replay the daily video job for every landing day: that day's pages only."""
     models = models or fit_models(land)
     posts = video_daily_selection(land, max_results)
-    thread_pages = land.records("youtube_thread_pages").withColumn("run_date", F.to_date("requested_at"))
-    reply_pages = land.records("youtube_reply_pages").withColumn("run_date", F.to_date("requested_at"))
+    thread_pages = land.read("youtube_thread_pages").withColumn("run_date", F.to_date("requested_at"))
+    reply_pages = land.read("youtube_reply_pages").withColumn("run_date", F.to_date("requested_at"))
     tag = lambda c: F.concat(F.col("run_date").cast("string"), F.lit("/"), F.col(c))
     # Key every page by its day, so each day's pages form their own crawl.
     tp = thread_pages.withColumn("video_id", tag("video_id"))

@@ -143,7 +143,7 @@ def search_overlap(spark, root):
 def video_comment_coverage(spark, root):
     """Per video: how completely its comments were collected."""
     land = Landing(spark, root)
-    return r.video_comment_coverage(land.records("youtube_thread_pages"), youtube.youtube_threads(land),
+    return r.video_comment_coverage(land.read("youtube_thread_pages"), youtube.youtube_threads(land),
                                     youtube.youtube_replies(land))
 
 

@@ -139,13 +139,17 @@ def replies_from_items(items: DataFrame) -> DataFrame:
 
 
 def youtube_threads(landing: Landing) -> DataFrame:
-    """Depth-0 comment records, one per thread: its latest landing, strictly timed."""
-    return threads_from_items(thread_items(landing.records("youtube_thread_pages")))
+    """Depth-0 comment records, one per thread: its latest landing, strictly timed.
+
+    Exact copies of a page need no separate pass: the latest-item reduction keeps one item per
+    thread id anyway, so the page table is never shuffled whole.
+    """
+    return threads_from_items(thread_items(landing.read("youtube_thread_pages")))
 
 
 def youtube_replies(landing: Landing) -> DataFrame:
     """Depth-1 comment records whose parent is the thread: latest landing per reply."""
-    return replies_from_items(reply_items(landing.records("youtube_reply_pages")))
+    return replies_from_items(reply_items(landing.read("youtube_reply_pages")))
 
 
 def union_youtube(threads: DataFrame, replies: DataFrame) -> DataFrame:
@@ -162,10 +166,11 @@ def replies_for_threads(replies: DataFrame, threads: DataFrame) -> DataFrame:
 
 
 def skip_failed_videos(pages: DataFrame) -> DataFrame:
-    """Thread requests that failed: their videos keep post rows but get no comments."""
+    """Thread requests that failed, each landed request once: their videos keep post rows but
+    get no comments. Failed pages are filtered before copies are dropped, so only they move."""
     return pages.where(F.col("error_reason").isNotNull()).select(
         "request_id", "video_id", "error_reason", "requested_at"
-    )
+    ).dropDuplicates(["request_id"])
 
 
 # Reference SQL (DuckDB): failed thread requests, each landed record once.
