@@ -26,6 +26,7 @@ from chatterlake.session import cut_lineage
 from chatterlake.sources import youtube as yt
 from chatterlake.sources.landing import Landing
 from chatterlake.sources.reddit import reddit_posts
+from chatterlake.sources.validation import video_rejects
 
 # Version stamped on backfill rows when the caller gives none.
 DEFAULT_RUN_TS = dt.datetime(2026, 3, 31, 0, 0, 0)
@@ -127,8 +128,9 @@ def run_id_for(kind: str, run_ts: dt.datetime) -> str:
 
 
 def load_run(wh: Warehouse, run_id: str, posts: DataFrame | None, labelled: DataFrame | None,
-             run_ts: dt.datetime) -> bool:
-    """Write one run's tables as a visible unit; nothing at all for an empty batch.
+             run_ts: dt.datetime, rejects: DataFrame | None = None) -> bool:
+    """Write one run's tables (and its quarantined records) as a visible unit; nothing at all
+    for an empty batch.
 
     The labelled comments are materialised once in the shared checkpoint folder, so every table
     agrees on the same labels and the model runs once per comment.
@@ -141,8 +143,10 @@ def load_run(wh: Warehouse, run_id: str, posts: DataFrame | None, labelled: Data
     empty_comments = labelled is None or labelled.isEmpty()
     if empty_posts and empty_comments:
         return False
-    wh.commit_run(run_id, star_tables(None if empty_posts else posts,
-                                      None if empty_comments else labelled, run_ts))
+    tables = star_tables(None if empty_posts else posts, None if empty_comments else labelled, run_ts)
+    if rejects is not None:
+        tables["rejects"] = rejects
+    wh.commit_run(run_id, tables)
     return True
 
 
@@ -175,7 +179,7 @@ def youtube_backfill(land: Landing, wh: Warehouse, run_ts: dt.datetime = DEFAULT
     posts = video_posts(land, max_results)
     comments = comments_for_posts(video_comments(land, k), posts)
     run_id = run_id_for("youtube-backfill", run_ts)
-    load_run(wh, run_id, posts, label_comments(comments, models), run_ts)
+    load_run(wh, run_id, posts, label_comments(comments, models), run_ts, video_rejects(land))
     return run_result(wh, run_id, 2)
 
 
@@ -215,7 +219,8 @@ def as_of_for(run_date: F.Column) -> F.Column:
     return F.to_timestamp(F.concat(run_date.cast("string"), F.lit(f" {RUN_HOUR:02d}:00:00")))
 
 
-def daily_runs(wh: Warehouse, kind: str, posts: DataFrame, labelled: DataFrame) -> DataFrame:
+def daily_runs(wh: Warehouse, kind: str, posts: DataFrame, labelled: DataFrame,
+               rejects: DataFrame | None = None) -> DataFrame:
     """Write one run per run_date, all days in one write, and return the runs' result rows.
 
     ``posts`` and ``labelled`` carry a ``run_date``; each day's version is its 22:00 UTC run
@@ -223,10 +228,18 @@ def daily_runs(wh: Warehouse, kind: str, posts: DataFrame, labelled: DataFrame)
     """
     posts = cut_lineage(posts.withColumn("run_id", F.concat(F.lit(f"{kind}-"), F.date_format("run_date", "yyyyMMdd"))))
     labelled = cut_lineage(labelled.withColumn("run_id", F.concat(F.lit(f"{kind}-"), F.date_format("run_date", "yyyyMMdd"))))
-    run_ids = sorted({r["run_id"] for r in posts.select("run_id").union(labelled.select("run_id")).distinct().collect()})
+    run_of = F.concat(F.lit(f"{kind}-"), F.date_format("run_date", "yyyyMMdd"))
+    ids = posts.select("run_id").union(labelled.select("run_id"))
+    if rejects is not None:
+        rejects = cut_lineage(rejects.withColumn("run_id", run_of))
+        ids = ids.union(rejects.select("run_id"))
+    run_ids = sorted({r["run_id"] for r in ids.distinct().collect()})
     if run_ids:
         version = as_of_for(F.col("run_date"))
-        wh.commit_runs(run_ids, star_tables(posts, labelled, version, ("run_id",), run_ids))
+        tables = star_tables(posts, labelled, version, ("run_id",), run_ids)
+        if rejects is not None:
+            tables["rejects"] = rejects
+        wh.commit_runs(run_ids, tables)
     comments = wh.rows("comment_dim").where(F.col("run_id").isin(run_ids)) if run_ids else wh.rows("comment_dim").limit(0)
     facts = wh.rows("sentiment_fact").where(F.col("run_id").isin(run_ids)) if run_ids else wh.rows("sentiment_fact").limit(0)
     f = facts.select("platform_id", "comment_id", "run_id", "sentiment_id", "sentiment_label", "sentiment_score")
@@ -315,4 +328,4 @@ def youtube_daily(land: Landing, wh: Warehouse, models: Models | None = None, ma
     comments = comments.join(posts.select("platform_id", "post_id", "run_date").distinct(),
                              ["platform_id", "post_id", "run_date"], "left_semi")
     labelled = label_comments(comments, models, key=["platform_id", "id", "run_date"])
-    return daily_runs(wh, "youtube-daily", posts, labelled)
+    return daily_runs(wh, "youtube-daily", posts, labelled, video_rejects(land, with_day=True))

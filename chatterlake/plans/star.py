@@ -67,9 +67,17 @@ PLATFORM_DIM = T.StructType([
     T.StructField("platform_name", T.StringType()),
 ])
 
+# Quarantined landed records (failed responses, malformed times), stored apart from the star.
+REJECTS = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("record_id", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
 SCHEMAS = {
     "post_dim": POST_DIM, "comment_dim": COMMENT_DIM, "user_dim": USER_DIM,
     "time_dim": TIME_DIM, "sentiment_fact": SENTIMENT_FACT, "platform_dim": PLATFORM_DIM,
+    "rejects": REJECTS,
 }
 KEYS = {
     "post_dim": ["platform_id", "post_id"],
@@ -78,6 +86,7 @@ KEYS = {
     "time_dim": ["time_id"],
     "sentiment_fact": ["sentiment_id"],
     "platform_dim": ["platform_id"],
+    "rejects": ["source", "record_id", "reason"],
 }
 
 POST_DIM_COLUMNS = [f.name for f in POST_DIM.fields]

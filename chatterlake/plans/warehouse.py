@@ -31,7 +31,7 @@ COMMITS = T.StructType([
 ])
 
 # Order in which a run writes its tables: the fact last.
-WRITE_ORDER = ["platform_dim", "post_dim", "time_dim", "user_dim", "comment_dim", "sentiment_fact"]
+WRITE_ORDER = ["rejects", "platform_dim", "post_dim", "time_dim", "user_dim", "comment_dim", "sentiment_fact"]
 
 
 class Warehouse:
