@@ -220,8 +220,10 @@ def top_comments_per_video(thread_pages: DataFrame, reply_pages: DataFrame, thre
     ok_replies = reply_pages.where(F.col("error_reason").isNull())
     latest_page = ok_replies.groupBy("parent_id").agg(F.max("seq").alias("seq"))
     in_page = reply_items.join(latest_page, ["parent_id", "seq"], "left_semi")
+    # One place per reply: landed copies of a page repeat its items and must not use up places.
+    places_r = in_page.groupBy("parent_id", "id").agg(F.min("position").alias("position"))
     wr = Window.partitionBy("parent_id").orderBy("position", "id")
-    first_replies = in_page.withColumn("_n", F.row_number().over(wr)).where(F.col("_n") <= k).select("id", "parent_id")
+    first_replies = places_r.withColumn("_n", F.row_number().over(wr)).where(F.col("_n") <= k).select("id", "parent_id")
     first_replies = first_replies.join(
         kept_threads.select(F.col("id").alias("parent_id")), "parent_id", "left_semi"
     )
