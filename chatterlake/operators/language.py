@@ -25,7 +25,7 @@ from chatterlake.session import cut_lineage
 UNKNOWN = "unknown"
 SCALE = 1_000_000
 # Largest fitted table (distinct features) broadcast to the Python workers.
-MAX_LITERAL_FEATURES = 200_000
+MAX_LITERAL_FEATURES = 100_000
 
 _LETTER_RUN = regex.compile(r"[\p{L}\p{M}]+")
 _HAS_LETTER = regex.compile(r"\p{L}")
@@ -142,7 +142,7 @@ def fit_language_model(samples: DataFrame, max_literal: int = MAX_LITERAL_FEATUR
     counts = cut_lineage(
         labelled.select("lang", F.explode(feats).alias("feature")).groupBy("lang", "feature").count()
     )
-    cap = max_literal * 16
+    cap = max_literal * 8
     rows = counts.limit(cap + 1).collect() if max_literal > 0 else None
     small = rows is not None and len(rows) <= cap
     if small:
