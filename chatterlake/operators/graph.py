@@ -66,33 +66,44 @@ def reply_graph_components(comments: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(verts: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 200) -> DataFrame:
+def pagerank(verts: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6,
+             max_rounds: int = 1000, check_every: int = 10) -> DataFrame:
     """Weighted PageRank per platform; dangling rank is spread evenly. Scores sum to 1 a platform.
 
-    Iterates r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + D/N) until the total change of a
-    round is below ``tol``.
+    Iterates r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + D/N). Every score is at least
+    (1-d)/N and the remaining error is at most d/(1-d) times a round's total change, so rounds
+    stop once that bound is below ``rel_tol`` of the smallest possible score on every platform.
+    Every round is written to the checkpoint folder (a round uses the previous ranks three
+    times, so chaining unwritten rounds would grow the plan exponentially); the stopping bound
+    is checked every ``check_every`` rounds.
     """
     n = verts.groupBy("platform_id").agg(F.count("*").alias("n"))
+    n_max = n.agg(F.max("n")).first()[0] or 1
+    tol = rel_tol * ((1 - damping) / n_max) * ((1 - damping) / damping) / 10
     out_w = edges.groupBy("platform_id", "src").agg(F.sum("weight").alias("W"))
     norm = cut_lineage(edges.join(out_w, ["platform_id", "src"]).select(
         "platform_id", "src", "dst", (F.col("weight") / F.col("W")).alias("p")))
     base = cut_lineage(verts.join(F.broadcast(n), "platform_id").join(
         out_w.select("platform_id", F.col("src").alias("v"), F.lit(True).alias("has_out")), ["platform_id", "v"], "left"
     ).select("platform_id", "v", "n", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    rank = cut_lineage(base.select("platform_id", "v", "n", "has_out", (F.lit(1.0) / F.col("n")).alias("r")))
-    for _ in range(max_rounds):
-        dangling = rank.where(~F.col("has_out")).groupBy("platform_id").agg(F.sum("r").alias("D"))
-        contrib = norm.join(rank.select("platform_id", F.col("v").alias("src"), "r"), ["platform_id", "src"]) \
-            .groupBy("platform_id", F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("p")).alias("c"))
-        new = rank.join(contrib, ["platform_id", "v"], "left").join(F.broadcast(dangling), "platform_id", "left").select(
-            "platform_id", "v", "n", "has_out", "r",
-            ((1 - damping) / F.col("n") + damping * (F.coalesce("c", F.lit(0.0)) + F.coalesce("D", F.lit(0.0)) / F.col("n")))
-            .alias("r_new"),
-        )
-        new = cut_lineage(new)
-        delta = new.agg(F.sum(F.abs(F.col("r_new") - F.col("r")))).first()[0] or 0.0
-        rank = new.select("platform_id", "v", "n", "has_out", F.col("r_new").alias("r"))
+    rank = base.select("platform_id", "v", "n", "has_out", (F.lit(1.0) / F.col("n")).alias("r"),
+                       F.lit(0.0).alias("r_prev"))
+    rounds = 0
+    while rounds < max_rounds:
+        for _ in range(check_every):
+            dangling = rank.where(~F.col("has_out")).groupBy("platform_id").agg(F.sum("r").alias("D"))
+            contrib = norm.join(rank.select("platform_id", F.col("v").alias("src"), "r"), ["platform_id", "src"]) \
+                .groupBy("platform_id", F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("p")).alias("c"))
+            rank = rank.join(contrib, ["platform_id", "v"], "left").join(F.broadcast(dangling), "platform_id", "left").select(
+                "platform_id", "v", "n", "has_out",
+                ((1 - damping) / F.col("n") + damping * (F.coalesce("c", F.lit(0.0)) + F.coalesce("D", F.lit(0.0)) / F.col("n")))
+                .alias("r"),
+                F.col("r").alias("r_prev"),
+            )
+            rank = cut_lineage(rank)
+            rounds += 1
+        delta = rank.groupBy("platform_id").agg(F.sum(F.abs(F.col("r") - F.col("r_prev"))).alias("d")) \
+            .agg(F.max("d")).first()[0] or 0.0
         if delta < tol:
             break
     return rank.select("platform_id", F.col("v").alias("author"), F.col("r").alias("rank_score"))
