@@ -30,36 +30,54 @@ def vertices(comments: DataFrame) -> DataFrame:
     return comments.where(F.col("author").isNotNull()).select("platform_id", F.col("author").alias("v")).distinct()
 
 
-def connected_components(verts: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Smallest-label propagation: every vertex ends with the smallest vertex of its component.
-
-    Labels compare by code point (binary order). Rounds stop when no label changes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(v, root): the smallest vertex reachable from every vertex of the undirected ``edges``.
+
+    ``edges`` has two columns, u and v, of any one orderable type; loops and repeats are fine.
+    Alternates large-star steps (a vertex's larger neighbours are hung below its smallest
+    neighbour) with small-star steps (the same for its smaller neighbours) until the edges no
+    longer change; they are then one star per component. The number of rounds grows with the
+    logarithm of the graph's size, not with its diameter.
     """
-    und = edges.select("platform_id", "src", "dst").unionByName(
-        edges.select("platform_id", F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    und = cut_lineage(und)
-    labels = cut_lineage(verts.select("platform_id", "v", F.col("v").alias("label")))
-    for _ in range(max_rounds):
-        offers = und.join(labels.select("platform_id", F.col("v").alias("src"), "label"), ["platform_id", "src"]) \
-            .groupBy("platform_id", F.col("dst").alias("v")) \
-            .agg(F.min(F.col("label").cast("binary")).alias("offer"))
-        updated = labels.join(offers, ["platform_id", "v"], "left").select(
-            "platform_id", "v",
-            F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label").cast("binary")),
-                   F.col("offer").cast("string")).otherwise(F.col("label")).alias("label"),
-            (F.col("offer").isNotNull() & (F.col("offer") < F.col("label").cast("binary"))).alias("changed"),
-        )
-        updated = cut_lineage(updated)
-        labels = updated.select("platform_id", "v", "label")
-        if updated.where("changed").isEmpty():
-            break
-    return labels
+    def hang(larger, smaller):
+        return F.struct(larger.alias("a"), smaller.alias("b"))
+
+    def settle(pairs: DataFrame) -> DataFrame:
+        return cut_lineage(pairs.where("a <> b").distinct())
+
+    def mark(pairs: DataFrame):
+        return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    links = settle(edges.select(F.greatest("u", "v").alias("a"), F.least("u", "v").alias("b")))
+    before, now = None, mark(links)
+    while now != before:
+        lowest = links.groupBy(F.col("b").alias("at")).agg(F.min("b").alias("low")).unionByName(
+            links.groupBy(F.col("a").alias("at")).agg(F.min("b").alias("low"))
+        ).groupBy("at").agg(F.min("low").alias("low"))
+        links = settle(links.join(lowest, links.b == lowest["at"]).select("a", F.col("low").alias("b")))
+        lowest = links.groupBy(F.col("a").alias("at")).agg(F.min("b").alias("low"))
+        links = settle(links.join(lowest, links.a == lowest["at"]).select(
+            F.explode(F.array(hang(F.col("a"), F.col("low")), hang(F.col("b"), F.col("low")))).alias("e")
+        ).select("e.*"))
+        before, now = now, mark(links)
+    roots = links.select(F.col("b").alias("v"), F.col("b").alias("root")).distinct()
+    return links.select(F.col("a").alias("v"), F.col("b").alias("root")).unionByName(roots)
 
 
 def reply_graph_components(comments: DataFrame) -> DataFrame:
-    """Per (platform, author): its component (smallest author in it) and the component's size."""
-    comps = connected_components(vertices(comments), reply_edges(comments))
+    """Per (platform, author): its component (smallest author in it) and the component's size.
+
+    Authors compare by code point; an author without replies either way is its own component.
+    """
+    def vertex(name):
+        return F.struct("platform_id", F.col(name).alias("author"))
+
+    verts = vertices(comments)
+    found = connected_components(reply_edges(comments).select(vertex("src").alias("u"), vertex("dst").alias("v")))
+    comps = cut_lineage(verts.join(
+        found.select("v.platform_id", F.col("v.author").alias("v"), F.col("root.author").alias("label")),
+        ["platform_id", "v"], "left"
+    ).select("platform_id", "v", F.coalesce("label", "v").alias("label")))
     sizes = comps.groupBy("platform_id", "label").agg(F.count("*").alias("component_size"))
     return comps.join(sizes, ["platform_id", "label"]).select(
         "platform_id", F.col("v").alias("author"), F.col("label").alias("component"), "component_size"
