@@ -8,7 +8,7 @@
 3. Documents stream by in shards of bounded size. A shard's passages are compiled into an
    Aho-Corasick automaton over words, which finds every occurrence in all of its documents.
 
-Windows are compared by a 64-bit hash together with the 64-bit hash of the phrase they name.
+Windows are compared by a 64-bit hash of their words.
 """
 
 from __future__ import annotations
@@ -102,21 +102,22 @@ def named_phrases(docs: DataFrame, length: int) -> DataFrame:
 
 
 def likely_windows(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, phrase, window) of windows that name one of their document's ``phrases``."""
+    """(doc_id, start, window) of windows that name one of their document's ``phrases``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in shards(batches):
+            part = part.filter(part.column("phrases").is_valid())
             hashes, ids, columns = Hashes(part.column("text")), [], []
             for t, phrases in enumerate(part.column("phrases")):
                 named = hashes.named(t, length)
                 starts = np.flatnonzero(np.isin(named, phrases.values.to_numpy(zero_copy_only=False).view(np.uint64)))
                 ids.append(np.full(len(starts), t))
-                columns.append((starts.astype(np.int32), named[starts].view(np.int64), hashes.windows(t, length)[starts].view(np.int64)))
+                columns.append((starts.astype(np.int32), mixed(hashes.windows(t, length)[starts] + named[starts]).view(np.int64)))
             if columns:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(np.concatenate(ids))), *(pa.array(np.concatenate(c)) for c in zip(*columns))],
-                    ["doc_id", "start", "phrase", "window"])
+                    ["doc_id", "start", "window"])
 
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start int, phrase long, window long")
+    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start int, window long")
 
 
 def passages(starts: np.ndarray, owners: list, length: int) -> list[tuple[int, int, object]]:
@@ -163,9 +164,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     named = cut_lineage(named_phrases(docs, length).where("doc_id IS NOT NULL"))
     repeated = named.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("phrase")
     phrases = named.join(repeated, "phrase").groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases"))
-    windows = cut_lineage(likely_windows(docs.join(phrases, "doc_id"), length))
-    owners = windows.groupBy("phrase", "window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("b")).where("owner < b").drop("b")
-    found = windows.join(owners, ["phrase", "window"]).where("owner < doc_id").groupBy("doc_id").agg(
+    # Both joins with the texts are alike, so that Spark shuffles the texts once for them.
+    windows = likely_windows(docs.join(phrases, "doc_id", "left"), length)
+    owners = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("b")).where("owner < b").drop("b")
+    found = windows.join(owners, "window").where("owner < doc_id").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "owner")).alias("windows"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
