@@ -44,6 +44,8 @@ def stream_groups(digests_path: str, digests: DataFrame, files_per_trigger: int)
     changed, progress = scratch_dir(spark, "dedup-groups"), scratch_dir(spark, "dedup-state")
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Else every partition's store takes some megabytes of disk in advance.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     groups = (
         session.readStream.schema(digests.schema).option("maxFilesPerTrigger", files_per_trigger)
