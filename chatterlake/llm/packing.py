@@ -24,7 +24,7 @@ from chatterlake.llm.tokens import WordTokenizer
 from chatterlake.session import cut_lineage
 
 #: Characters tokenized together.
-TOGETHER_CHARS = 16_000_000
+TOGETHER_CHARS = 32_000_000
 
 Packing = list[list[int]]
 

@@ -14,8 +14,11 @@ import pyarrow.compute as pc
 
 #: A character that is a token of its own between spaces; it marks where a word's tokens end.
 MARK = "\x01"
-#: Distinct words that a worker remembers from one batch to the next, and words tokenized at a time.
-REMEMBERED, TOGETHER = 400_000, 2_000
+#: Distinct words tokenized at a time.
+TOGETHER = 2_000
+#: A punctuation mark after a letter starts a new token anyway; as a word of its own, it leaves
+#: fewer distinct words. Texts that may hold one of the vocabulary's special tokens are left as they are.
+PUNCTUATED, SPECIAL = "([a-zA-ZÀ-ÖØ-öø-ÿ])([.,!?;:&%$*#|])", "<|"
 
 
 class WordTokenizer:
@@ -27,35 +30,32 @@ class WordTokenizer:
 
         self.model = Tokenizer.from_file(path)
         [self.mark] = self.model.encode(MARK, add_special_tokens=False).ids
-        self.known: dict[str, np.ndarray] = {}
 
-    def _tokenize(self, words: list[str]) -> list[np.ndarray]:
-        plain = [w for w in words if MARK not in w]
-        found: dict[str, np.ndarray] = {}
-        for i in range(0, len(plain), TOGETHER):
-            part = plain[i:i + TOGETHER]
-            [got] = self.model.encode_batch_fast([f" {MARK} ".join([*part, ""])], add_special_tokens=False)
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words' tokens in a row, and how many each word has."""
+        tokens, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for at in range(0, len(words), TOGETHER):
+            part = words.slice(at, TOGETHER)
+            if pc.any(pc.match_substring(part, MARK)).as_py():
+                each = [np.array(self.model.encode(w, add_special_tokens=False).ids, np.uint32) for w in part.to_pylist()]
+                tokens += each
+                sizes.append(np.array([len(e) for e in each]))
+                continue
+            joined = f" {MARK} ".join(part.to_numpy(zero_copy_only=False))
+            [got] = self.model.encode_batch_fast([f"{joined} {MARK}"], add_special_tokens=False)
             ids = np.array(got.ids, np.uint32)
-            ends = np.flatnonzero(ids == self.mark)
-            found.update(zip(part, (ids[a:b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist()))))
-        for w in words:
-            if w not in found:
-                found[w] = np.array(self.model.encode(w, add_special_tokens=False).ids, np.uint32)
-        return [found[w] for w in words]
+            marks = ids == self.mark
+            tokens.append(ids[~marks])
+            sizes.append(np.diff(np.flatnonzero(marks), prepend=-1) - 1)
+        return np.concatenate(tokens), np.concatenate(sizes)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Every text's tokens; none for null."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        texts = texts.cast(pa.large_string()).fill_null("")
+        spaced = pc.replace_substring_regex(texts, PUNCTUATED, r"\1 \2")
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, SPECIAL), texts, spaced))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        new = [w for w in words if w not in self.known and w]
-        got = dict(zip(new, self._tokenize(new)))
-        none = np.empty(0, np.uint32)
-        tokens = [none if not w else self.known[w] if w in self.known else got[w] for w in words]
-        for w in new[:max(0, REMEMBERED - len(self.known))]:
-            self.known[w] = got[w].copy()
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        flat = np.concatenate([*tokens, none])
+        flat, sizes = self._tokenize(coded.dictionary)
         firsts = np.cumsum(sizes) - sizes
         at = coded.indices.to_numpy(zero_copy_only=False)
         lengths = sizes[at]
