@@ -29,7 +29,7 @@ from chatterlake.llm.language_id import fold
 from chatterlake.session import cut_lineage
 
 #: Letters known apart; the rest share one symbol. 0 is no letter, 1 and 2 are a word's ends.
-SYMBOLS, START, END, RARE = 64, 1, 2, 3
+SYMBOLS, START, END, RARE = 48, 1, 2, 3
 #: Distance from a triple's first to its last character, and a triple's loss for each step of it.
 SPAN, DECAY = 5, 0.8
 #: Longer words are looked at in overlapping parts of this many characters.
@@ -60,16 +60,19 @@ class Kernel(NamedTuple):
                 yield np.where((a > 0) & (b > 0) & (c > 0), (a * SYMBOLS + b) * SYMBOLS + c, 0), DECAY ** (far + 1)
 
     def score(self, words: list[str], weights: np.ndarray) -> np.ndarray:
-        """The weighted sum of every word's triples, over the norm of their own weights."""
-        total, norm = np.zeros(len(words)), np.full(len(words), 1e-9)
+        """The weighted sum of every word's triples, over the norm of their own weights.
+
+        ``weights`` has a row for each triple: a number, or one for each of several sums.
+        """
+        total, norm = np.zeros((len(words), *weights.shape[1:]), np.float32), np.full(len(words), 1e-9)
         for codes, weight in self.triples(words):
             total += weight * weights[codes].sum(axis=1)
             norm += weight * weight * np.count_nonzero(codes, axis=1)
-        return total / np.sqrt(norm)
+        return (total.T / np.sqrt(norm)).T
 
     def profile(self, word: str) -> np.ndarray:
         """One word's normalised weight of every triple."""
-        out, norm = np.zeros(SYMBOLS ** 3), 1e-9
+        out, norm = np.zeros(SYMBOLS ** 3, np.float32), 1e-9
         for codes, weight in self.triples([word]):
             np.add.at(out, codes.ravel(), weight * (codes.ravel() > 0))
             norm += weight * weight * np.count_nonzero(codes)
@@ -127,7 +130,8 @@ def train_machine(kernel: Kernel, toxic: list[str], clean: list[str], landmarks:
     values, vectors = np.linalg.eigh(marks @ marks.T)
     good = values > 1e-6 * values.max()
     to_features = vectors[:, good] / np.sqrt(values[good])
-    like = np.array([kernel.score([*toxic, *clean], m) for m in marks.astype(np.float32)]).T
+    words, by_triple = [*toxic, *clean], np.ascontiguousarray(marks.T)
+    like = np.concatenate([kernel.score(words[i:i + 200], by_triple) for i in range(0, len(words), 200)])
     x = np.c_[like @ to_features, np.ones(len(like))]
     y = np.r_[np.ones(len(toxic)), -np.ones(len(clean))]
     cost = np.r_[np.full(len(toxic), 0.5 / len(toxic)), np.full(len(clean), 0.5 / len(clean))]
@@ -182,8 +186,9 @@ def train(labelled: DataFrame, most_documents: int = 20_000, most_words: int = 4
 
     Uses at most ``most_documents`` rows; none without a label. None if no word sets toxic ones apart.
     """
-    sample = cut_lineage(labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), "at")
-                         .orderBy("at").limit(most_documents).repartition(32))
+    usable = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
+    last = usable.select("at").orderBy("at").limit(most_documents).agg(F.max("at")).first()[0]
+    sample = cut_lineage(usable.where(F.col("at") <= F.lit(last)).select("text", F.col("toxic").cast("int").alias("toxic")))
     toxic, clean = telling_words(sample, most_words)
     if not toxic or not clean:
         return None
