@@ -29,7 +29,7 @@ from chatterlake.llm.language_id import fold
 from chatterlake.session import cut_lineage
 
 #: Letters known apart; the rest share one symbol. 0 is no letter, 1 and 2 are a word's ends.
-SYMBOLS, START, END, RARE = 48, 1, 2, 3
+SYMBOLS, START, END, RARE = 40, 1, 2, 3
 #: Distance from a triple's first to its last character, and a triple's loss for each step of it.
 SPAN, DECAY = 5, 0.8
 #: Longer words are looked at in overlapping parts of this many characters.
