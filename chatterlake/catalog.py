@@ -8,6 +8,7 @@ under the shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,15 @@ def _land(spark: SparkSession, root: str) -> Landing:
     return Landing(spark, root)
 
 
-def warehouse_for(spark: SparkSession, purpose: str) -> Warehouse:
+def landing_name(landing: str) -> str:
+    """A folder name of its own for every landing folder."""
+    return hashlib.sha256(landing.rstrip("/").encode()).hexdigest()[:16]
+
+
+def warehouse_for(spark: SparkSession, purpose: str, landing: str) -> Warehouse:
+    """The warehouse of one purpose and landing folder, so that no job sees another one's runs."""
     root = spark.conf.get("chatterlake.warehouse.dir", None)
-    return Warehouse(spark, root or scratch_dir(spark, f"warehouse-{purpose}"))
+    return Warehouse(spark, f"{root.rstrip('/')}/{purpose}-{landing_name(landing)}" if root else scratch_dir(spark, f"warehouse-{purpose}"))
 
 
 # ---- sources ---------------------------------------------------------------------------------
@@ -275,71 +282,75 @@ def backfill_labelled(land: Landing, models: jobs.Models | None = None) -> DataF
     return jobs.label_comments(forum.unionByName(video), models)
 
 
+def selected_comments(land: Landing) -> DataFrame:
+    """All comments of the selected posts, without the caps that the backfills apply."""
+    return selection.comments_for_posts(comments_of(land), selected_posts(land))
+
+
+def labelled_comments(land: Landing) -> DataFrame:
+    """The selected posts' comments, cleaned and labelled."""
+    return jobs.label_comments(selected_comments(land), jobs.fit_models(land))
+
+
 def comment_dim(spark, root, run_ts: dt.datetime = jobs.DEFAULT_RUN_TS):
     """The comment dimension of the selected, cleaned and labelled comments."""
-    return star.comment_dim(backfill_labelled(_land(spark, root)), run_ts).drop("tombstone")
+    return star.comment_dim(labelled_comments(_land(spark, root)), run_ts).drop("tombstone")
 
 
 def user_dim(spark, root, run_ts: dt.datetime = jobs.DEFAULT_RUN_TS):
     """One row per commenting user per platform among stored comments."""
-    land = _land(spark, root)
-    posts = selected_posts(land)
-    comments = selection.comments_for_posts(
-        jobs.forum_comments(land).unionByName(jobs.video_comments(land)), posts)
-    return star.user_dim(comments, run_ts)
+    return star.user_dim(selected_comments(_land(spark, root)), run_ts)
 
 
 def time_dim(spark, root):
     """One row per second of every stored post and comment time."""
     land = _land(spark, root)
-    posts = selected_posts(land)
-    comments = selection.comments_for_posts(
-        jobs.forum_comments(land).unionByName(jobs.video_comments(land)), posts)
-    return star.time_dim(posts.select("timestamp").unionByName(comments.select("timestamp")))
+    times = selected_posts(land).select("timestamp").unionByName(selected_comments(land).select("timestamp"))
+    return star.time_dim(times)
 
 
 def sentiment_fact(spark, root, run_ts: dt.datetime = jobs.DEFAULT_RUN_TS):
     """One fact row per stored comment with its label, confidence and stable id."""
-    return star.sentiment_fact(backfill_labelled(_land(spark, root)), run_ts).drop("tombstone")
+    return star.sentiment_fact(labelled_comments(_land(spark, root)), run_ts).drop("tombstone")
 
 
 # ---- jobs ------------------------------------------------------------------------------------
 
 def reddit_backfill(spark, root, run_ts: dt.datetime = jobs.DEFAULT_RUN_TS):
     """Load every landed forum hit and comment tree into the star schema as one run."""
-    return jobs.reddit_backfill(_land(spark, root), warehouse_for(spark, "reddit-backfill"), run_ts)
+    return jobs.reddit_backfill(_land(spark, root), warehouse_for(spark, "reddit-backfill", root), run_ts)
 
 
 def youtube_backfill(spark, root, run_ts: dt.datetime = jobs.DEFAULT_RUN_TS):
     """Load every landed video, thread and reply page into the star schema as one run."""
-    return jobs.youtube_backfill(_land(spark, root), warehouse_for(spark, "youtube-backfill"), run_ts)
+    return jobs.youtube_backfill(_land(spark, root), warehouse_for(spark, "youtube-backfill", root), run_ts)
 
 
 def reddit_posts_backfill(spark, root, run_ts: dt.datetime = jobs.DEFAULT_RUN_TS):
     """Load only the forum posts found by the search specification."""
-    return jobs.reddit_posts_backfill(_land(spark, root), warehouse_for(spark, "reddit-posts"), run_ts)
+    return jobs.reddit_posts_backfill(_land(spark, root), warehouse_for(spark, "reddit-posts", root), run_ts)
 
 
 def load_posts(spark, root, run_ts: dt.datetime = jobs.DEFAULT_RUN_TS):
     """Append the selected posts of both platforms to post_dim and time_dim."""
     land = _land(spark, root)
-    return jobs.load_posts(warehouse_for(spark, "posts"), selected_posts(land), run_ts)
+    return jobs.load_posts(warehouse_for(spark, "posts", root), selected_posts(land), run_ts)
 
 
 def load_comments(spark, root, run_ts: dt.datetime = jobs.DEFAULT_RUN_TS):
     """Append the labelled comments of both backfills to the comment tables as one unit."""
     land = _land(spark, root)
-    return jobs.load_comments(warehouse_for(spark, "comments"), backfill_labelled(land), run_ts)
+    return jobs.load_comments(warehouse_for(spark, "comments", root), backfill_labelled(land), run_ts)
 
 
 def reddit_daily(spark, root):
     """Replay the daily forum job for every landing day."""
-    return jobs.reddit_daily(_land(spark, root), warehouse_for(spark, "reddit-daily"))
+    return jobs.reddit_daily(_land(spark, root), warehouse_for(spark, "reddit-daily", root))
 
 
 def youtube_daily(spark, root):
     """Replay the daily video job for every landing day."""
-    return jobs.youtube_daily(_land(spark, root), warehouse_for(spark, "youtube-daily"))
+    return jobs.youtube_daily(_land(spark, root), warehouse_for(spark, "youtube-daily", root))
 
 
 def daily_increment(spark, root):
@@ -348,7 +359,7 @@ def daily_increment(spark, root):
     from chatterlake.streaming.increment import run_increment
 
     land = _land(spark, root)
-    wh = warehouse_for(spark, "increment")
+    wh = warehouse_for(spark, "increment", root)
     run_increment(spark, land, wh)
     return warehouse_current(wh)
 
@@ -362,12 +373,12 @@ def window_rerun(spark, root, start: dt.datetime = DEFAULT_WINDOW[0], end: dt.da
     """Reprocess the rows landed in [start, end) as one replaceable run; return the current
     star rows of the comments that first landed in the window."""
     from chatterlake.plans.reports import current_star, STAR_COLUMNS
-    from chatterlake.streaming.increment import Incremental, first_landings
+    from chatterlake.streaming.increment import Incremental, comment_landings
 
     land = _land(spark, root)
-    wh = warehouse_for(spark, "window")
+    wh = warehouse_for(spark, "window", root)
     Incremental(spark, wh, jobs.fit_models(land)).rerun_window(land, start, end, run_ts)
-    first = first_landings(land).where((F.col("first_landed_at") >= F.lit(start)) & (F.col("first_landed_at") < F.lit(end)))
+    first = comment_landings(land).where((F.col("first_landed_at") >= F.lit(start)) & (F.col("first_landed_at") < F.lit(end)))
     star_rows = current_star(wh)
     return star_rows.join(first.select("platform_id", F.col("id").alias("comment_id")),
                           ["platform_id", "comment_id"], "left_semi").select(*STAR_COLUMNS)

@@ -124,6 +124,8 @@ def pagerank(verts: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
             .agg(F.max("d")).first()[0] or 0.0
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {rounds} rounds")
     return rank.select("platform_id", F.col("v").alias("author"), F.col("r").alias("rank_score"))
 
 

@@ -14,9 +14,6 @@ from chatterlake.sources.youtube import (
     VIDEO_COLUMNS, YOUTUBE, YOUTUBE_REPLIES_SQL, YOUTUBE_THREADS_SQL, YOUTUBE_VIDEOS_SQL,
 )
 
-# Largest spec table that is broadcast to the matching join; larger ones are shuffled.
-MAX_BROADCAST_TERMS = 200_000
-
 DEDUP_COLUMNS = [
     "platform_id", "post_id", "run_date", "title", "body", "url", "timestamp", "score",
     "subreddit", "keyword", "query", "scope_ord", "query_ord", "rank", "page", "request_id",
@@ -132,10 +129,6 @@ def comments_for_posts(comments: DataFrame, posts: DataFrame) -> DataFrame:
     return comments.join(keys, ["platform_id", "post_id"], "left_semi")
 
 
-def _broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def search_posts(posts: DataFrame, terms: DataFrame) -> DataFrame:
     """Match posts against search terms: same platform and scope, every term word present.
 
@@ -153,7 +146,6 @@ def search_posts(posts: DataFrame, terms: DataFrame) -> DataFrame:
         .select("term_id", "platform_id", "scope", F.size("ws").alias("n_words"),
                 F.explode("ws").alias("word"))
     )
-    term_words = _broadcast_if_small(term_words, MAX_BROADCAST_TERMS)
     post_words = posts.select(
         "platform_id", "post_id", "subreddit",
         F.explode(F.array_distinct(F.concat(words(F.col("title")), words(F.col("body"))))).alias("word"),

@@ -13,9 +13,10 @@ to the model's token limit -> model -> label mapping. The model is pluggable:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,6 +126,23 @@ class BatchModel:
 
     make_predict_fn: Callable[[], Callable]
     batch_size: int = 32
+    #: Called in a Python worker with the token limit, special tokens included; returns a function
+    #: that cuts a text by the model's own tokens. Without it, white-space words are counted.
+    make_truncate_fn: Callable[[int], Callable[[str], str]] | None = None
+
+    def truncate(self, text: Column, max_tokens: int) -> Column:
+        """The start of ``text`` that fits the model; context follows the body, so it is cut first."""
+        if self.make_truncate_fn is None:
+            return truncate_tokens(text, max_tokens)
+        make = self.make_truncate_fn
+
+        @F.pandas_udf("string")
+        def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            shorten = make(max_tokens)
+            for texts in batches:
+                yield texts.fillna("").map(shorten)
+
+        return cut(text)
 
     def predict(self, text: Column) -> Column:
         from pyspark.ml.functions import predict_batch_udf
@@ -148,7 +166,8 @@ def label_sentiment(comments: DataFrame, model=None, body_col: str = "body",
     """
     model = model or LexiconModel()
     with_ctx = parent_context(comments, body_col, scope, candidates)
-    model_input = truncate_tokens(context_text(body_col), max_tokens)
+    cut = getattr(model, "truncate", truncate_tokens)
+    model_input = cut(context_text(body_col), max_tokens)
     scored = with_ctx.withColumn("_pred", model.predict(model_input))
     return scored.select(
         *comments.columns,

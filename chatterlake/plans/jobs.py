@@ -188,7 +188,7 @@ def searched_hits(land: Landing) -> DataFrame:
     spec = land.read("search_terms").where(F.col("platform_id") == 1).select(
         F.col("scope").alias("subreddit"), F.col("term").alias("keyword")
     ).distinct()
-    return reddit_posts(land).join(F.broadcast(spec), ["subreddit", "keyword"], "left_semi")
+    return reddit_posts(land).join(spec, ["subreddit", "keyword"], "left_semi")
 
 
 def reddit_posts_backfill(land: Landing, wh: Warehouse, run_ts: dt.datetime = DEFAULT_RUN_TS,

@@ -97,7 +97,7 @@ def search_term_sentiment(terms: DataFrame, hits: DataFrame, star: DataFrame) ->
 
     ``hits`` are the deduplicated hits (subreddit/keyword for the forum, query for videos).
     """
-    t = F.broadcast(terms.select("term_id", "platform_id", "scope", "term"))
+    t = terms.select("term_id", "platform_id", "scope", "term")
     forum = hits.where(F.col("platform_id") == 1).join(
         t, (hits["platform_id"] == t["platform_id"]) & (hits["subreddit"] == t["scope"]) & (hits["keyword"] == t["term"])
     ).select("term_id", hits["platform_id"], "post_id")
@@ -391,7 +391,7 @@ def deleted_comment_share(nodes: DataFrame) -> DataFrame:
     per = t1.groupBy("post_id").agg(
         F.count("*").alias("nodes"),
         F.sum(F.col("author").isNull().cast("bigint")).alias("deleted"),
-        F.sum((F.col("body") == "[removed]").cast("bigint")).alias("removed_bodies"),
+        F.count_if(F.col("body") == "[removed]").alias("removed_bodies"),
     )
     return per.withColumn("share", (F.col("deleted") / F.col("nodes")).cast("double"))
 

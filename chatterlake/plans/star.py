@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from chatterlake.functions.keys import sentiment_id, user_key
 from chatterlake.functions.timefmt import day_of_week, time_id
-from chatterlake.operators.selection import BACKFILL_VIDEO_COMMENTS_SQL, STORED_POSTS_SQL
+from chatterlake.operators.selection import STORED_POSTS_SQL
 from chatterlake.sources.reddit import REDDIT_COMMENTS_SQL
+from chatterlake.sources.youtube import UNION_YOUTUBE_SQL
 
 # Platform ids used across the warehouse and their names.
 PLATFORMS = [(1, "reddit"), (2, "youtube")]
@@ -193,11 +194,11 @@ SELECT post_id, platform_id, title, body AS description, url, score AS engagemen
 FROM (""" + STORED_POSTS_SQL + """)
 """
 
-# Comments a backfill stores: both platforms' kept comments of the stored posts.
+# All comments of the stored posts.
 STORED_COMMENTS_SQL = """
 SELECT c.* FROM (
   SELECT * FROM (""" + REDDIT_COMMENTS_SQL + """)
-  UNION ALL SELECT * FROM (""" + BACKFILL_VIDEO_COMMENTS_SQL + """)
+  UNION ALL SELECT * FROM (""" + UNION_YOUTUBE_SQL + """)
 ) c SEMI JOIN (""" + STORED_POSTS_SQL + """) p USING (platform_id, post_id)
 """
 

@@ -60,7 +60,7 @@ class Warehouse:
             df = tables[name].select(*[f.name for f in SCHEMAS[name].fields], "run_id")
             df = df.withColumn("attempt", F.lit(attempt))
             parts = ["run_id", "attempt"] + (["platform_id"] if name == "sentiment_fact" else [])
-            (df.sortWithinPartitions(*KEYS[name])
+            (df.sortWithinPartitions(*parts, *[k for k in KEYS[name] if k not in parts])
              .write.mode("append").partitionBy(*parts).parquet(self._path(name)))
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         marker = self.spark.createDataFrame([(r, attempt, now, names) for r in run_ids], COMMITS)

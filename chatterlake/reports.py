@@ -28,7 +28,7 @@ def loaded_warehouse(spark: SparkSession, root: str) -> Warehouse:
     key = (spark.sparkContext.applicationId, root)
     if key not in _LOADED:
         land = Landing(spark, root)
-        wh = catalog.warehouse_for(spark, "loaded")
+        wh = catalog.warehouse_for(spark, "loaded", root)
         models = jobs.fit_models(land)
         jobs.reddit_backfill(land, wh, jobs.DEFAULT_RUN_TS, models)
         jobs.youtube_backfill(land, wh, jobs.DEFAULT_RUN_TS, models)
@@ -45,7 +45,7 @@ def streamed_warehouse(spark: SparkSession, root: str) -> Warehouse:
 
     key = (spark.sparkContext.applicationId, root)
     if key not in _STREAMED:
-        wh = catalog.warehouse_for(spark, "streamed")
+        wh = catalog.warehouse_for(spark, "streamed", root)
         run_increment(spark, Landing(spark, root), wh)
         _STREAMED[key] = wh
     return _STREAMED[key]

@@ -31,10 +31,10 @@ class Landing:
     def stream_source(self, table: str) -> tuple[str, str | None]:
         """(folder, file-name filter) for a file stream over ``table``'s landed files."""
         path = self.path(table)
-        if path.endswith(".parquet"):
-            folder, _, name = path.rpartition("/")
-            return folder, name
-        return path, None
+        folder, _, name = path.rpartition("/")
+        # A table is a single file, which a stream finds through its folder, or a folder of files.
+        single = [f.rpartition("/")[2] for f in self.read(table).inputFiles()] == [name]
+        return (folder, name) if single else (path, None)
 
     def read(self, table: str) -> DataFrame:
         """The landed rows of ``table``, read with its declared schema."""
@@ -45,7 +45,3 @@ class Landing:
         df = self.read(table)
         key = COPY_KEY.get(table)
         return df.dropDuplicates(key) if key else df
-
-
-def landing(spark: SparkSession, root: str) -> Landing:
-    return Landing(spark, root)

@@ -12,8 +12,8 @@ processed in order, each as one warehouse run whose version is that day's run ti
    disappeared (deleted later) get a tombstone;
 4. the run's tables are committed as one unit.
 
-The run id is the landing day, and each run compares against runs of earlier days only, so a
-replayed micro-batch (after a failure) rewrites the same runs with the same content. The
+The run id names the landing day and the micro-batch, and a micro-batch compares against the runs
+of all others, so a replayed one (after a failure) rewrites its own runs with the same content. The
 stream's checkpoint records which files were processed.
 """
 
@@ -100,7 +100,7 @@ class Incremental:
             rows.write.mode("append").parquet(self.history_path(table))
         days = sorted(r["day"] for r in batch.select("day").distinct().collect())
         if days:
-            self.run_days(days, batch)
+            self.run_days(days, batch, batch_id)
 
     def _touched(self, day_rows: DataFrame) -> DataFrame:
         """(platform_id, post_id) of posts whose rows landed in the day."""
@@ -120,34 +120,35 @@ class Incremental:
             out = out.unionByName(p)
         return out.where(F.col("post_id").isNotNull()).distinct()
 
-    def run_id(self, day: F.Column) -> F.Column:
-        return F.concat(F.lit("increment-"), F.date_format(day, "yyyyMMdd"))
+    def run_days(self, days: list[dt.date], batch: DataFrame, batch_id: int) -> None:
+        """One run per micro-batch and landing day of its rows, all written in one commit.
 
-    def run_days(self, days: list[dt.date], batch: DataFrame) -> None:
-        """One run per landing day of the batch, all written in one commit.
-
-        The touched posts are recomputed once, from the history landed up to the batch's last
-        day. Each new or changed row goes to the run of the day its data landed; a comment that
+        A day may be spread over several micro-batches, and a late file may bring rows of an
+        earlier day: each adds runs of its own and hides none. The touched posts are recomputed
+        once, from all history landed so far. Each new or changed row goes to the run of the day its data landed; a comment that
         disappeared gets a tombstone in the last day's run. Rows equal to what earlier runs
         stored are not written again, so they are not rescored.
         """
-        last = days[-1]
-        run_ids = [f"increment-{d:%Y%m%d}" for d in days]
+        last, suffix = days[-1], f"-{batch_id:09d}"
+        run_ids = [f"increment-{d:%Y%m%d}{suffix}" for d in days]
         touched = cut_lineage(self._touched(batch))
-        history = {t: self.history(t).where(F.to_date(LANDING_TIME[t]) <= F.lit(last)) for t in STREAMED}
-        before = self._state_before(touched, F.col("run_id") < F.lit(run_ids[0]))
+        history = {t: self.history(t) for t in STREAMED}
+        before = self._state_before(touched, ~F.col("run_id").isin(run_ids))
         version = F.to_timestamp(F.concat(F.col("day").cast("string"), F.lit(f" {self.run_hour:02d}:00:00")))
-        tables = self.changes(history, touched, before, version, self.run_id(F.col("day")), run_ids,
+        tables = self.changes(history, touched, before, version, F.concat(F.lit("increment-"), F.date_format("day", "yyyyMMdd"), F.lit(suffix)), run_ids,
                               dt.datetime.combine(last, dt.time(self.run_hour, 0)), run_ids[-1])
         self.wh.commit_runs(run_ids, tables)
 
     def changes(self, history: dict[str, DataFrame], touched: DataFrame, before: dict[str, DataFrame],
                 version, run_of: F.Column, run_ids: list[str], last_version: dt.datetime,
-                last_run: str) -> dict[str, DataFrame]:
+                last_run: str, scope: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> dict[str, DataFrame]:
         """The rows a run writes: new or changed posts and comments of the touched posts, new
         users and times, and tombstones for comments that disappeared.
 
         ``version`` and ``run_of`` may use the ``day`` column: the landing day of each row's data.
+        A ``scope`` names (as platform_id and id) the comments and posts that may be written and
+        the comments that may be dropped; its comments are labelled anew even where their content
+        is equal.
         """
         frames = {}
         for table in STREAMED:
@@ -172,7 +173,7 @@ class Incremental:
         changed_keys = desired.select("platform_id", "comment_id", *COMMENT_CONTENT).join(
             before["comment_dim"].select("platform_id", "comment_id", *COMMENT_CONTENT),
             ["platform_id", "comment_id", *COMMENT_CONTENT], "left_anti",
-        ).select("platform_id", F.col("comment_id").alias("id"))
+        ).select("platform_id", F.col("comment_id").alias("id")) if scope is None else scope[0]
         changed = comments.join(changed_keys, ["platform_id", "id"], "left_semi")
         with_lang = label_language(changed, self.models.language, "comment_text", key=["platform_id", "id"])
         labelled = label_sentiment(with_lang, self.models.sentiment, body_col="comment_text",
@@ -182,6 +183,9 @@ class Incremental:
 
         gone = before["comment_dim"].join(
             desired.select("platform_id", "comment_id"), ["platform_id", "comment_id"], "left_anti")
+        if scope is not None:
+            gone = gone.join(scope[2].withColumnRenamed("id", "comment_id"), ["platform_id", "comment_id"], "left_semi")
+            posts = posts.join(scope[1].withColumnRenamed("id", "post_id"), ["platform_id", "post_id"], "left_semi")
         tables = jobs.star_tables(posts, labelled, version, ("run_id",), run_ids)
         tables["post_dim"] = tables["post_dim"].join(
             before["post_dim"].select("platform_id", "post_id", *POST_CONTENT),
@@ -223,9 +227,10 @@ class Incremental:
     def rerun_window(self, land: Landing, start: dt.datetime, end: dt.datetime, run_ts: dt.datetime) -> str:
         """Reprocess rows landed in [start, end) as one run replacing that window's earlier output.
 
-        Posts touched by the window are recomputed from everything landed before ``end`` and
-        compared with what all other runs stored; the run id names the window, so running it
-        again (or after a failure) replaces its rows and leaves other windows alone.
+        The comments and posts that landed last in the window are recomputed from everything
+        landed before ``end`` and labelled anew; all others belong to other windows and stay as
+        they are. The run id names the window, so running it again (or after a failure)
+        replaces its rows.
         """
         run_id = f"window-{start:%Y%m%dT%H%M%S}-{end:%Y%m%dT%H%M%S}"
         in_window = {t: land.read(t).where((F.col(LANDING_TIME[t]) >= F.lit(start)) & (F.col(LANDING_TIME[t]) < F.lit(end)))
@@ -233,7 +238,13 @@ class Incremental:
         touched = cut_lineage(touched_posts(in_window))
         history = {t: land.read(t).where(F.col(LANDING_TIME[t]) < F.lit(end)) for t in STREAMED}
         before = self._state_before(touched, F.col("run_id") != F.lit(run_id))
-        tables = self.changes(history, touched, before, run_ts, F.lit(run_id), [run_id], run_ts, run_id)
+        last_here = (F.col("last_landed_at") >= F.lit(start)) & (F.col("last_landed_at") < F.lit(end))
+        comments, posts = (cut_lineage(d.where(last_here).select("platform_id", "id")) for d in (comment_landings(land), post_landings(land)))
+        # A comment also lacks a record here if its post or parent landed later; only deleted ones are dropped.
+        authors = history["reddit_comment_nodes"].groupBy("id").agg(F.max_by("author", "seq").alias("author"))
+        deleted = authors.where(F.col("author").isNull()).select(F.lit(1).alias("platform_id"), "id")
+        scope = comments, posts, comments.join(deleted, ["platform_id", "id"], "left_semi")
+        tables = self.changes(history, touched, before, run_ts, F.lit(run_id), [run_id], run_ts, run_id, scope)
         self.wh.commit_runs([run_id], tables)
         return run_id
 
@@ -253,14 +264,22 @@ def touched_posts(frames: dict[str, DataFrame]) -> DataFrame:
     return out.where(F.col("post_id").isNotNull()).distinct()
 
 
-def first_landings(land: Landing) -> DataFrame:
-    """(platform_id, id, first_landed_at): when each comment id first landed."""
+def post_landings(land: Landing) -> DataFrame:
+    """(platform_id, id, last_landed_at): when each post was found last."""
+    forum = land.read("reddit_submissions").select(F.lit(1).alias("platform_id"), "id", "requested_at")
+    videos = land.read("youtube_search_pages").select(F.lit(2).alias("platform_id"), F.explode("items.id.videoId").alias("id"), "requested_at")
+    return forum.unionByName(videos).groupBy("platform_id", "id").agg(F.max("requested_at").alias("last_landed_at"))
+
+
+def comment_landings(land: Landing) -> DataFrame:
+    """(platform_id, id, first_landed_at, last_landed_at): when each comment id first and last landed."""
+    both = lambda at: (F.min(at).alias("first_landed_at"), F.max(at).alias("last_landed_at"))
     nodes = land.read("reddit_comment_nodes").where(F.col("kind") == "t1").groupBy("id").agg(
-        F.min("landed_at").alias("first_landed_at")).select(F.lit(1).alias("platform_id"), "id", "first_landed_at")
+        *both("landed_at")).select(F.lit(1).alias("platform_id"), "id", "first_landed_at", "last_landed_at")
     threads = land.read("youtube_thread_pages").select("requested_at", F.explode("items.id").alias("id"))
     replies = land.read("youtube_reply_pages").select("requested_at", F.explode("items.id").alias("id"))
-    video = threads.unionByName(replies).groupBy("id").agg(F.min("requested_at").alias("first_landed_at")).select(
-        F.lit(2).alias("platform_id"), "id", "first_landed_at")
+    video = threads.unionByName(replies).groupBy("id").agg(*both("requested_at")).select(
+        F.lit(2).alias("platform_id"), "id", "first_landed_at", "last_landed_at")
     return nodes.unionByName(video)
 
 
