@@ -251,7 +251,7 @@ def label_language(spark, root):
     land = _land(spark, root)
     models = jobs.fit_models(land)
     c = comments_of(land)
-    return language.label_language(c, models.language, "body", key=["platform_id", "id"]).select(
+    return language.label_language(c, models.language, "body").select(
         "platform_id", "id", "language")
 
 
@@ -266,6 +266,12 @@ def label_sentiment(spark, root):
     return sentiment.label_sentiment(c).select("platform_id", "id", "sentiment", "sentiment_score")
 
 
+def truncate_tokens(spark, root, max_tokens: int = sentiment.MAX_TOKENS):
+    """The part of each cleaned comment and its context that the sentiment model gets to read."""
+    c = comments_of(_land(spark, root)).withColumn("body", clean_text(F.col("body")))
+    return sentiment.model_inputs(c, max_tokens=max_tokens).select("platform_id", "id", "model_text", "tokens", "truncated")
+
+
 # ---- star schema -----------------------------------------------------------------------------
 
 def post_dim(spark, root, run_ts: dt.datetime = jobs.DEFAULT_RUN_TS):

@@ -1,214 +1,141 @@
 """Language identification: a multinomial naive Bayes model over words and character trigrams.
 
-Fitting is a Spark job (explode features, count per language and feature). Scoring adds a
-``language`` column. When the fitted table is small enough (checked), it is broadcast once to
-the Python workers and rows are scored in Arrow batches where they are, with no shuffle. A
-larger table is joined to the exploded features instead. All log-probabilities are scaled
-integers, so sums, and therefore labels, do not depend on order or partitioning; ties go to
-the lowest language code.
+Features are hashed into a fixed number of buckets, so the model is a table of fixed size however
+many distinct features the samples hold. Fitting is one Spark aggregation; scoring adds a
+``language`` column where the rows are, with no shuffle, a whole block of texts at a time. All
+log-probabilities are scaled integers, so sums, and therefore labels, do not depend on order or
+partitioning; ties go to the lowest language code.
 """
 
 from __future__ import annotations
 
-import math
+import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import regex
+import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.functions.text import has_letter, letter_words
-from chatterlake.session import cut_lineage
-
 UNKNOWN = "unknown"
 SCALE = 1_000_000
-# Largest fitted table (distinct features) broadcast to the Python workers.
-MAX_LITERAL_FEATURES = 100_000
-
-_LETTER_RUN = regex.compile(r"[\p{L}\p{M}]+")
-_HAS_LETTER = regex.compile(r"\p{L}")
-
+#: Rows of the weight table are 2 ** BITS; with six languages it takes 6 MB.
+BITS = 18
+#: Texts are looked at in blocks of about this many characters.
+BLOCK_CHARS = 1_000_000
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-def features(text: Column) -> Column:
-    """Words ('w:<word>') and padded character trigrams ('c:<tri>') of the lower-cased text."""
-    ws = letter_words(text)
-    word_feats = F.transform(ws, lambda w: F.concat(F.lit("w:"), w))
-    trigrams = F.flatten(F.transform(
-        ws,
-        lambda w: F.transform(
-            F.sequence(F.lit(1), F.length(w)),
-            lambda i: F.concat(F.lit("c:"), F.concat(F.lit(" "), w, F.lit(" ")).substr(i, F.lit(3))),
-        ),
-    ))
-    return F.concat(word_feats, trigrams)
 
+def character_kinds() -> np.ndarray:
+    """For every code point: 2 for letters, 1 for combining marks, else 0."""
+    return np.array([{"L": 2, "M": 1}.get(unicodedata.category(chr(c))[0], 0) for c in range(0x110000)], np.int8)
 
-def python_features(text: str) -> list[str]:
-    """The same features as :func:`features`, for scoring inside a Python worker."""
-    out = []
-    ws = _LETTER_RUN.findall(text.lower())
-    out.extend("w:" + w for w in ws)
-    for w in ws:
-        p = " " + w + " "
-        out.extend("c:" + p[i:i + 3] for i in range(len(w)))
-    return out
 
+def features(texts: list[str], kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bucket of every feature, the text it belongs to, and whether each text has a letter.
 
-def _scaled_log(x: float) -> int:
-    return int(round(math.log(x) * SCALE))
+    Features are the words, which are runs of letters and marks, and the three characters around
+    each letter, with a space before and after a word; all lower-cased.
+    """
+    lower = [t.lower() for t in texts]
+    codes = np.frombuffer((" " + "".join(t + " " for t in lower)).encode("utf-32-le", "surrogatepass"), np.uint32)
+    owner = np.r_[0, np.repeat(np.arange(len(lower)), [len(t) + 1 for t in lower])]
+    kind = kinds[codes]
+    codes = np.where(kind > 0, codes, 32).astype(np.uint64)
+    at = np.flatnonzero(kind)
+    trigrams = codes[at - 1] << np.uint64(42) | codes[at] << np.uint64(21) | codes[at + 1]
+    first = np.flatnonzero(kind[at - 1] == 0)
+    place = np.arange(len(at)) - np.repeat(first, np.diff(np.r_[first, len(at)]))
+    powers = np.cumprod(np.full(place.max(initial=0) + 1, FACTOR))
+    words = np.add.reduceat(codes[at] * powers[place], first) if len(at) else trigrams
+    hashes = np.concatenate([trigrams, ~words]) * FACTOR
+    buckets = ((hashes ^ hashes >> np.uint64(32)) * FACTOR >> np.uint64(64 - BITS)).astype(np.int64)
+    return buckets, owner[np.concatenate([at, at[first]])], np.bincount(owner[kind == 2], minlength=len(lower)) > 0
+
+
+def blocks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
+    """``texts`` in blocks of bounded size, each with its first place; null counts as empty."""
+    block, first, size = [], 0, 0
+    for i, t in enumerate(texts):
+        block.append(t or "")
+        size += len(block[-1])
+        if size >= BLOCK_CHARS or i + 1 == len(texts):
+            yield first, block
+            block, first, size = [], i + 1, 0
 
 
 @dataclass
 class LanguageModel:
     langs: list[str]
-    priors: list[int]
-    unseen: list[int]
-    weights: DataFrame  # (feature, idx, w): w = scaled log(count + 1), for count > 0
-    table: tuple[list[str], list[list[int]]] | None
-
-    def _scores_from_sums(self, n: Column, sums: Column) -> Column:
-        base = F.array(*[F.lit(p) + n * F.lit(u) for p, u in zip(self.priors, self.unseen)])
-        return F.zip_with(base, sums, lambda a, b: a + b)
-
-    def _pick(self, scores: Column) -> Column:
-        pos = F.array_position(scores, F.array_max(scores))
-        return F.element_at(F.array(*[F.lit(x) for x in self.langs]), pos.cast("int"))
+    priors: np.ndarray
+    unseen: np.ndarray
+    #: Scaled log(count + 1) for every language and bucket.
+    weights: np.ndarray
+    kinds: np.ndarray
+    #: This model, as the workers hold it.
+    shared: Broadcast | None = None
+
+    def detect(self, texts: list[str | None]) -> list[str]:
+        """The language of each text; 'unknown' without letters."""
+        out = []
+        for _, block in blocks(texts):
+            buckets, owner, known = features(block, self.kinds)
+            n = np.bincount(owner, minlength=len(block))
+            # Sums of integers below 2 ** 53 are exact.
+            scores = [p + n * u + np.bincount(owner, w[buckets], len(block)) for p, u, w in zip(self.priors, self.unseen, self.weights)]
+            out += [self.langs[i] if k else UNKNOWN for i, k in zip(np.argmax(scores, axis=0), known)]
+        return out
 
     def predict(self, text: Column) -> Column:
-        """Language of ``text`` as a Column (broadcast path); 'unknown' without letters."""
-        if self.table is None:
-            raise ValueError("model too large to broadcast; use label_language()")
-        spark = self.weights.sparkSession
-        if getattr(self, "_bc", None) is None:
-            keys, values = self.table
-            # Row i of the weight matrix belongs to feature keys[i]; the last row (zeros) to
-            # every feature the model never saw.
-            weights = np.zeros((len(keys) + 1, len(self.langs)), dtype=np.int64)
-            if keys:
-                weights[:-1] = np.asarray(values, dtype=np.int64)
-            self._bc = spark.sparkContext.broadcast(
-                ({k: i for i, k in enumerate(keys)}, weights,
-                 np.asarray(self.priors, dtype=np.int64), np.asarray(self.unseen, dtype=np.int64),
-                 list(self.langs))
-            )
-        bc = self._bc
-        unknown = UNKNOWN
-        letter_run, has_letter_re = _LETTER_RUN.pattern, _HAS_LETTER.pattern
-
-        # Everything the workers run is defined here, so it ships with the function.
+        """Language of ``text``; 'unknown' without letters, or if the model has no language."""
+        if not self.langs:
+            return F.lit(UNKNOWN)
+        held = self.shared
+
         @F.pandas_udf("string")
         def detect(texts: pd.Series) -> pd.Series:
-            import numpy as np
-            import regex
-
-            run_re, letter_re = regex.compile(letter_run), regex.compile(has_letter_re)
-            index, weights, priors, unseen, langs = bc.value
-            missing = len(weights) - 1
-            out = []
-            for t in texts:
-                if t is None or not letter_re.search(t):
-                    out.append(unknown)
-                    continue
-                ws = run_re.findall(t.lower())
-                feats = ["w:" + w for w in ws]
-                for w in ws:
-                    p = " " + w + " "
-                    feats.extend("c:" + p[i:i + 3] for i in range(len(w)))
-                rows = np.fromiter((index.get(f, missing) for f in feats), dtype=np.int64, count=len(feats))
-                s = priors + len(feats) * unseen + weights[rows].sum(axis=0)
-                out.append(langs[int(np.argmax(s))])
-            return pd.Series(out, dtype=object)
+            return pd.Series(held.value.detect(texts.tolist()), dtype=object)
 
         return detect(text)
 
 
-# Marker feature under which each language's number of training documents is counted.
-_DOCS = "#docs"
-
-
-def fit_language_model(samples: DataFrame, max_literal: int = MAX_LITERAL_FEATURES) -> LanguageModel:
+def fit_language_model(samples: DataFrame) -> LanguageModel:
     """Fit on labelled samples (text, lang); rows with NULL lang are ignored.
 
-    One aggregation counts every (language, feature) pair, with each language's document count
-    under a marker feature; it is written once to the shared checkpoint folder. When it has at
-    most ``max_literal`` distinct features it is collected (a size-capped ``limit``) and the
-    model is built on the driver; otherwise totals are aggregated in Spark and only one row
-    per language reaches the driver.
-    """
-    labelled = samples.where(F.col("lang").isNotNull()).select("lang", "text")
-    feats = F.concat(F.array(F.lit(_DOCS)), features(F.col("text")))
-    counts = cut_lineage(
-        labelled.select("lang", F.explode(feats).alias("feature")).groupBy("lang", "feature").count()
-    )
-    cap = max_literal * 8
-    rows = counts.limit(cap + 1).collect() if max_literal > 0 else None
-    small = rows is not None and len(rows) <= cap
-    if small:
-        docs, totals, table = {}, {}, {}
-        for r in rows:
-            if r["feature"] == _DOCS:
-                docs[r["lang"]] = r["count"]
-            else:
-                totals[r["lang"]] = totals.get(r["lang"], 0) + r["count"]
-                table.setdefault(r["feature"], {})[r["lang"]] = r["count"]
-        vocab = len(table)
-        small = vocab <= max_literal
-    if not small:
-        per_lang = counts.groupBy("lang").agg(
-            F.sum(F.when(F.col("feature") == _DOCS, F.col("count"))).alias("docs"),
-            F.sum(F.when(F.col("feature") != _DOCS, F.col("count"))).alias("tot"),
-        ).collect()
-        docs = {r["lang"]: r["docs"] for r in per_lang}
-        totals = {r["lang"]: r["tot"] or 0 for r in per_lang}
-        vocab = counts.where(F.col("feature") != _DOCS).select("feature").distinct().count()
-        table = None
-    langs = sorted(docs)
-    n_docs = sum(docs[l] for l in langs)
-    priors = [_scaled_log(docs[l] / n_docs) for l in langs]
-    unseen = [_scaled_log(1.0 / (totals.get(l, 0) + vocab)) for l in langs]
-    idx = F.create_map(*[x for i, l in enumerate(langs) for x in (F.lit(l), F.lit(i))])
-    weights = counts.where(F.col("feature") != _DOCS).select(
-        "feature",
-        idx[F.col("lang")].alias("idx"),
-        F.round(F.log(F.col("count") + 1) * SCALE).cast("bigint").alias("w"),
-    )
-    literal = None
-    if table is not None:
-        keys = sorted(table)
-        # Spark's round() is half-up; the weights are positive, so floor(x + 0.5) matches it.
-        values = [[int(math.floor(math.log(table[k].get(l, 0) + 1) * SCALE + 0.5)) for l in langs] for k in keys]
-        literal = (keys, values)
-    return LanguageModel(langs, priors, unseen, weights, literal)
-
-
-def label_language(df: DataFrame, model: LanguageModel, text_col: str = "body",
-                   key: list[str] | None = None, out_col: str = "language") -> DataFrame:
-    """Add ``out_col`` with the detected language of ``text_col``; never filters rows.
-
-    With an in-plan table the work is a narrow projection. Otherwise features are exploded,
-    joined to the weight table on the feature, summed per row (combined map-side) and joined
-    back on ``key``, which must identify rows.
+    One aggregation counts every language's buckets, with its number of documents under bucket -1.
+    At most 2 ** BITS + 1 rows per language reach the driver, whatever the number of samples.
     """
-    if model.table is not None:
-        return df.withColumn(out_col, model.predict(F.col(text_col)))
-    if key is None:
-        raise ValueError("a row key is needed to score with a large model")
-    n_l = len(model.langs)
-    feats = df.select(*key, F.explode(features(F.col(text_col))).alias("feature"),
-                      F.size(features(F.col(text_col))).alias("n"))
-    hits = feats.join(model.weights, "feature", "left")
-    sums = hits.groupBy(*key).agg(
-        F.first("n").alias("n"),
-        *[F.sum(F.when(F.col("idx") == i, F.col("w")).otherwise(0)).alias(f"s{i}") for i in range(n_l)],
-    )
-    scores = model._scores_from_sums(F.col("n").cast("bigint"), F.array(*[F.col(f"s{i}") for i in range(n_l)]))
-    picked = sums.select(*key, model._pick(scores).alias("_lang"))
-    out = df.join(picked, key, "left")
-    return out.withColumn(
-        out_col, F.when(has_letter(F.col(text_col)), F.col("_lang")).otherwise(F.lit(UNKNOWN))
-    ).drop("_lang")
+    kinds = character_kinds()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = np.array(batch.column(0).to_pylist(), object)
+            for first, block in blocks(batch.column(1).to_pylist()):
+                buckets, owner, _ = features(block, kinds)
+                rows = first + np.concatenate([owner, np.arange(len(block))])
+                yield pa.RecordBatch.from_arrays([pa.array(langs[rows], pa.string()), pa.array(np.concatenate([buckets, np.full(len(block), -1)]))],
+                                                 ["lang", "bucket"])
+
+    counts = samples.where(F.col("lang").isNotNull()).select("lang", "text").mapInArrow(run, "lang string, bucket long").groupBy(
+        "lang", "bucket").count().toArrow().to_pandas()
+    langs, rows = np.unique(counts["lang"].to_numpy(str), return_inverse=True)
+    table = np.zeros((len(langs), 2 ** BITS + 1), np.int64)
+    table[rows, counts["bucket"]] = counts["count"]
+    docs, table = table[:, -1], table[:, :-1]
+    scaled = lambda x: np.rint(np.log(x) * SCALE).astype(np.int64)
+    used = np.count_nonzero(table.any(axis=0))
+    model = LanguageModel(langs.tolist(), scaled(docs / max(1, docs.sum())), scaled(1 / np.maximum(1, table.sum(axis=1) + used)),
+                          scaled(table + 1).astype(np.int32), kinds)
+    model.shared = samples.sparkSession.sparkContext.broadcast(model)
+    return model
+
+
+def label_language(df: DataFrame, model: LanguageModel, text_col: str = "body", out_col: str = "language") -> DataFrame:
+    """Add ``out_col`` with the detected language of ``text_col``; never filters or moves rows."""
+    return df.withColumn(out_col, model.predict(F.col(text_col)))
 
 
 def split_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -217,11 +144,11 @@ def split_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return labelled.where(F.col("sample_id") % 5 != 0), labelled.where(F.col("sample_id") % 5 == 0)
 
 
-def evaluate_language_detection(samples: DataFrame, max_literal: int = MAX_LITERAL_FEATURES) -> DataFrame:
+def evaluate_language_detection(samples: DataFrame) -> DataFrame:
     """Per true language of the held-out samples: samples, correct predictions and accuracy."""
     train, held = split_samples(samples)
-    model = fit_language_model(train, max_literal)
-    pred = label_language(held, model, "text", key=["sample_id"], out_col="predicted")
+    model = fit_language_model(train)
+    pred = label_language(held, model, "text", out_col="predicted")
     return pred.groupBy("lang").agg(
         F.count("*").alias("samples"),
         F.sum((F.col("predicted") == F.col("lang")).cast("bigint")).alias("correct"),

@@ -83,13 +83,41 @@ PREDICTION = T.StructType([
 ])
 
 
+# A token of models without a tokenizer: up to eight letters or digits, or one other character,
+# with the white space after it.
+TOKEN = r"(?:[\p{L}\p{M}\p{N}]{1,8}+|[^\p{L}\p{M}\p{N}\s])\s*+"
+CUT = T.StructType([
+    T.StructField("model_text", T.StringType()),
+    T.StructField("tokens", T.IntegerType()),
+    T.StructField("truncated", T.BooleanType()),
+])
+
+
 def truncate_tokens(text: Column, max_tokens: int = MAX_TOKENS, special: int = SPECIAL_TOKENS) -> Column:
-    """Keep the first ``max_tokens - special`` white-space tokens of the model input.
+    """The longest beginning of ``text`` that has at most ``max_tokens - special`` tokens.
+
+    Returns a struct of the text kept, its tokens with the special ones, and whether something
+    was cut. The parent context follows the body, so it is what gets cut first.
+    """
+    kept = F.regexp_extract(text, rf"^\s*+(?:{TOKEN}){{0,{max_tokens - special}}}+", 0)
+    return F.struct(
+        kept.alias("model_text"),
+        (F.regexp_count(kept, F.lit(TOKEN)) + special).cast("int").alias("tokens"),
+        (F.length(kept) < F.length(text)).alias("truncated"),
+    )
+
 
-    The parent context follows the body, so it is what gets cut first.
+def cut_at_token(text: str, spans: list[tuple[int, int]], most: int) -> tuple[str, int, bool]:
+    """The beginning of ``text`` with at most ``most`` tokens, their number, and whether it was cut.
+
+    ``spans`` are the tokens' first and last places in ``text``. Where the limit falls between two
+    tokens of one character, the character is left out.
     """
-    toks = F.split(F.trim(F.coalesce(text, F.lit(""))), r"\s+")
-    return F.array_join(F.slice(toks, 1, max_tokens - special), " ")
+    if len(spans) <= most:
+        return text, len(spans), False
+    while most and spans[most][0] < spans[most - 1][1]:
+        most -= 1
+    return text[:spans[most - 1][1]] if most else "", most, True
 
 
 def sentiment_label(raw: Column) -> Column:
@@ -126,21 +154,25 @@ class BatchModel:
 
     make_predict_fn: Callable[[], Callable]
     batch_size: int = 32
-    #: Called in a Python worker with the token limit, special tokens included; returns a function
-    #: that cuts a text by the model's own tokens. Without it, white-space words are counted.
-    make_truncate_fn: Callable[[int], Callable[[str], str]] | None = None
+    #: Called once per Python worker; returns a function that gives the (start, end) places of a
+    #: text's tokens, without special ones. Without it, short pieces of words are counted.
+    make_tokenize_fn: Callable[[], Callable[[str], list[tuple[int, int]]]] | None = None
+    #: Tokens that the model's tokenizer adds to every text.
+    special_tokens: int = SPECIAL_TOKENS
 
     def truncate(self, text: Column, max_tokens: int) -> Column:
         """The start of ``text`` that fits the model; context follows the body, so it is cut first."""
-        if self.make_truncate_fn is None:
-            return truncate_tokens(text, max_tokens)
-        make = self.make_truncate_fn
+        if self.make_tokenize_fn is None:
+            return truncate_tokens(text, max_tokens, self.special_tokens)
+        make, special = self.make_tokenize_fn, self.special_tokens
 
-        @F.pandas_udf("string")
-        def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            shorten = make(max_tokens)
+        @F.pandas_udf(CUT)
+        def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            tokenize = make()
             for texts in batches:
-                yield texts.fillna("").map(shorten)
+                rows = [cut_at_token(t, tokenize(t), max_tokens - special) for t in texts]
+                out = pd.DataFrame(rows, columns=["model_text", "tokens", "truncated"])
+                yield out.assign(tokens=out["tokens"] + special)
 
         return cut(text)
 
@@ -156,6 +188,17 @@ class BatchModel:
         return udf(text)
 
 
+def model_inputs(comments: DataFrame, model=None, body_col: str = "body", max_tokens: int = MAX_TOKENS,
+                 scope: tuple[str, ...] = (), candidates: DataFrame | None = None) -> DataFrame:
+    """Add model_text, tokens and truncated to every comment: what the model gets to read of the
+    comment and its parent."""
+    with_ctx = parent_context(comments, body_col, scope, candidates)
+    cut = getattr(model, "truncate", truncate_tokens)
+    # The input is a column of its own, so that it is put together once and not for each use.
+    return with_ctx.withColumn("_input", context_text(body_col)).withColumn("_cut", cut(F.col("_input"), max_tokens)).select(
+        *comments.columns, "_cut.*")
+
+
 def label_sentiment(comments: DataFrame, model=None, body_col: str = "body",
                     max_tokens: int = MAX_TOKENS, scope: tuple[str, ...] = (),
                     candidates: DataFrame | None = None) -> DataFrame:
@@ -165,10 +208,8 @@ def label_sentiment(comments: DataFrame, model=None, body_col: str = "body",
     cut to the model's token limit, and raw labels are mapped to names.
     """
     model = model or LexiconModel()
-    with_ctx = parent_context(comments, body_col, scope, candidates)
-    cut = getattr(model, "truncate", truncate_tokens)
-    model_input = cut(context_text(body_col), max_tokens)
-    scored = with_ctx.withColumn("_pred", model.predict(model_input))
+    inputs = model_inputs(comments, model, body_col, max_tokens, scope, candidates)
+    scored = inputs.withColumn("_pred", model.predict(F.col("model_text")))
     return scored.select(
         *comments.columns,
         sentiment_label(F.col("_pred.label")).alias("sentiment"),

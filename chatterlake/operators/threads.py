@@ -98,16 +98,14 @@ def forum_edges(nodes: DataFrame) -> DataFrame:
     )
 
 
-def flatten_comment_tree(nodes: DataFrame | None, current: DataFrame | None = None) -> DataFrame:
+def flatten_comment_tree(nodes: DataFrame) -> DataFrame:
     """Walk every forest from its roots: one row per reachable current comment node.
 
-    ``nodes`` are landed comment nodes (any number of landings per id); ``current`` may give
-    their current rows instead, when the caller already reduced them. Returns (id, post_id,
+    ``nodes`` are landed comment nodes (any number of landings per id). Returns (id, post_id,
     parent_id, depth, author_deleted, root_id); parent_id is NULL for roots and the unprefixed
     parent id otherwise. Depth has no upper limit.
     """
-    edges = forum_edges(current_nodes(nodes) if current is None else current)
-    edges = cut_lineage(edges)
+    edges = cut_lineage(forum_edges(current_nodes(nodes)))
     depths = _resolve_depths(edges)
     return (
         edges.join(depths.where("reachable"), "id")
@@ -128,11 +126,10 @@ def reddit_comments(nodes: DataFrame, tree: DataFrame | None = None) -> DataFram
     Placeholders never count; replies of deleted-author comments keep their depth and a
     parent_id naming the dropped node.
     """
-    # The latest landing of every node is computed once and shared by the walk and the output.
-    current = cut_lineage(current_nodes(nodes))
-    tree = flatten_comment_tree(None, current) if tree is None else tree
-    current = current.where(F.col("author").isNotNull()).drop("parent_id")
-    return current.join(tree.select("id", "parent_id", "depth"), "id").select(
+    # The walk reads no bodies; the columns that a caller uses are looked up afterwards.
+    tree = flatten_comment_tree(nodes) if tree is None else tree
+    walked = tree.where(~F.col("author_deleted")).select("id", "parent_id", "depth")
+    return current_nodes(nodes).drop("parent_id").join(walked, "id").select(
         F.lit(REDDIT).alias("platform_id"),
         "post_id",
         "id",

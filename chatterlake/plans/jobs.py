@@ -69,7 +69,7 @@ def label_comments(comments: DataFrame, models: Models, key: list[str] | None =
     key = key or ["platform_id", "id"]
     body = clean_text(F.col("body")) if models.clean else F.coalesce(F.col("body"), F.lit(""))
     cleaned = comments.withColumn("comment_text", body)
-    with_lang = label_language(cleaned, models.language, "comment_text", key=key)
+    with_lang = label_language(cleaned, models.language, "comment_text")
     scope = tuple(c for c in key if c not in ("platform_id", "id"))
     return label_sentiment(with_lang, models.sentiment, body_col="comment_text", scope=scope)
 

@@ -15,7 +15,7 @@ from chatterlake.operators.threads import flatten_comment_tree, parent_context
 from chatterlake.plans.warehouse import Warehouse
 from chatterlake.catalog import UNION_PLATFORMS_SQL, _clean_sql
 from chatterlake.operators.threads import FLATTEN_COMMENT_TREE_SQL
-from chatterlake.operators.selection import STORED_POSTS_SQL
+from chatterlake.operators.selection import DEDUP_POSTS_SQL, STORED_POSTS_SQL
 from chatterlake.sources.reddit import REDDIT_POSTS_SQL, current_nodes, latest_by_id
 from chatterlake.sources.youtube import (
     YOUTUBE_REPLIES_SQL, YOUTUBE_THREADS_SQL, YOUTUBE_VIDEOS_SQL,
@@ -396,6 +396,47 @@ def deleted_comment_share(nodes: DataFrame) -> DataFrame:
     return per.withColumn("share", (F.col("deleted") / F.col("nodes")).cast("double"))
 
 
+def word_sentiment(star: DataFrame) -> DataFrame:
+    """Per platform and word: the comments that contain it, and their split across labels.
+
+    Each comment counts once for a word. Words are runs of letters and digits, lower-cased; those of
+    every language count, however rare.
+    """
+    words = F.regexp_extract_all("comment_text", F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    found = star.select("platform_id", "sentiment_label", F.explode(F.array_distinct(F.transform(words, F.lower))).alias("word"))
+    labels = [F.count_if(F.col("sentiment_label") == label).alias(label) for label in ("negative", "neutral", "positive", "unknown")]
+    return found.groupBy("platform_id", "word").agg(F.count("*").alias("comments"), *labels)
+
+
+def recrawl_plan(posts: DataFrame, nodes: DataFrame, thread_pages: DataFrame, reply_pages: DataFrame, threads: DataFrame) -> DataFrame:
+    """What the next collection must fetch, for ``posts`` (platform_id, post_id): one row for each
+    target and reason.
+
+    Videos: those without a thread page, those whose latest thread page failed, and threads that
+    report more replies than have landed. Forum posts: comments with an unopened placeholder under
+    them, and parents that never landed. Videos with comments switched off need nothing.
+    """
+    posts = posts.select("platform_id", "post_id").distinct()
+    pages = thread_pages.groupBy(F.col("video_id").alias("post_id")).agg(F.max_by("error_reason", "seq").alias("error"), F.lit(True).alias("asked"))
+    videos = posts.where("platform_id = 2").join(pages, "post_id", "left").where("error IS NULL OR error <> 'commentsDisabled'")
+    whole = videos.where("asked IS NULL OR error IS NOT NULL").select(
+        "platform_id", "post_id", F.col("post_id").alias("target_id"),
+        F.when(F.col("asked").isNull(), "not_requested").otherwise("failed").alias("reason"))
+    landed = reply_pages.select("parent_id", F.explode("items.id").alias("id")).distinct().groupBy(
+        F.col("parent_id").alias("target_id")).agg(F.count("id").alias("landed"))
+    replies = threads.select("post_id", F.col("id").alias("target_id"), "reply_total").join(landed, "target_id", "left").where(
+        F.col("reply_total") > F.coalesce("landed", F.lit(0))).join(videos.select("platform_id", "post_id"), "post_id").select(
+        "platform_id", "post_id", "target_id", F.lit("replies_missing").alias("reason"))
+
+    latest = latest_by_id(nodes).select("post_id", "kind", F.col("parent_id").alias("target_id"))
+    unopened = latest.where("kind = 'more'").withColumn("reason", F.lit("placeholder"))
+    known = nodes.select(F.concat(F.lit("t1_"), "id").alias("target_id"))
+    lost = latest.where("kind = 't1' AND target_id LIKE 't1\\_%'").join(known, "target_id", "left_anti").withColumn("reason", F.lit("parent_missing"))
+    forum = unopened.unionByName(lost).distinct().join(posts.where("platform_id = 1"), "post_id").select(
+        "platform_id", "post_id", "target_id", "reason")
+    return whole.unionByName(replies).unionByName(forum)
+
+
 def reply_latency(comments: DataFrame) -> DataFrame:
     """Delay in seconds between a reply and its direct parent, per platform and depth."""
     c = parent_context(comments).where(
@@ -562,3 +603,24 @@ FROM (SELECT *, """ + _clean_sql("body") + """ AS comment_text FROM """ + _C + "
 WHERE comment_text <> '' GROUP BY platform_id, comment_text
 HAVING count(*) >= 5 AND count(DISTINCT post_id) >= 2
 """
+
+RECRAWL_PLAN_SQL = """
+WITH posts AS (SELECT DISTINCT platform_id, post_id FROM (""" + DEDUP_POSTS_SQL + """)),
+pages AS (
+  SELECT video_id, error_reason FROM youtube_thread_pages QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY seq DESC) = 1
+),
+latest AS (SELECT * FROM reddit_comment_nodes QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+replies AS (SELECT parent_id, count(DISTINCT id) AS n FROM (SELECT parent_id, unnest(items).id AS id FROM youtube_reply_pages) GROUP BY parent_id),
+wanted AS (
+  SELECT 2 AS platform_id, post_id, post_id AS target_id, 'not_requested' AS reason FROM posts
+  WHERE platform_id = 2 AND post_id NOT IN (SELECT video_id FROM pages)
+  UNION SELECT 2, video_id, video_id, 'failed' FROM pages WHERE error_reason IS NOT NULL
+  UNION SELECT 2, t.post_id, t.id, 'replies_missing' FROM (""" + YOUTUBE_THREADS_SQL + """) t LEFT JOIN replies r ON r.parent_id = t.id
+        WHERE t.reply_total > coalesce(r.n, 0)
+  UNION SELECT 1, post_id, parent_id, 'placeholder' FROM latest WHERE kind = 'more'
+  UNION SELECT 1, post_id, parent_id, 'parent_missing' FROM latest
+        WHERE kind = 't1' AND starts_with(parent_id, 't1_') AND substr(parent_id, 4) NOT IN (SELECT id FROM reddit_comment_nodes)
+)
+SELECT platform_id, post_id, target_id, reason FROM wanted SEMI JOIN posts USING (platform_id, post_id)
+WHERE platform_id = 1 OR post_id NOT IN (SELECT video_id FROM pages WHERE error_reason = 'commentsDisabled')
+"""

@@ -210,6 +210,18 @@ def deleted_comment_share(spark, root):
     return r.deleted_comment_share(Landing(spark, root).read("reddit_comment_nodes"))
 
 
+def word_sentiment(spark, root):
+    """Which words go with negative or positive comments, per platform."""
+    return r.word_sentiment(_star(spark, root))
+
+
+def recrawl_plan(spark, root):
+    """What the next collection must fetch again or for the first time."""
+    land = Landing(spark, root)
+    return r.recrawl_plan(catalog.dedup_hits(land), land.read("reddit_comment_nodes"), land.read("youtube_thread_pages"),
+                          land.read("youtube_reply_pages"), youtube.youtube_threads(land))
+
+
 def reply_latency(spark, root):
     """Delay between a comment and its direct parent, per platform and depth."""
     return r.reply_latency(_comments(spark, root))

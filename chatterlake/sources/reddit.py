@@ -56,14 +56,11 @@ def latest_by_id(nodes: DataFrame) -> DataFrame:
     """The landed row with the highest ``seq`` of each node id.
 
     ``max_by`` is combined map-side, so each id is shuffled once per input partition whatever
-    the number of re-landings.
+    the number of re-landings. Each column is an aggregate of its own, so that Spark neither
+    reads nor shuffles those that the caller leaves out.
     """
-    cols = nodes.columns
-    return (
-        nodes.groupBy("id")
-        .agg(F.max_by(F.struct(*cols), F.col("seq")).alias("r"))
-        .select(*[F.col("r")[c].alias(c) for c in cols])
-    )
+    latest = [F.max_by(c, "seq").alias(c) for c in nodes.columns if c != "id"]
+    return nodes.groupBy("id").agg(*latest).select(*nodes.columns)
 
 
 def current_nodes(nodes: DataFrame) -> DataFrame:

@@ -111,18 +111,10 @@ def latest_item(items: DataFrame, columns: list[str]) -> DataFrame:
     """Per comment id, the item from the row with the highest seq (first position on a tie).
 
     The reduction is combined map-side, so a thread crawled many times is never gathered in one
-    task.
+    task. Each column is an aggregate of its own, so that unused ones are not read.
     """
-    return (
-        items.groupBy("id")
-        .agg(
-            F.max_by(
-                F.struct(*columns),
-                F.struct(F.col("seq"), (-F.col("position")).alias("p")),
-            ).alias("r")
-        )
-        .select(*[F.col("r")[c].alias(c) for c in columns])
-    )
+    newest = F.struct(F.col("seq"), (-F.col("position")).alias("p"))
+    return items.groupBy("id").agg(*[F.max_by(c, newest).alias(c) for c in columns if c != "id"]).select(*columns)
 
 
 THREAD_COLUMNS = COMMENT_COLUMNS + ["reply_total"]

@@ -175,7 +175,7 @@ class Incremental:
             ["platform_id", "comment_id", *COMMENT_CONTENT], "left_anti",
         ).select("platform_id", F.col("comment_id").alias("id")) if scope is None else scope[0]
         changed = comments.join(changed_keys, ["platform_id", "id"], "left_semi")
-        with_lang = label_language(changed, self.models.language, "comment_text", key=["platform_id", "id"])
+        with_lang = label_language(changed, self.models.language, "comment_text")
         labelled = label_sentiment(with_lang, self.models.sentiment, body_col="comment_text",
                                    candidates=comments.select("platform_id", "id", "comment_text", "timestamp", "author"))
         labelled = cut_lineage(labelled.withColumn("run_id", run_of))

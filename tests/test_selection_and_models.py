@@ -1,10 +1,13 @@
+import collections
 import datetime as dt
+import math
 import os
 
 import pandas as pd
+import regex
 from pyspark.sql import functions as F
 
-from chatterlake.operators.language import evaluate_language_detection, fit_language_model, label_language
+from chatterlake.operators.language import character_kinds, evaluate_language_detection, features, fit_language_model, label_language
 from chatterlake.operators.selection import dedup_posts, search_posts, top_posts_per_search
 from chatterlake.operators.sentiment import BatchModel, label_sentiment
 from chatterlake.sources.landing import Landing
@@ -53,15 +56,36 @@ def test_language_identifier_accuracy_on_held_out(spark, data_dir):
     assert min(acc.values()) >= 0.95
 
 
-def test_language_large_model_path_matches_broadcast_path(spark, data_dir):
-    samples = landing(spark, data_dir).read("language_samples").where(F.col("sample_id") % 5 != 0)
-    held = landing(spark, data_dir).read("language_samples").where(F.col("sample_id") % 5 == 0)
-    small = fit_language_model(samples)
-    large = fit_language_model(samples, max_literal=0)
-    a = {r.sample_id: r.language for r in label_language(held, small, "text").collect()}
-    b = {r.sample_id: r.language for r in label_language(held, large, "text", key=["sample_id"]).collect()}
-    assert a == b
-    assert a[next(iter(a))] is not None
+def test_language_scores_match_brute_force(spark, data_dir):
+    rows = landing(spark, data_dir).read("language_samples").where("lang IS NOT NULL")
+
+    def found(text):
+        words = regex.findall(r"[\p{L}\p{M}]+", text.lower())
+        return words + [("tri", f" {w} "[i:i + 3]) for w in words for i in range(len(w))]
+
+    train, held = ([(r.sample_id, r.lang, found(r.text)) for r in rows.collect() if (r.sample_id % 5 != 0) == keep] for keep in (True, False))
+    docs = collections.Counter(lang for _, lang, _ in train)
+    counts = {lang: collections.Counter(f for _, x, fs in train if x == lang for f in fs) for lang in sorted(docs)}
+    known = len({f for c in counts.values() for f in c})
+
+    def score(lang, fs):
+        return math.log(docs[lang] / len(train)) + sum(math.log((counts[lang][f] + 1) / (counts[lang].total() + known)) for f in fs)
+
+    want = {i: max(counts, key=lambda lang: score(lang, fs)) for i, _, fs in held if fs}
+    model = fit_language_model(rows.where("sample_id % 5 <> 0"))
+    got = {r.sample_id: r.language for r in label_language(rows.where("sample_id % 5 = 0"), model, "text").collect()}
+    # Features that share a bucket may tip a very short text.
+    assert sum(got[i] == lang for i, lang in want.items()) >= 0.99 * len(want) > 0
+    nothing = fit_language_model(rows.limit(0))
+    assert {r.language for r in label_language(rows.limit(3), nothing, "text").collect()} == {"unknown"}
+
+
+def test_language_features_are_words_and_trigrams():
+    kinds = character_kinds()
+    buckets, owner, letters = features(["Ab ab", "", "12 \u0301", "é", "ab"], kinds)
+    of = lambda i: sorted(buckets[owner == i])
+    assert [len(of(i)) for i in range(5)] == [6, 0, 2, 2, 3] and letters.tolist() == [True, False, False, True, True]
+    assert of(0) == sorted(of(4) * 2)
 
 
 def test_no_letters_is_unknown(spark, data_dir):
