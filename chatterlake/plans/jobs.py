@@ -130,7 +130,7 @@ def run_id_for(kind: str, run_ts: dt.datetime) -> str:
 def load_run(wh: Warehouse, run_id: str, posts: DataFrame | None, labelled: DataFrame | None,
              run_ts: dt.datetime, rejects: DataFrame | None = None) -> bool:
     """Write one run's tables (and its quarantined records) as a visible unit; nothing at all
-    for an empty batch.
+    for an empty batch, unless it replaces an earlier output of the same run.
 
     The labelled comments are materialised once in the shared checkpoint folder, so every table
     agrees on the same labels and the model runs once per comment.
@@ -141,11 +141,13 @@ def load_run(wh: Warehouse, run_id: str, posts: DataFrame | None, labelled: Data
         posts = cut_lineage(posts)
     empty_posts = posts is None or posts.isEmpty()
     empty_comments = labelled is None or labelled.isEmpty()
-    if empty_posts and empty_comments:
-        return False
-    tables = star_tables(None if empty_posts else posts, None if empty_comments else labelled, run_ts)
-    if rejects is not None:
+    tables = {}
+    if not (empty_posts and empty_comments):
+        tables = star_tables(None if empty_posts else posts, None if empty_comments else labelled, run_ts)
+    if rejects is not None and (tables or not rejects.isEmpty()):
         tables["rejects"] = rejects
+    if not tables and wh.commits().where(F.col("run_id") == run_id).isEmpty():
+        return False
     wh.commit_run(run_id, tables)
     return True
 

@@ -311,11 +311,15 @@ def approx_comment_length_quantiles(comments: DataFrame, accuracy: int = 10_000)
     )
 
 
-def approx_post_commenters(comments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct commenters per post, the megathread included."""
+def approx_post_commenters(comments: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct commenters per post, the megathread included.
+
+    A sketch starts as a short list of hashes, so posts with few commenters take little memory and
+    are counted almost exactly; it grows to at most ``2 ** precision`` bytes.
+    """
     c = comments.where(F.col("author").isNotNull())
     return c.groupBy("platform_id", "post_id").agg(
-        F.approx_count_distinct("author", rsd).alias("commenters"), F.count("*").alias("comments")
+        F.hll_sketch_estimate(F.hll_sketch_agg("author", precision)).alias("commenters"), F.count("*").alias("comments")
     )
 
 
@@ -338,8 +342,10 @@ def review_sample(comments: DataFrame, seed: int = 42, per_stratum: int = 10) ->
 
 def copypasta_texts(comments: DataFrame, min_occurrences: int = 5, min_posts: int = 2) -> DataFrame:
     """Cleaned texts posted at least ``min_occurrences`` times in at least ``min_posts`` posts."""
-    c = comments.where(F.col("comment_text") != "")
-    per = c.groupBy("platform_id", "comment_text").agg(
+    c = comments.where(F.col("comment_text") != "").withColumn("text_hash", F.xxhash64("comment_text"))
+    # Most texts occur once; counting hashes first keeps them out of the distinct counts.
+    repeated = c.groupBy("platform_id", "text_hash").count().where(F.col("count") >= min_occurrences)
+    per = c.join(repeated, ["platform_id", "text_hash"], "left_semi").groupBy("platform_id", "comment_text").agg(
         F.count("*").alias("occurrences"), F.countDistinct("author").alias("authors"),
         F.countDistinct("post_id").alias("posts"), F.min("timestamp").alias("first_at"),
     )

@@ -100,11 +100,8 @@ class Warehouse:
         if "version" not in cols:
             return rows.select(*cols).dropDuplicates(key)
         rest = [c for c in cols if c not in key]
-        latest = (
-            rows.groupBy(*key)
-            .agg(F.max_by(F.struct(*rest), F.struct("version", "run_id")).alias("r"))
-            .select(*key, *[F.col("r")[c].alias(c) for c in rest])
-        )
+        # Each column is an aggregate of its own, so that unused ones are not read.
+        latest = rows.groupBy(*key).agg(*[F.max_by(c, F.struct("version", "run_id")).alias(c) for c in rest])
         if "tombstone" in cols:
             latest = latest.where(~F.col("tombstone")).drop("tombstone")
         return latest.select(*[c for c in cols if c != "tombstone"])

@@ -43,6 +43,16 @@ def test_empty_batch_writes_nothing(spark, scratch):
     assert wh.current("post_dim").count() == 0
 
 
+def test_empty_rerun_replaces_the_earlier_output(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    # A made-up post.
+    posts = spark.createDataFrame([(1, "p", "t", "b", "u", RUN, 3)], "platform_id int, post_id string, title string, body string, "
+                                                                    "url string, timestamp timestamp, score bigint")
+    assert jobs.load_run(wh, "r1", posts, None, RUN) and jobs.load_run(wh, "r2", posts.withColumn("post_id", F.lit("q")), None, RUN)
+    assert jobs.load_run(wh, "r1", posts.limit(0), None, RUN)
+    assert [r.post_id for r in wh.current("post_dim").collect()] == ["q"]
+
+
 def test_unfinished_run_stays_invisible(spark, data_dir, scratch):
     land = Landing(spark, os.path.join(data_dir, "sf0.001"))
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
