@@ -2,8 +2,8 @@
 
 A worklist starts with the text itself. Every layer is scanned for secrets and for runs that are
 URL-escaped, Unicode-escaped, base64-encoded or compressed; each run that decodes to text joins
-the worklist as a new layer, until none is left. A layer seen before is not scanned again, so
-runs that decode to themselves end. Spans found in a layer are mapped back to the original text.
+the worklist as a new layer, until none is left. A layer seen before at the same place is not
+scanned again, so runs that decode to themselves end. Spans found in a layer are mapped back to the original text.
 """
 
 from __future__ import annotations
@@ -127,7 +127,7 @@ def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tup
     text = text or ""
     base = scan(text)
     found = set(base)
-    work, seen = [Layer(text, range(len(text)), range(1, len(text) + 1))], {text}
+    work, seen = [Layer(text, range(len(text)), range(1, len(text) + 1))], {(text, 0, len(text))}
     while work:
         layer = work.pop()
         if layer.text is not text:
@@ -135,10 +135,9 @@ def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tup
         for inner in unwrapped(layer):
             if not isinstance(inner, Layer):
                 found.add(inner)
-            elif inner.text not in seen or inner.starts[0] != layer.starts[0]:
-                if inner.text != layer.text:
-                    work.append(inner)
-                seen.add(inner.text)
+            elif (place := (inner.text, inner.starts[0], inner.ends[-1])) not in seen:
+                work.append(inner)
+                seen.add(place)
     return base, sorted(found, key=lambda s: (s[1], (*KINDS, "packed").index(s[0]), s[2]))
 
 
