@@ -48,7 +48,7 @@ ADDED = [
 
 
 def matches(text: Column, kind: Kind) -> Column:
-    """Leftmost non-overlapping matches as structs of start, end, text and the text before."""
+    """Leftmost non-overlapping matches as structs of start, end, text and the NEARBY characters before."""
     parts = F.split(F.regexp_replace(text, F.lit(kind.pattern), F.lit(f"{MARK}$0{MARK}")), MARK, -1)
     nothing = F.array().cast(SPAN)
     start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"), F.lit("").alias("before"), nothing.alias("spans"))
@@ -56,7 +56,8 @@ def matches(text: Column, kind: Kind) -> Column:
     def step(seen: Column, part: Column) -> Column:
         end = seen["at"] + F.length(part)
         span = F.struct(seen["at"].alias("start"), end.alias("end"), part.alias("text"), seen["before"].alias("before"))
-        return F.struct(end.alias("at"), (~seen["hit"]).alias("hit"), F.right(part, F.lit(NEARBY)).alias("before"),
+        before = F.right(F.concat(seen["before"], F.right(part, F.lit(NEARBY))), F.lit(NEARBY))
+        return F.struct(end.alias("at"), (~seen["hit"]).alias("hit"), before.alias("before"),
                         F.when(seen["hit"], F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
     found = F.aggregate(parts, start, step, lambda seen: seen["spans"])
