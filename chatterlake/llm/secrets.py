@@ -9,9 +9,9 @@ scanned again, so runs that decode to themselves end. Spans found in a layer are
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,7 +29,17 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 URL_RUN = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 UNICODE_RUN = re.compile(r"[^\s\\]*(?:\\u[0-9A-Fa-f]{4}[^\s\\]*)+")
-BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Characters of the shortest base64 run that is decoded.
+SHORTEST = 16
+BASE64_RUN = re.compile(rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}={{0,2}}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+#: Lines may be indented or quoted.
+WRAPPED_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[\x20\t>]*+[A-Za-z0-9+/_-]++)++={0,2}")
+SEPARATOR = re.compile(r"[/_-]")
+#: UTF-8 without control characters other than white space.
+READABLE = re.compile(
+    rb"(?:[\t-\r\x1c-\x7e]|\xc2[\xa0-\xbf]|[\xc3-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|\xed[\x80-\x9f][\x80-\xbf]"
+    rb"|[\xe1-\xec\xee\xef][\x80-\xbf]{2}|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2})++")
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}")
 #: Compressed layers may unfold to this many bytes; larger ones are reported as a span "packed".
 MAX_UNPACKED = 16_000_000
@@ -78,23 +88,76 @@ def unescape(run: str) -> tuple[str, list[int], list[int]]:
     return "".join(text), starts, ends
 
 
-def decode_base64(run: str) -> bytes | None:
-    plain = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(plain) % 4 == 1:
+def base64_runs(text: str) -> Iterator[tuple[str, list[int] | range, list[int]]]:
+    """Base64 runs of ``text``, the places of their characters, and where in them lines begin.
+
+    Each run is given by itself, and runs that go on over line breaks also as one.
+    """
+    for m in BASE64_RUN.finditer(text):
+        yield m[0], range(*m.span()), []
+    for m in WRAPPED_RUN.finditer(text):
+        places, breaks = [], []
+        for line in BASE64_LINE.finditer(text, *m.span()):
+            breaks.append(len(places))
+            places += range(*line.span())
+        if len(places) >= SHORTEST:
+            yield "".join(BASE64_LINE.findall(m[0])), places, breaks[1:]
+
+
+def unpacked(data: bytes) -> tuple[bytes, int, bool] | None:
+    """What the compressed ``data`` holds, how much of ``data`` that took, and whether more is left to unpack."""
+    if data[:3] != b"\x1f\x8b\x08" and (data[:1] != b"x" or int.from_bytes(data[:2], "big") % 31):
         return None
+    unpack = zlib.decompressobj(zlib.MAX_WBITS | 32)
     try:
-        return base64.b64decode(plain + "=" * (-len(plain) % 4))
-    except binascii.Error:
+        out = unpack.decompress(data, MAX_UNPACKED)
+    except zlib.error:
         return None
+    return out, len(data) - len(unpack.unused_data), bool(unpack.unconsumed_tail)
+
+
+def decoded_parts(run: str, breaks: list[int]) -> Iterator[tuple[int, int, str | None]]:
+    """(start, end, text) of the parts of a base64 run that decode to text; None where too much unfolds.
+
+    "/", "_" and "-" are digits of base64, but also stand between names, so a part may begin after
+    and end before each of them, and at the ``breaks`` between lines. Parts that begin whole
+    groups of four characters apart decode alike, so the run is decoded four times at most.
+    """
+    digits = run.rstrip("=").replace("-", "+").replace("_", "/")
+    marks = [m.start() for m in SEPARATOR.finditer(run)]
+    starts, ends = sorted({0, *breaks, *(m + 1 for m in marks)}), sorted({len(digits), *breaks, *marks})
+    for phase in range(4):
+        alike = [s for s in starts if s % 4 == phase and s + SHORTEST <= len(digits)]
+        if not alike:
+            continue
+        first, known = alike[0], 0
+        padding = -(len(digits) - first) % 4
+        data = base64.b64decode(digits[first:] + "A" * padding)[:(len(digits) - first) * 3 // 4]
+        for start in alike:
+            at = (start - first) // 4 * 3
+            if data[at] in (0x1F, 0x78) and (inner := unpacked(data[at:])):
+                out, size, more = inner
+                text = None if more else readable(out)
+                if more or text:
+                    end = min(start + -(-size * 4 // 3), len(digits))
+                    yield start, len(run) if end == len(digits) else end, text
+                    known = max(known, at + size)
+            # Within a stretch of text, later starts give only parts of what the first one gave.
+            if at < known or not (stretch := READABLE.match(data, at)):
+                continue
+            known = stretch.end()
+            for i in range(bisect_right(ends, start + (known - at + 1) * 4 // 3) - 1, -1, -1):
+                length, size = ends[i] - start, (ends[i] - start) * 3 // 4
+                if length < SHORTEST:
+                    break
+                if length % 4 != 1 and (at + size == known or at + size < known and data[at + size] >> 6 != 2):
+                    yield start, len(run) if ends[i] == len(digits) else ends[i], data[at:at + size].decode()
+                    break
 
 
 def readable(data: bytes) -> str | None:
     """``data`` as text if it is UTF-8 without control characters."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
+    return data.decode() if READABLE.fullmatch(data) else None
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer | tuple[str, int, int]]:
@@ -104,22 +167,10 @@ def unwrapped(layer: Layer) -> Iterator[Layer | tuple[str, int, int]]:
         for m in pattern.finditer(text) if mark in text else ():
             inner, starts, ends = unescape(m[0])
             yield Layer(inner, [layer.starts[m.start() + i] for i in starts], [layer.ends[m.start() + i - 1] for i in ends])
-    for m in BASE64_RUN.finditer(text):
-        data = decode_base64(m[0])
-        if not data:
-            continue
-        a, b = layer.starts[m.start()], layer.ends[m.end() - 1]
-        if data[:2] == b"\x1f\x8b" or data[0] == 0x78:
-            unpack = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            try:
-                data = unpack.decompress(data, MAX_UNPACKED)
-            except zlib.error:
-                pass
-            if unpack.unconsumed_tail:
-                yield "packed", a, b
-                continue
-        if (inner := readable(data)) is not None:
-            yield Layer(inner, [a] * len(inner), [b] * len(inner))
+    for run, places, breaks in base64_runs(text):
+        for start, end, inner in decoded_parts(run, breaks):
+            a, b = layer.starts[places[start]], layer.ends[places[end - 1]]
+            yield ("packed", a, b) if inner is None else Layer(inner, [a] * len(inner), [b] * len(inner))
 
 
 def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -145,7 +196,8 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     """(doc_id, base, spans) for every row: structs of kind, start and end, sorted by start, then kind.
 
     ``base`` has the secrets that stand openly in the text, ``spans`` also those found in decoded
-    layers, at the place of their encoded form. Positions count code points; ends are exclusive.
+    layers, at the place of their encoded form; wrapped lines are searched each and as one, so
+    spans may overlap. Positions count code points; ends are exclusive.
     A null text counts as empty; repeated rows are searched each; columns besides doc_id and
     text are ignored.
     """
