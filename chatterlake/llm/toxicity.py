@@ -8,8 +8,8 @@ trained. Since the machine is linear in the triples, a trained model is one tabl
 weights. A text is as toxic as its most toxic word.
 
 Labels belong to whole documents. The words that speak for toxicity are those that toxic documents
-use in several contexts and clean ones never; then the machine is trained in rounds that add the
-clean words it found most toxic.
+use in several contexts and clean ones hardly ever, so that some wrong labels and quotations do no
+harm; then the machine is trained in rounds that add the clean words it found most toxic.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ SPAN, DECAY = 5, 0.8
 #: Longer words are looked at in overlapping parts of this many characters.
 PART = 24
 TOGETHER_CHARS = 8_000_000
+#: Least share of toxic documents among those with a word that speaks for toxicity.
+TELLING = 0.8
 #: Left out at the ends of words that are counted.
 MARKS = string.punctuation + string.digits
 
@@ -149,11 +151,11 @@ def train_machine(kernel: Kernel, toxic: list[str], clean: list[str], landmarks:
 
 
 def telling_words(sample: DataFrame, most: int, chance: float = 0.05) -> tuple[list[str], list[str]]:
-    """Words that only toxic documents use, and words of clean ones, at most ``most`` of each.
+    """Words that hardly any but toxic documents use, and others of clean ones, at most ``most`` of each.
 
     A document counts once for a word, and documents with the same word before it count as one,
     so that copies, however many, do not make their words look telling. Toxic words need so many
-    documents that by chance ``chance`` words at most would be in toxic ones alone.
+    toxic documents that by chance ``chance`` words at most would have as many (Chernoff's bound).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,12 +172,19 @@ def telling_words(sample: DataFrame, most: int, chance: float = 0.05) -> tuple[l
     words, bad, good = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not bad or not good:
         return [], []
-    least = math.log(chance / words) / math.log(bad / (bad + good))
-    toxic = counts.where((F.col("clean") == 0) & (F.col("toxic") >= least)).orderBy(F.desc("toxic"), "word").limit(most).collect()
-    clean = counts.where("clean > 0").orderBy(F.xxhash64("word"), "word").limit(most).collect()
+    share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    surprise = F.col("toxic") * F.log(share * ((bad + good) / bad)) + F.when(
+        F.col("clean") > 0, F.col("clean") * F.log((1 - share) * ((bad + good) / good))).otherwise(0.0)
+    telling = (F.col("toxic") > 0) & (share >= max(TELLING, bad / (bad + good))) & (surprise >= math.log(words / chance))
+    toxic = counts.where(telling).orderBy(F.desc("toxic"), "word").limit(most).collect()
+    clean = counts.where((F.col("clean") > 0) & ~telling).orderBy(F.xxhash64("word"), "word").limit(most).collect()
     return [r["word"] for r in toxic], [r["word"] for r in clean]
 
 
+def letters_of(word: str) -> str:
+    return "".join(filter(str.isalpha, word))
+
+
 def padded(word: str) -> list[str]:
     """The word itself and with characters put between its letters."""
     return [word, ".".join(word), word[:2] + "*" + word[2:], word[:3] + "-" + word[3:]]
@@ -198,11 +207,12 @@ def train(labelled: DataFrame, most_documents: int = 20_000, most_words: int = 4
         if ord(c) < 0x3000:
             symbols[ord(c)] = RARE + 1 + i
     kernel, hard = Kernel(symbols), []
+    known = set(map(letters_of, toxic))
     positive = [p for w in toxic for p in padded(w[:PART // 2])]
     for _ in range(rounds):
         model = train_machine(kernel, positive, sorted({*(w[:PART] for w in clean), *hard}))
         found = [(r["toxic"], r["highest"], r["word"]) for r in score_words(sample, model, "toxic int").collect() if r["word"]]
-        hard += sorted({p for t, h, w in found if not t and h > -0.8 for p in parts_of(w)})
+        hard += sorted({p for t, h, w in found if not t and h > -0.8 and letters_of(w) not in known for p in parts_of(w)})
     return calibrated(model, np.array([h for _, h, _ in found]), np.array([t for t, _, _ in found]))
 
 
