@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatterlake.llm.row_keys import drop_rows, keyed
+
 #: Every ASCII character that is neither letter nor digit separates words; A-Z become a-z.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 #: Words of documents in one suffix array, and characters of benchmark text in one block.
@@ -187,8 +189,7 @@ def contaminated(share: int = 20):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """``docs`` without those of which at least a twentieth stands in the benchmark."""
-    bad = find_overlaps(docs, benchmark, window).where(contaminated()).select(F.col("doc_id").alias("bad_id"))
-    return docs.join(bad, docs.doc_id.eqNullSafe(bad.bad_id), "left_anti")
+    return drop_rows(docs, find_overlaps(keyed(docs), benchmark, window).where(contaminated()))
 
 
 def benchmark_overlap(spark, root: str) -> DataFrame:

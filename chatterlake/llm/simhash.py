@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatterlake.llm.row_keys import drop_rows, keyed, row_key
 from chatterlake.operators.graph import connected_components
 from chatterlake.session import cut_lineage
 
@@ -150,9 +151,16 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 2, seed: in
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id."""
-    others = near_duplicates(docs, width, max_bits).where("doc_id <> component_id").select(F.col("doc_id").alias("other_id"))
-    return docs.join(others, docs.doc_id == others.other_id, "left_anti")
+    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
+
+    A null doc_id counts as the largest. Of rows that repeat both id and text, one stays.
+    """
+    groups = near_duplicates(keyed(docs), width, max_bits)
+    repeated = cut_lineage(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    once = drop_rows(docs, groups.where("doc_id <> component_id").select("doc_id").union(repeated))
+    keys = repeated.select(F.col("doc_id").alias("key"))
+    copies = docs.join(keys, row_key() == keys.key, "left_semi").select(F.struct("*").alias("row"), row_key().alias("key"))
+    return once.union(copies.dropDuplicates(["key"]).select("row.*"))
 
 
 def simhash_groups(spark, root: str) -> DataFrame:

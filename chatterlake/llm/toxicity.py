@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.llm.language_id import fold
+from chatterlake.llm.row_keys import drop_rows, keyed
 from chatterlake.session import cut_lineage
 
 #: Letters known apart; the rest share one symbol. 0 is no letter, 1 and 2 are a word's ends.
@@ -262,8 +263,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> Model | None:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` without those that score ``threshold`` or more."""
-    bad = score_toxicity(docs, train_on_labels(docs, labels)).where(F.col("score") >= threshold).select(F.col("doc_id").alias("bad_id"))
-    return docs.join(bad, docs.doc_id.eqNullSafe(bad.bad_id), "left_anti")
+    return drop_rows(docs, score_toxicity(keyed(docs), train_on_labels(docs, labels)).where(F.col("score") >= threshold))
 
 
 def document_toxicity(spark, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import zlib
 
 import pytest
 
-from chatterlake.llm import decontamination, exact_dedup, packing, simhash, substring_dedup
+from chatterlake.llm import decontamination, exact_dedup, packing, simhash, substring_dedup, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -68,6 +68,32 @@ def test_near_duplicates(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_rows_with_null_and_repeated_ids_are_dropped_alone(spark, broadcast):
+    # Made-up texts; "grumbold" stands for an insult.
+    rng = random.Random(8)
+    words = [a + b for a in ("ta", "lo", "mi", "ren", "sul") for b in ("na", "ko", "ver", "dim", "pas")]
+    text = lambda: " ".join(rng.choice(words) for _ in range(40))
+    clean, other, leaked, toxic = text(), text(), text(), text() + " grumbold"
+    rows = lambda texts: spark.createDataFrame([(i, t, "x") for i in (None, 7) for t in texts], "doc_id long, text string, key string")
+    left = lambda docs: sorted(((r.doc_id, r.text, r.key) for r in docs.collect()), key=str)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        benchmark = spark.createDataFrame([(1, leaked)], "item_id long, text string")
+        assert left(decontamination.drop_contaminated(rows([clean, leaked]), benchmark)) == left(rows([clean]))
+        labelled = [(100 + i, text() + " grumbold" * (i % 4 == 0), "x") for i in range(400)]
+        labels = spark.createDataFrame([(i, int("grumbold" in t)) for i, t, _ in labelled], "doc_id long, toxic int")
+        docs = rows([clean, toxic]).union(spark.createDataFrame(labelled, "doc_id long, text string, key string"))
+        assert left(toxicity.drop_toxic(docs, labels).where("doc_id IS NULL OR doc_id = 7")) == left(rows([clean]))
+        kept = left(simhash.drop_near_duplicates(rows([clean, other, clean, clean.upper()])))
+        assert [i for i, _, _ in kept] == [7, 7] and {t.lower() for _, t, _ in kept} == {clean, other}
+        without = rows([clean, other, clean]).where("doc_id IS NULL")
+        assert left(simhash.drop_near_duplicates(without)) == left(rows([clean, other]).where("doc_id IS NULL"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_benchmark_overlap(spark, docs, nothing):
     items = [(1, made_up_texts()[8][1]), (2, "two, WORDS"), (10, "one"), (None, "w1"), (4, None), (5, ""), (1, "one")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
