@@ -27,6 +27,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text.
+#: Elements that can stand in a head; any other ends a head that was left open.
+IN_HEAD = frozenset("head title base link meta style script noscript template".split())
 SILENT = frozenset("head script style noscript template title svg iframe object select textarea button option".split())
 #: An element that starts ends an open one of these; the search for it stops at an element that holds blocks.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -68,14 +70,18 @@ class Page(HTMLParser):
         #: Texts with their node; a new block begins where the number of the block changes.
         self.texts: list[tuple[int, int, str]] = []
         self.open, self.block, self.silent, self.links = [0], 0, "", 0
+        #: Whether the silent element stands in a head.
+        self.in_head = False
         self.feed(markup)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.silent:
-            if tag != "body":
+            if self.silent == "head" and tag in IN_HEAD & SILENT - {"head"}:
+                self.silent, self.in_head = tag, True
+            if tag != "body" and (self.silent != "head" or tag in IN_HEAD):
                 return
-            self.silent = ""
+            self.silent, self.in_head = "", False
         if tag in SILENT:
             self.silent = tag
         elif tag == "a":
@@ -110,8 +116,10 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
-            if tag == self.silent:
-                self.silent = ""
+            if tag == "head" and self.in_head:
+                self.silent, self.in_head = "", False
+            elif tag == self.silent:
+                self.silent, self.in_head = "head" if self.in_head else "", False
             return
         if tag == "a":
             self.links = 0
