@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from chatterlake import catalog
 from chatterlake.functions.text import clean_text
+from chatterlake.functions.timefmt import epoch_to_timestamp
 from chatterlake.operators import graph
-from chatterlake.operators.threads import flatten_comment_tree, thread_subtree_sizes as subtree_sizes
-from chatterlake.plans import jobs
+from chatterlake.operators.reading_order import reading_order
+from chatterlake.operators.threads import flatten_comment_tree, reddit_comments, thread_subtree_sizes as subtree_sizes
+from chatterlake.plans import jobs, runs
 from chatterlake.plans import reports as r
 from chatterlake.plans.warehouse import Warehouse
 from chatterlake.sources import reddit, youtube
@@ -233,6 +235,33 @@ def validate_landing(spark, root):
     return landing_checks(land, flatten_comment_tree(land.read("reddit_comment_nodes")))
 
 
+def discussion_transcript(spark, root):
+    """Every discussion in reading order, each comment followed by its replies."""
+    land = Landing(spark, root)
+    nodes = land.read("reddit_comment_nodes")
+    tree = flatten_comment_tree(nodes)
+    times = reddit.current_nodes(nodes).select("id", epoch_to_timestamp(F.col("created_utc")).alias("timestamp"))
+    forum = tree.join(times, "id").select(F.lit(reddit.REDDIT).alias("platform_id"), "post_id", "id", "parent_id", "timestamp",
+                                          (~F.col("author_deleted")).alias("visible"))
+    threads, replies = youtube.youtube_threads(land), youtube.youtube_replies(land)
+    answers = replies.join(threads.select("post_id", F.col("id").alias("parent_id")), ["post_id", "parent_id"], "left_semi")
+    video = youtube.union_youtube(threads, answers)
+    places = reading_order(forum.unionByName(video.select("platform_id", "post_id", "id", "parent_id", "timestamp", F.lit(True).alias("visible"))))
+    comments = reddit_comments(nodes, tree).unionByName(video)
+    return comments.join(places, ["platform_id", "id"]).select("platform_id", "post_id", "position", "id", "depth", "author", "body")
+
+
+def run_ledger(spark, root):
+    """Per landing day and platform: how many posts and comments its run added, removed and left."""
+    land = Landing(spark, root)
+    return runs.run_ledger(land, catalog.dedup_hits(land))
+
+
+def sentiment_shift_alerts(spark, root, min_rise: float = 0.2):
+    """Posts whose share of negative comments rose sharply between two consecutive daily runs."""
+    return runs.sentiment_shift_alerts(streamed_warehouse(spark, root), min_rise)
+
+
 def stream_new_users(spark, root):
     """First-time commenters detected as landed rows stream in."""
     from chatterlake.session import scratch_dir

@@ -59,11 +59,14 @@ def youtube_videos(landing: Landing) -> DataFrame:
     return items.where(F.col("timestamp").isNotNull()).select(*VIDEO_COLUMNS, "requested_at")
 
 
-def thread_items(pages: DataFrame) -> DataFrame:
-    """Every thread item of every successful thread page, before choosing the latest landing."""
+def thread_items(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every thread item of every successful thread page, before choosing the latest landing.
+
+    ``keep`` names further columns of the pages that stay.
+    """
     ok = pages.where(F.col("error_reason").isNull())
     return ok.select(
-        "video_id", "page", "seq", "requested_at",
+        "video_id", "page", "seq", "requested_at", *keep,
         F.posexplode("items").alias("pos", "item"),
     ).select(
         F.lit(YOUTUBE).alias("platform_id"),
@@ -81,14 +84,18 @@ def thread_items(pages: DataFrame) -> DataFrame:
         "page",
         (F.col("pos") + 1).alias("position"),
         "requested_at",
+        *keep,
     )
 
 
-def reply_items(pages: DataFrame) -> DataFrame:
-    """Every reply item of every successful reply page, before choosing the latest landing."""
+def reply_items(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every reply item of every successful reply page, before choosing the latest landing.
+
+    ``keep`` names further columns of the pages that stay.
+    """
     ok = pages.where(F.col("error_reason").isNull())
     return ok.select(
-        "video_id", "parent_id", "seq", "requested_at",
+        "video_id", "parent_id", "seq", "requested_at", *keep,
         F.posexplode("items").alias("pos", "item"),
     ).select(
         F.lit(YOUTUBE).alias("platform_id"),
@@ -104,6 +111,7 @@ def reply_items(pages: DataFrame) -> DataFrame:
         "seq",
         (F.col("pos") + 1).alias("position"),
         "requested_at",
+        *keep,
     )
 
 

@@ -1,32 +1,38 @@
 """Daily incremental loading of the warehouse from the landed tables, read as streams.
 
 All five landed tables are read as one stream (each row wrapped with its source table and
-landing time) and processed with ``foreachBatch``. Within a micro-batch the landing days are
-processed in order, each as one warehouse run whose version is that day's run time:
-
-1. the batch's raw rows are appended to a landed-history table under the warehouse;
-2. the posts touched by the day's rows are recomputed from the history landed up to that day
-   (so threads split across runs, late nodes and late parents resolve as in a backfill);
-3. the result is compared with what earlier runs stored: only new or changed posts and
-   comments are written (a reply whose parent lands later is not rescored), and comments that
-   disappeared (deleted later) get a tombstone;
-4. the run's tables are committed as one unit.
-
-The run id names the landing day and the micro-batch, and a micro-batch compares against the runs
-of all others, so a replayed one (after a failure) rewrites its own runs with the same content. The
-stream's checkpoint records which files were processed.
+landing time) and processed with ``foreachBatch``. A run is one landing day of one micro-batch;
+runs are numbered in the order in which they happen. Per micro-batch:
+
+1. the raw rows are appended to a landed history under the warehouse, with their run;
+2. new comment nodes attach to the stored forest, also those that waited for them;
+3. the comments that may have changed are looked up, and their state after every run is worked
+   out as validity intervals, so every run sees what had landed by then and nothing later;
+4. each run's new and changed comments are labelled, with their parents' text of that run, and
+   comments that disappeared get a tombstone;
+5. all runs are written in one go and committed.
+
+What a replayed micro-batch (after a failure) reads and writes doesn't depend on its first attempt.
+The stream's checkpoint records which files were processed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatterlake.functions.text import clean_text
+from chatterlake.operators.forest import COLUMNS as FOREST_COLUMNS
+from chatterlake.operators.forest import FOREST_SCHEMA, grow
+from chatterlake.operators.history import changes, forum_states, video_states
 from chatterlake.operators.language import label_language
-from chatterlake.operators.selection import comments_for_posts, select_posts
+from chatterlake.operators.selection import (
+    comments_for_posts, dedup_posts, select_posts, top_posts_per_search, top_videos_per_query,
+)
 from chatterlake.operators.sentiment import label_sentiment
 from chatterlake.plans import jobs, star
 from chatterlake.plans.warehouse import Warehouse
@@ -41,6 +47,11 @@ STREAMED = list(LANDING_TIME)
 COMMENT_CONTENT = ["post_id", "username", "parent_comment_id", "comment_text", "engagement_score",
                    "comment_depth", "time_id"]
 POST_CONTENT = ["title", "description", "url", "engagement_score", "time_id"]
+# The same for comments that aren't in the warehouse's form yet.
+RECORD_CONTENT = ["post_id", "author", "parent_id", "comment_text", "score", "depth", "timestamp"]
+# A run's number: its micro-batch times this, and the days from 1970 to its landing day.
+BATCH = 1_000_000
+FOUND_SCHEMA = "platform_id int, post_id string, found long"
 
 
 class Snapshot(Landing):
@@ -85,60 +96,117 @@ class Incremental:
         self.models = models
         self.run_hour = run_hour
 
-    def history_path(self, table: str) -> str:
-        return f"{self.wh.root}/_landed/{table}"
-
-    def history(self, table: str) -> DataFrame:
-        return self.spark.read.schema(LANDED[table]).parquet(self.history_path(table))
+    def _stored(self, name: str, schema: str | T.StructType, batch_id: int) -> DataFrame:
+        """What micro-batches up to ``batch_id`` have appended to a table of the loader's own."""
+        if isinstance(schema, T.StructType):
+            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        try:
+            rows = self.spark.read.schema(f"{schema}, batch long").parquet(f"{self.wh.root}/_{name}")
+        except AnalysisException:
+            rows = self.spark.createDataFrame([], f"{schema}, batch long")
+        return rows.where(F.col("batch") <= batch_id)
+
+    def _store(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{self.wh.root}/_{name}")
+
+    def history(self, table: str, batch_id: int) -> DataFrame:
+        """The rows of ``table`` landed up to a micro-batch, each with its run in ``tick``."""
+        schema = T.StructType([*LANDED[table].fields, T.StructField("tick", T.LongType())])
+        return self._stored(f"landed/{table}", schema, batch_id).drop("batch")
+
+    def forest(self, batch_id: int) -> DataFrame:
+        """Every known comment node at its latest place."""
+        rows = self._stored("forest", FOREST_SCHEMA, batch_id)
+        rest = [c for c in FOREST_COLUMNS if c != "id"]
+        return rows.groupBy("id").agg(*[F.max_by(c, "batch").alias(c) for c in rest]).select(*FOREST_COLUMNS)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch to the landed history, then load every landing day it holds."""
-        batch = cut_lineage(batch.withColumn("day", F.to_date("landed_at")))
+        tick = (F.datediff(F.to_date("landed_at"), F.lit("1970-01-01")) + F.lit(batch_id * BATCH)).cast("long")
+        batch = cut_lineage(batch.withColumn("tick", tick))
+        fresh = {}
         for table in STREAMED:
-            rows = batch.where(F.col("src") == table).select(
-                F.from_json("payload", LANDED[table]).alias("r")).select("r.*")
-            rows.write.mode("append").parquet(self.history_path(table))
-        days = sorted(r["day"] for r in batch.select("day").distinct().collect())
-        if days:
-            self.run_days(days, batch, batch_id)
-
-    def _touched(self, day_rows: DataFrame) -> DataFrame:
-        """(platform_id, post_id) of posts whose rows landed in the day."""
-        parts = []
-        for table, pid, col in [
-            ("reddit_comment_nodes", 1, "post_id"), ("reddit_submissions", 1, "id"),
-            ("youtube_thread_pages", 2, "video_id"), ("youtube_reply_pages", 2, "video_id"),
-        ]:
-            rows = day_rows.where(F.col("src") == table).select(
-                F.get_json_object("payload", f"$.{col}").alias("post_id"))
-            parts.append(rows.select(F.lit(pid).alias("platform_id"), "post_id"))
-        videos = day_rows.where(F.col("src") == "youtube_search_pages").select(
-            F.from_json("payload", LANDED["youtube_search_pages"]).alias("r")
-        ).select(F.lit(2).alias("platform_id"), F.explode("r.items.id.videoId").alias("post_id"))
-        out = videos
-        for p in parts:
-            out = out.unionByName(p)
-        return out.where(F.col("post_id").isNotNull()).distinct()
-
-    def run_days(self, days: list[dt.date], batch: DataFrame, batch_id: int) -> None:
-        """One run per micro-batch and landing day of its rows, all written in one commit.
+            fresh[table] = batch.where(F.col("src") == table).select(F.from_json("payload", LANDED[table]).alias("r"), "tick").select("r.*", "tick")
+            self._store(f"landed/{table}", fresh[table], batch_id)
+        ticks = sorted(r["tick"] for r in batch.select("tick").distinct().collect())
+        if ticks:
+            self.run_days(ticks, fresh, batch_id)
+
+    def run_days(self, ticks: list[int], fresh: dict[str, DataFrame], batch_id: int) -> None:
+        """One run for every landing day of the micro-batch, all written and committed together.
 
         A day may be spread over several micro-batches, and a late file may bring rows of an
-        earlier day: each adds runs of its own and hides none. The touched posts are recomputed
-        once, from all history landed so far. Each new or changed row goes to the run of the day its data landed; a comment that
-        disappeared gets a tombstone in the last day's run. Rows equal to what earlier runs
-        stored are not written again, so they are not rescored.
+        earlier day: each adds runs of its own after the others and hides none.
         """
-        last, suffix = days[-1], f"-{batch_id:09d}"
-        run_ids = [f"increment-{d:%Y%m%d}{suffix}" for d in days]
-        touched = cut_lineage(self._touched(batch))
-        history = {t: self.history(t) for t in STREAMED}
-        before = self._state_before(touched, ~F.col("run_id").isin(run_ids))
+        first = batch_id * BATCH
+        run_id = F.concat(F.lit("increment-"), F.date_format("day", "yyyyMMdd"), F.lit(f"-{batch_id:09d}"))
         version = F.to_timestamp(F.concat(F.col("day").cast("string"), F.lit(f" {self.run_hour:02d}:00:00")))
-        tables = self.changes(history, touched, before, version, F.concat(F.lit("increment-"), F.date_format("day", "yyyyMMdd"), F.lit(suffix)), run_ids,
-                              dt.datetime.combine(last, dt.time(self.run_hour, 0)), run_ids[-1])
+        day_of = lambda c: F.date_add(F.lit("1970-01-01"), (F.col(c) % BATCH).cast("int"))
+        days = [dt.date(1970, 1, 1) + dt.timedelta(days=t - first) for t in ticks]
+
+        posts = cut_lineage(self._posts_of(days, batch_id).withColumn("day", F.col("run_date")).withColumn("run_id", run_id))
+        found = self._stored("found", FOUND_SCHEMA, batch_id - 1).groupBy("platform_id", "post_id").agg(F.min("found").alias("found"))
+        new = posts.groupBy("platform_id", "post_id").agg((F.min(F.datediff("run_date", F.lit("1970-01-01"))) + first).cast("long").alias("found")) \
+            .join(found, ["platform_id", "post_id"], "left_anti")
+        new = cut_lineage(new)
+        self._store("found", new, batch_id)
+        found = found.unionByName(new)
+
+        states = cut_lineage(self._forum(fresh, new, found, batch_id).unionByName(self._videos(fresh, new, found, batch_id))
+                             .withColumn("comment_text", clean_text(F.col("body"))))
+        changed = cut_lineage(changes(states, RECORD_CONTENT).where(F.greatest("start", "until") >= first))
+        written = changed.where((F.col("added") | F.col("altered")) & (F.col("start") >= first)).withColumn("day", day_of("start"))
+        labelled = self._labelled(written.drop("until", "added", "altered", "removed"), states).withColumn("run_id", run_id)
+        labelled = cut_lineage(labelled)
+        gone = changed.where(F.col("removed") & (F.col("until") >= first)).withColumn("day", day_of("until")).withColumn("run_id", run_id)
+
+        run_ids = [f"increment-{d:%Y%m%d}-{batch_id:09d}" for d in days]
+        tables = jobs.star_tables(posts, labelled, version, ("run_id",), run_ids)
+        lost = gone.withColumn("language", F.lit(None).cast("string")).withColumn("sentiment", F.lit(None).cast("string")) \
+            .withColumn("sentiment_score", F.lit(None).cast("double"))
+        for name, build in (("comment_dim", star.comment_dim), ("sentiment_fact", star.sentiment_fact)):
+            tables[name] = tables[name].unionByName(build(lost, version, ("run_id",)).withColumn("tombstone", F.lit(True)))
         self.wh.commit_runs(run_ids, tables)
 
+    def _posts_of(self, days: list[dt.date], batch_id: int) -> DataFrame:
+        """The posts that the searches of these days have found so far, one row for each day."""
+        searches = {t: self.history(t, batch_id).where(F.to_date("requested_at").isin(days)).drop("tick")
+                    for t in ("reddit_submissions", "youtube_search_pages")}
+        snap = Snapshot(self.spark, searches)
+        return dedup_posts(top_posts_per_search(reddit_posts(snap)), top_videos_per_query(youtube_videos(snap)))
+
+    def _forum(self, fresh: dict[str, DataFrame], new: DataFrame, found: DataFrame, batch_id: int) -> DataFrame:
+        """States of the forum comments that the micro-batch may have changed, and of their parents."""
+        nodes = fresh["reddit_comment_nodes"]
+        before = cut_lineage(self.forest(batch_id - 1))
+        moved = grow(before, nodes)
+        self._store("forest", moved, batch_id)
+        forest = before.join(moved.select("id"), "id", "left_anti").unionByName(moved).where("top IS NULL")
+        posts = new.where("platform_id = 1").select("post_id")
+        ids = nodes.select("id").union(moved.where("top IS NULL").select("id")).union(forest.join(posts, "post_id", "left_semi").select("id"))
+        placed = cut_lineage(forest.join(ids.distinct(), "id", "left_semi"))
+        wanted = placed.select("id").union(placed.where("parent_id IS NOT NULL").select("parent_id")).distinct()
+        wanted = cut_lineage(forest.join(wanted, "id", "left_semi"))
+        rows = self.history("reddit_comment_nodes", batch_id).join(wanted.select("id"), "id", "left_semi")
+        return forum_states(rows, wanted, found)
+
+    def _videos(self, fresh: dict[str, DataFrame], new: DataFrame, found: DataFrame, batch_id: int) -> DataFrame:
+        """States of all comments of the videos that the micro-batch has pages of, or has found."""
+        touched = new.where("platform_id = 2").select(F.col("post_id").alias("video_id"))
+        for table in ("youtube_thread_pages", "youtube_reply_pages"):
+            touched = touched.union(fresh[table].select("video_id"))
+        touched = cut_lineage(touched.distinct())
+        pages = [self.history(t, batch_id).join(touched, "video_id", "left_semi") for t in ("youtube_thread_pages", "youtube_reply_pages")]
+        return video_states(*pages, found)
+
+    def _labelled(self, written: DataFrame, states: DataFrame) -> DataFrame:
+        """``written`` with language and sentiment; a reply's context is its parent as stored in its run."""
+        replies = written.where("parent_id IS NOT NULL").select("platform_id", F.col("parent_id").alias("id"), F.col("start").alias("run")).distinct()
+        then = states.join(replies, ["platform_id", "id"]).where("start <= run AND (until IS NULL OR run < until)")
+        parents = then.select("platform_id", "id", "comment_text", "timestamp", "author", F.col("run").alias("start"))
+        with_language = label_language(written, self.models.language, "comment_text")
+        return label_sentiment(with_language, self.models.sentiment, body_col="comment_text", scope=("start",), candidates=parents)
+
     def changes(self, history: dict[str, DataFrame], touched: DataFrame, before: dict[str, DataFrame],
                 version, run_of: F.Column, run_ids: list[str], last_version: dt.datetime,
                 last_run: str, scope: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> dict[str, DataFrame]:

@@ -98,3 +98,23 @@ def test_rerun_of_a_middle_window_leaves_other_comments_alone(spark, data_dir, s
     written = {k for k, v in now.items() if v == jobs.DEFAULT_RUN_TS}
     assert written and written <= inside
     assert all(now[k] == versions[k] for k in now.keys() - written)
+
+
+def test_files_in_landing_order_give_the_same_runs_as_one_file(spark, data_dir, scratch):
+    """Also that no run sees what lands later: texts, labels and versions are equal run by run."""
+    from pyspark.sql import functions as F
+
+    from chatterlake.sources.schemas import LANDING_TIME
+
+    whole = Landing(spark, os.path.join(data_dir, "sf0.001"))
+    models = jobs.fit_models(whole)
+    land = folders(spark, whole, os.path.join(scratch, "landed"), lambda t: (F.to_date(LANDING_TIME[t]) > "2026-03-16").cast("int"))
+    stored = []
+    for name, source, files in (("one", whole, None), ("two", land, 1)):
+        wh = Warehouse(spark, os.path.join(scratch, name))
+        run_increment(spark, source, wh, os.path.join(scratch, f"{name}-checkpoint"), models, max_files_per_trigger=files)
+        facts = wh.rows("sentiment_fact").select("comment_id", "version", "sentiment_label", "sentiment_score", "tombstone")
+        texts = wh.rows("comment_dim").select("comment_id", "version", "comment_text", "comment_depth", "tombstone")
+        stored.append([sorted(map(tuple, t.collect())) for t in (facts, texts)])
+        assert wh.current("comment_dim").count() == 527
+    assert stored[0] == stored[1]
