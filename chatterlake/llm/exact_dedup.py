@@ -46,6 +46,9 @@ def stream_groups(digests_path: str, digests: DataFrame, files_per_trigger: int)
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # Else every partition's store takes some megabytes of disk in advance.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # All stores of an executor share this much memory, however many partitions it holds.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "128")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     groups = (
         session.readStream.schema(digests.schema).option("maxFilesPerTrigger", files_per_trigger)

@@ -15,6 +15,7 @@ harm; then the machine is trained in rounds that add the clean words it found mo
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -40,6 +41,10 @@ TOGETHER_CHARS = 8_000_000
 TELLING = 0.8
 #: Left out at the ends of words that are counted.
 MARKS = string.punctuation + string.digits
+#: Counted words that are handed on together.
+COUNTED = 50_000
+#: Three or more letters with one space between them.
+LONE_LETTERS = re.compile(r"\b[^\W\d_](?: [^\W\d_]\b){2,}")
 
 
 class Kernel(NamedTuple):
@@ -97,7 +102,11 @@ def parts_of(word: str) -> list[str]:
 
 def spelled_out(texts: pa.Array) -> pa.Array:
     """``texts`` with words spelled letter by letter ("i d i o t") joined."""
-    return pc.replace_substring_regex(texts, r"\b(\pL) (\pL) (\pL)(?: (\pL)\b)?(?: (\pL)\b)?(?: (\pL)\b)?(?: (\pL)\b)?", r"\1\2\3\4\5\6\7")
+    spelled = pc.fill_null(pc.match_substring_regex(texts, r"\pL \pL \pL"), False)
+    if not pc.any(spelled).as_py():
+        return texts
+    joined = [LONE_LETTERS.sub(lambda m: m[0].replace(" ", ""), t) for t in texts.filter(spelled).to_pylist()]
+    return pc.replace_with_mask(texts, spelled, pa.array(joined, texts.type))
 
 
 def highest_words(texts: pa.Array, model: Model) -> tuple[np.ndarray, list[str | None]]:
@@ -151,22 +160,28 @@ def train_machine(kernel: Kernel, toxic: list[str], clean: list[str], landmarks:
     return Model(kernel, ((to_features @ beta[:-1]) @ marks).astype(np.float32), float(beta[-1]))
 
 
-def telling_words(sample: DataFrame, most: int, chance: float = 0.05) -> tuple[list[str], list[str]]:
-    """Words that hardly any but toxic documents use, and others of clean ones, at most ``most`` of each.
+def telling_words(sample: DataFrame, clean_words: int, chance: float = 0.05) -> tuple[list[str], list[str]]:
+    """All words that hardly any but toxic documents use, and ``clean_words`` others, drawn at random.
 
     A document counts once for a word, and documents with the same word before it count as one,
     so that copies, however many, do not make their words look telling. Toxic words need so many
     toxic documents that by chance ``chance`` words at most would have as many (Chernoff's bound).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple[int, str, str]] = []
         for batch in batches:
-            rows: list[tuple[int, str, str]] = []
             for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = [w.strip(MARKS) for w in text.as_py().lower().split()]
                 rows += [(toxic, w, b) for w, b in dict(zip(reversed(words), [*reversed(words[:-1]), ""])).items() if w]
-            columns = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.string(), pa.string()))],
-                                             ["toxic", "word", "before"])
+                if len(rows) > COUNTED:
+                    yield counted(rows)
+                    rows = []
+        yield counted(rows)
+
+    def counted(rows: list[tuple[int, str, str]]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.string(), pa.string()))],
+                                          ["toxic", "word", "before"])
 
     counts = cut_lineage(sample.select("toxic", "text").mapInArrow(run, "toxic int, word string, before string").distinct()
                          .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
@@ -177,8 +192,8 @@ def telling_words(sample: DataFrame, most: int, chance: float = 0.05) -> tuple[l
     surprise = F.col("toxic") * F.log(share * ((bad + good) / bad)) + F.when(
         F.col("clean") > 0, F.col("clean") * F.log((1 - share) * ((bad + good) / good))).otherwise(0.0)
     telling = (F.col("toxic") > 0) & (share >= max(TELLING, bad / (bad + good))) & (surprise >= math.log(words / chance))
-    toxic = counts.where(telling).orderBy(F.desc("toxic"), "word").limit(most).collect()
-    clean = counts.where((F.col("clean") > 0) & ~telling).orderBy(F.xxhash64("word"), "word").limit(most).collect()
+    toxic = counts.where(telling).orderBy(F.desc("toxic"), "word").collect()
+    clean = counts.where((F.col("clean") > 0) & ~telling).orderBy(F.xxhash64("word"), "word").limit(clean_words).collect()
     return [r["word"] for r in toxic], [r["word"] for r in clean]
 
 
@@ -191,15 +206,17 @@ def padded(word: str) -> list[str]:
     return [word, ".".join(word), word[:2] + "*" + word[2:], word[:3] + "-" + word[3:]]
 
 
-def train(labelled: DataFrame, most_documents: int = 20_000, most_words: int = 4_000, rounds: int = 3) -> Model | None:
+def train(labelled: DataFrame, most_documents: int = 20_000, clean_words: int = 4_000, rounds: int = 3) -> Model | None:
     """A model from ``labelled`` (text, toxic 0 or 1, at: any number that orders the rows at random).
 
-    Uses at most ``most_documents`` rows; none without a label. None if no word sets toxic ones apart.
+    The training sample is bounded: it has ``most_documents`` labelled rows, and of their clean words
+    ``clean_words`` at first; every round adds all those that the machine took for toxic. None if no word
+    sets toxic documents apart.
     """
     usable = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
     last = usable.select("at").orderBy("at").limit(most_documents).agg(F.max("at")).first()[0]
     sample = cut_lineage(usable.where(F.col("at") <= F.lit(last)).select("text", F.col("toxic").cast("int").alias("toxic")))
-    toxic, clean = telling_words(sample, most_words)
+    toxic, clean = telling_words(sample, clean_words)
     if not toxic or not clean:
         return None
     letters, counts = np.unique([c for w in (*toxic, *clean) for c in w if c.isalpha()], return_counts=True)
@@ -209,7 +226,7 @@ def train(labelled: DataFrame, most_documents: int = 20_000, most_words: int = 4
             symbols[ord(c)] = RARE + 1 + i
     kernel, hard = Kernel(symbols), []
     known = set(map(letters_of, toxic))
-    positive = [p for w in toxic for p in padded(w[:PART // 2])]
+    positive = [p for w in toxic for form in padded(w) for p in parts_of(form)]
     for _ in range(rounds):
         model = train_machine(kernel, positive, sorted({*(w[:PART] for w in clean), *hard}))
         found = [(r["toxic"], r["highest"], r["word"]) for r in score_words(sample, model, "toxic int").collect() if r["word"]]
