@@ -235,11 +235,21 @@ def train(labelled: DataFrame, most_documents: int = 20_000, clean_words: int =
 
 
 def calibrated(model: Model, highest: np.ndarray, toxic: np.ndarray) -> Model:
-    """``model`` with the logistic curve that fits the labels best, by Newton's method."""
-    x, w = np.c_[np.clip(highest, -2, 2), np.ones(len(highest))], np.array([model.slope, model.offset])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-x @ w))
-        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (p - toxic) + 0.01 * w)
+    """``model`` with the logistic curve that fits the labels best, by Newton's method.
+
+    Steps that would make the fit worse are halved, since full ones may run away where the labels are
+    nearly separable.
+    """
+    x, w = np.c_[np.clip(highest, -2, 2), np.ones(len(highest))], np.zeros(2)
+    loss = lambda w: np.logaddexp(0, np.where(toxic == 1, -1, 1) * (x @ w)).sum() + 0.005 * w @ w
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -500, 500)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (p - toxic) + 0.01 * w)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        w = w - step
+        if np.abs(step).max() < 1e-6:
+            break
     return model._replace(slope=float(w[0]), offset=float(w[1])) if w[0] > 0 else model
 
 
