@@ -17,6 +17,9 @@ from chatterlake.llm.spans import count_kind, listed, listed_sha256
 #: Put around matches, to split the text there. In texts it is read as the next character.
 MARK, INSTEAD = "\x01", "\x02"
 SPAN = "array<struct<start:int,end:int,text:string,before:string>>"
+#: Parts of a split text that are looked at together: an even number, so that a block starts between matches.
+BLOCK = 256
+BLOCKS = "array<struct<at:int,before:string,parts:array<string>>>"
 #: Characters before a span in which context words count.
 NEARBY = 40
 
@@ -51,19 +54,44 @@ def matches(text: Column, kind: Kind) -> Column:
     """Leftmost non-overlapping matches as structs of start, end, text and the NEARBY characters before."""
     parts = F.split(F.regexp_replace(text, F.lit(kind.pattern), F.lit(f"{MARK}$0{MARK}")), MARK, -1)
     nothing = F.array().cast(SPAN)
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"), F.lit("").alias("before"), nothing.alias("spans"))
 
     def step(seen: Column, part: Column) -> Column:
         end = seen["at"] + F.length(part)
         span = F.struct(seen["at"].alias("start"), end.alias("end"), part.alias("text"), seen["before"].alias("before"))
-        before = F.right(F.concat(seen["before"], F.right(part, F.lit(NEARBY))), F.lit(NEARBY))
-        return F.struct(end.alias("at"), (~seen["hit"]).alias("hit"), before.alias("before"),
+        return F.struct(end.alias("at"), (~seen["hit"]).alias("hit"), last_part(seen["before"], part).alias("before"),
                         F.when(seen["hit"], F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
-    found = F.aggregate(parts, start, step, lambda seen: seen["spans"])
+    def spans_of(block: Column) -> Column:
+        start = F.struct(block["at"].alias("at"), F.lit(False).alias("hit"), block["before"].alias("before"), nothing.alias("spans"))
+        return F.aggregate(block["parts"], start, step, lambda seen: seen["spans"])
+
+    # A lambda's argument is computed once; any other expression in it, for every element.
+    found = F.flatten(F.transform(F.flatten(F.transform(F.array(parts), blocks)), spans_of))
     return F.when(F.contains(text, F.lit(kind.hint)), found).otherwise(nothing)
 
 
+def last_part(before: Column, part: Column) -> Column:
+    return F.right(F.concat(before, F.right(part, F.lit(NEARBY))), F.lit(NEARBY))
+
+
+def blocks(parts: Column) -> Column:
+    """``parts`` in blocks of BLOCK, each with its place in the text and the characters before it.
+
+    Adding to an array copies it, so spans are gathered block by block: the work for a text grows with
+    the number of its matches, not with its square.
+    """
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(BLOCKS).alias("blocks"))
+
+    def step(seen: Column, block: Column) -> Column:
+        text = F.array_join(block, "")
+        own = F.struct(seen["at"].alias("at"), seen["before"].alias("before"), block.alias("parts"))
+        return F.struct((seen["at"] + F.length(text)).alias("at"), last_part(seen["before"], text).alias("before"),
+                        F.concat(seen["blocks"], F.array(own)).alias("blocks"))
+
+    cut = F.transform(F.sequence(F.lit(0), F.size(parts) - 1, F.lit(BLOCK)), lambda i: F.slice(parts, i + 1, F.lit(BLOCK)))
+    return F.aggregate(cut, start, step, lambda seen: seen["blocks"])
+
+
 def digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
