@@ -17,6 +17,7 @@ from chatterlake.operators.reading_order import reading_order
 from chatterlake.operators.threads import flatten_comment_tree, reddit_comments, thread_subtree_sizes as subtree_sizes
 from chatterlake.plans import jobs, runs
 from chatterlake.plans import reports as r
+from chatterlake.plans.relabel import relabel
 from chatterlake.plans.warehouse import Warehouse
 from chatterlake.sources import reddit, youtube
 from chatterlake.sources.landing import Landing
@@ -262,6 +263,25 @@ def sentiment_shift_alerts(spark, root, min_rise: float = 0.2):
     return runs.sentiment_shift_alerts(streamed_warehouse(spark, root), min_rise)
 
 
+def relabel_warehouse(spark, root, models=None, run_ts=jobs.DEFAULT_RUN_TS):
+    """Old and new labels of every comment of an incrementally loaded warehouse after a change of models."""
+    from chatterlake.streaming.increment import run_increment
+
+    land = Landing(spark, root)
+    wh = catalog.warehouse_for(spark, "relabelled", root)
+    loaded = jobs.fit_models(land)
+    run_increment(spark, land, wh, models=loaded)
+    return relabel(wh, models or loaded, run_ts)
+
+
+def thread_activity_stream(spark, root):
+    """Replies per hour of every thread, kept up to date as comments stream in."""
+    from chatterlake.session import scratch_dir
+    from chatterlake.streaming.activity import thread_activity
+
+    return thread_activity(spark, Landing(spark, root), scratch_dir(spark, "activity"))
+
+
 def stream_new_users(spark, root):
     """First-time commenters detected as landed rows stream in."""
     from chatterlake.session import scratch_dir

@@ -20,14 +20,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chatterlake.functions.text import clean_text
-from chatterlake.operators.forest import COLUMNS as FOREST_COLUMNS
-from chatterlake.operators.forest import FOREST_SCHEMA, grow
+from chatterlake.operators.forest import grow
 from chatterlake.operators.history import changes, forum_states, video_states
 from chatterlake.operators.language import label_language
 from chatterlake.operators.selection import (
@@ -41,6 +38,7 @@ from chatterlake.sources.landing import Landing
 from chatterlake.sources.reddit import reddit_posts
 from chatterlake.sources.schemas import LANDED, LANDING_TIME
 from chatterlake.sources.youtube import youtube_videos
+from chatterlake.streaming.appended import Appended
 
 STREAMED = list(LANDING_TIME)
 # Columns whose change makes a stored comment or post be written again.
@@ -65,10 +63,11 @@ class Snapshot(Landing):
         return self.frames[table]
 
 
-def landed_stream(spark: SparkSession, land: Landing, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed tables as one stream of (src, landed_at, payload JSON), schemas declared."""
+def landed_stream(spark: SparkSession, land: Landing, max_files_per_trigger: int | None = None,
+                  tables: list[str] = STREAMED) -> DataFrame:
+    """Landed tables as one stream of (src, landed_at, payload JSON), schemas declared."""
     parts = []
-    for table in STREAMED:
+    for table in tables:
         reader = spark.readStream.schema(LANDED[table])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -95,30 +94,12 @@ class Incremental:
         self.wh = wh
         self.models = models
         self.run_hour = run_hour
-
-    def _stored(self, name: str, schema: str | T.StructType, batch_id: int) -> DataFrame:
-        """What micro-batches up to ``batch_id`` have appended to a table of the loader's own."""
-        if isinstance(schema, T.StructType):
-            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        try:
-            rows = self.spark.read.schema(f"{schema}, batch long").parquet(f"{self.wh.root}/_{name}")
-        except AnalysisException:
-            rows = self.spark.createDataFrame([], f"{schema}, batch long")
-        return rows.where(F.col("batch") <= batch_id)
-
-    def _store(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{self.wh.root}/_{name}")
+        self.own = Appended(spark, wh.root)
 
     def history(self, table: str, batch_id: int) -> DataFrame:
         """The rows of ``table`` landed up to a micro-batch, each with its run in ``tick``."""
-        schema = T.StructType([*LANDED[table].fields, T.StructField("tick", T.LongType())])
-        return self._stored(f"landed/{table}", schema, batch_id).drop("batch")
-
-    def forest(self, batch_id: int) -> DataFrame:
-        """Every known comment node at its latest place."""
-        rows = self._stored("forest", FOREST_SCHEMA, batch_id)
-        rest = [c for c in FOREST_COLUMNS if c != "id"]
-        return rows.groupBy("id").agg(*[F.max_by(c, "batch").alias(c) for c in rest]).select(*FOREST_COLUMNS)
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LANDED[table].fields)
+        return self.own.rows(f"landed/{table}", f"{fields}, tick long", batch_id).drop("batch")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch to the landed history, then load every landing day it holds."""
@@ -127,7 +108,7 @@ class Incremental:
         fresh = {}
         for table in STREAMED:
             fresh[table] = batch.where(F.col("src") == table).select(F.from_json("payload", LANDED[table]).alias("r"), "tick").select("r.*", "tick")
-            self._store(f"landed/{table}", fresh[table], batch_id)
+            self.own.add(f"landed/{table}", fresh[table], batch_id)
         ticks = sorted(r["tick"] for r in batch.select("tick").distinct().collect())
         if ticks:
             self.run_days(ticks, fresh, batch_id)
@@ -145,11 +126,11 @@ class Incremental:
         days = [dt.date(1970, 1, 1) + dt.timedelta(days=t - first) for t in ticks]
 
         posts = cut_lineage(self._posts_of(days, batch_id).withColumn("day", F.col("run_date")).withColumn("run_id", run_id))
-        found = self._stored("found", FOUND_SCHEMA, batch_id - 1).groupBy("platform_id", "post_id").agg(F.min("found").alias("found"))
+        found = self.own.rows("found", FOUND_SCHEMA, batch_id - 1).groupBy("platform_id", "post_id").agg(F.min("found").alias("found"))
         new = posts.groupBy("platform_id", "post_id").agg((F.min(F.datediff("run_date", F.lit("1970-01-01"))) + first).cast("long").alias("found")) \
             .join(found, ["platform_id", "post_id"], "left_anti")
         new = cut_lineage(new)
-        self._store("found", new, batch_id)
+        self.own.add("found", new, batch_id)
         found = found.unionByName(new)
 
         states = cut_lineage(self._forum(fresh, new, found, batch_id).unionByName(self._videos(fresh, new, found, batch_id))
@@ -178,9 +159,9 @@ class Incremental:
     def _forum(self, fresh: dict[str, DataFrame], new: DataFrame, found: DataFrame, batch_id: int) -> DataFrame:
         """States of the forum comments that the micro-batch may have changed, and of their parents."""
         nodes = fresh["reddit_comment_nodes"]
-        before = cut_lineage(self.forest(batch_id - 1))
+        before = cut_lineage(self.own.forest(batch_id - 1))
         moved = grow(before, nodes)
-        self._store("forest", moved, batch_id)
+        self.own.add("forest", moved, batch_id)
         forest = before.join(moved.select("id"), "id", "left_anti").unionByName(moved).where("top IS NULL")
         posts = new.where("platform_id = 1").select("post_id")
         ids = nodes.select("id").union(moved.where("top IS NULL").select("id")).union(forest.join(posts, "post_id", "left_semi").select("id"))
