@@ -266,10 +266,13 @@ def label_sentiment(spark, root):
     return sentiment.label_sentiment(c).select("platform_id", "id", "sentiment", "sentiment_score")
 
 
-def truncate_tokens(spark, root, max_tokens: int = sentiment.MAX_TOKENS):
-    """The part of each cleaned comment and its context that the sentiment model gets to read."""
+def truncate_tokens(spark, root, max_tokens: int = sentiment.MAX_TOKENS, model=None):
+    """The part of each cleaned comment and its context that the sentiment model gets to read.
+
+    Tokens are those of ``model``'s own tokenizer, if it brings one.
+    """
     c = comments_of(_land(spark, root)).withColumn("body", clean_text(F.col("body")))
-    return sentiment.model_inputs(c, max_tokens=max_tokens).select("platform_id", "id", "model_text", "tokens", "truncated")
+    return sentiment.model_inputs(c, model, max_tokens=max_tokens).select("platform_id", "id", "model_text", "tokens", "truncated")
 
 
 # ---- star schema -----------------------------------------------------------------------------

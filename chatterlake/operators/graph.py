@@ -88,16 +88,15 @@ def pagerank(verts: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
              max_rounds: int = 1000, check_every: int = 10) -> DataFrame:
     """Weighted PageRank per platform; dangling rank is spread evenly. Scores sum to 1 a platform.
 
-    Iterates r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + D/N). Every score is at least
-    (1-d)/N and the remaining error is at most d/(1-d) times a round's total change, so rounds
-    stop once that bound is below ``rel_tol`` of the smallest possible score on every platform.
+    Iterates r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + D/N). What is left of the error is
+    about d/(1-d) times a round's change, so rounds stop once no score changes by more than
+    ``rel_tol`` of itself over that factor. The rule is the same for graphs of every size.
     Every round is written to the checkpoint folder (a round uses the previous ranks three
     times, so chaining unwritten rounds would grow the plan exponentially); the stopping bound
     is checked every ``check_every`` rounds.
     """
     n = verts.groupBy("platform_id").agg(F.count("*").alias("n"))
-    n_max = n.agg(F.max("n")).first()[0] or 1
-    tol = rel_tol * ((1 - damping) / n_max) * ((1 - damping) / damping) / 10
+    tol = rel_tol * (1 - damping) / damping / 10
     out_w = edges.groupBy("platform_id", "src").agg(F.sum("weight").alias("W"))
     norm = cut_lineage(edges.join(out_w, ["platform_id", "src"]).select(
         "platform_id", "src", "dst", (F.col("weight") / F.col("W")).alias("p")))
@@ -120,8 +119,7 @@ def pagerank(verts: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
             )
             rank = cut_lineage(rank)
             rounds += 1
-        delta = rank.groupBy("platform_id").agg(F.sum(F.abs(F.col("r") - F.col("r_prev"))).alias("d")) \
-            .agg(F.max("d")).first()[0] or 0.0
+        delta = rank.agg(F.max(F.abs(F.col("r") - F.col("r_prev")) / F.col("r"))).first()[0] or 0.0
         if delta < tol:
             break
     else:

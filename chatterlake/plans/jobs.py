@@ -88,7 +88,8 @@ def video_comments(land: Landing, k: int = 100) -> DataFrame:
     r_items = yt.reply_items(reply_pages)
     threads = yt.threads_from_items(t_items)
     replies = yt.replies_from_items(r_items)
-    capped = top_comments_per_video(thread_pages, reply_pages, threads, replies, t_items, r_items, k)
+    # Used three times below, so it is written once.
+    capped = cut_lineage(top_comments_per_video(thread_pages, reply_pages, threads, replies, t_items, r_items, k))
     kept_threads = capped.where(F.col("depth") == 0)
     kept_replies = yt.replies_for_threads(capped.where(F.col("depth") == 1), kept_threads)
     return yt.union_youtube(kept_threads, kept_replies)
@@ -235,6 +236,8 @@ def daily_runs(wh: Warehouse, kind: str, posts: DataFrame, labelled: DataFrame,
     if rejects is not None:
         rejects = cut_lineage(rejects.withColumn("run_id", run_of))
         ids = ids.union(rejects.select("run_id"))
+    # A day that has no rows any more loses its earlier output, too.
+    ids = ids.union(wh.commits().where(F.col("run_id").startswith(f"{kind}-")).select("run_id"))
     run_ids = sorted({r["run_id"] for r in ids.distinct().collect()})
     if run_ids:
         version = as_of_for(F.col("run_date"))
