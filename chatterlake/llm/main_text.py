@@ -26,9 +26,9 @@ from chatterlake.llm.page_layouts import labelled_page
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q "
                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is never shown as text.
 #: Elements that can stand in a head; any other ends a head that was left open.
 IN_HEAD = frozenset("head title base link meta style script noscript template".split())
+#: Elements whose content is never shown as text.
 SILENT = frozenset("head script style noscript template title svg iframe object select textarea button option".split())
 #: An element that starts ends an open one of these; the search for it stops at an element that holds blocks.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -38,7 +38,7 @@ NAMES = {
     "text": ("content", "article", "post", "entry", "story", "main", "text", "body"),
     "menu": ("nav", "menu", "breadcrumb", "links", "tabs", "pagination"),
     "frame": ("header", "masthead", "top", "logo", "footer", "copyright", "legal", "bottom"),
-    "side": ("side", "aside", "widget", "related", "popular", "rail", "more", "recommend"),
+    "side": ("side", "aside", "widget", "related", "popular", "rail", "recommend"),
     "notice": ("notice", "cookie", "consent", "alert", "newsletter", "popup", "disclaimer", "banner", "modal"),
     "advert": ("ad", "ads", "advert", "sponsor", "promo"),
     "form": ("search", "login", "subscribe", "form", "share"),
@@ -70,20 +70,22 @@ class Page(HTMLParser):
         #: Texts with their node; a new block begins where the number of the block changes.
         self.texts: list[tuple[int, int, str]] = []
         self.open, self.block, self.silent, self.links = [0], 0, "", 0
-        #: Whether the silent element stands in a head.
-        self.in_head = False
+        #: Whether the silent element stands in a head, and the elements that are open in it, itself first.
+        self.in_head, self.hidden = False, []
         self.feed(markup)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.silent:
             if self.silent == "head" and tag in IN_HEAD & SILENT - {"head"}:
-                self.silent, self.in_head = tag, True
+                self.silent, self.in_head, self.hidden = tag, True, []
+            if self.silent != "head" and tag not in VOID:
+                self.hidden.append(tag)
             if tag != "body" and (self.silent != "head" or tag in IN_HEAD):
                 return
             self.silent, self.in_head = "", False
         if tag in SILENT:
-            self.silent = tag
+            self.silent, self.hidden = tag, [tag]
         elif tag == "a":
             self.links = 1
         elif tag == "br":
@@ -116,11 +118,19 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
-            if tag == "head" and self.in_head:
+            if tag == "head" and (self.in_head or self.silent == "head"):
                 self.silent, self.in_head = "", False
-            elif tag == self.silent:
-                self.silent, self.in_head = "head" if self.in_head else "", False
-            return
+                return
+            if self.silent == "head":
+                return
+            if tag in self.hidden:
+                del self.hidden[len(self.hidden) - 1 - self.hidden[::-1].index(tag):]
+                if not self.hidden:
+                    self.silent, self.in_head = "head" if self.in_head else "", False
+                return
+            if self.in_head or tag in INLINE or tag not in {self.tags[i] for i in self.open}:
+                return
+            self.silent = ""  # the element was left open, but the one around it ends here
         if tag == "a":
             self.links = 0
         if tag not in INLINE:
