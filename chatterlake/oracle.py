@@ -16,7 +16,7 @@ from chatterlake.operators.threads import (
 )
 from chatterlake.plans.reports import (
     COMMENT_REVISIONS_SQL, COPYPASTA_TEXTS_SQL, DELETED_COMMENT_SHARE_SQL, ORPHAN_REPLIES_SQL, HOURLY_ACTIVITY_SQL, KEYWORD_TREND_SQL,
-    LATE_ARRIVALS_SQL, POST_ENGAGEMENT_SQL, RECRAWL_PLAN_SQL, REPLY_LATENCY_SQL, SEARCH_OVERLAP_SQL,
+    EMERGING_WORDS_SQL, LATE_ARRIVALS_SQL, POST_ENGAGEMENT_SQL, RECRAWL_PLAN_SQL, REPLY_LATENCY_SQL, SEARCH_OVERLAP_SQL,
     THREAD_DEPTH_PROFILE_SQL, TOP_AUTHORS_SQL, USER_ACTIVITY_SQL, VIDEO_COMMENT_COVERAGE_SQL,
 )
 from chatterlake.plans.star import (
@@ -81,6 +81,7 @@ ORACLE_SQL = {
     "orphan_replies": ORPHAN_REPLIES_SQL,
     "copypasta_texts": COPYPASTA_TEXTS_SQL,
     "validate_landing": VALIDATE_LANDING_SQL,
+    "emerging_words": EMERGING_WORDS_SQL,
     "recrawl_plan": RECRAWL_PLAN_SQL,
     "search_posts": SEARCH_POSTS_SQL,
     "reddit_posts_backfill": REDDIT_POSTS_BACKFILL_SQL,

@@ -414,6 +414,34 @@ def word_sentiment(star: DataFrame) -> DataFrame:
     return found.groupBy("platform_id", "word").agg(F.count("*").alias("comments"), *labels)
 
 
+def _day_words(comments: DataFrame) -> DataFrame:
+    """(platform_id, day, word), each word of a comment once."""
+    words = F.regexp_extract_all("comment_text", F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return comments.select("platform_id", "day", F.explode(F.array_distinct(F.transform(words, F.lower))).alias("word"))
+
+
+def emerging_words(comments: DataFrame, terms: DataFrame, min_comments: int = 10, min_rise: int = 3) -> DataFrame:
+    """Words whose share of a day's comments is ``min_rise`` times that of the seven days before, or more.
+
+    ``comments`` has platform_id, timestamp and comment_text; those without a time are left out. Days
+    with more comments than the week before are too, since nothing is known of what is usual.
+    ``searched`` tells whether a search term of the platform has the word already.
+    """
+    dated = comments.where("timestamp IS NOT NULL").withColumn("day", F.to_date("timestamp"))
+    number = F.datediff("day", F.lit("1970-01-01"))
+    week = lambda *key: Window.partitionBy(*key).orderBy(number).rangeBetween(-7, -1)  # one row for each day and key
+    days = dated.groupBy("platform_id", "day").agg(F.count("*").alias("all")).withColumn("past_all", F.sum("all").over(week("platform_id")))
+    found = _day_words(dated).groupBy("platform_id", "day", "word").agg(F.count("*").alias("comments")).withColumn(
+        "past_comments", F.coalesce(F.sum("comments").over(week("platform_id", "word")), F.lit(0)).cast("long"))
+    wide = lambda c: F.col(c).cast("decimal(18,0)")  # products of counts stay exact
+    risen = found.where(F.col("comments") >= min_comments).join(days.where("past_all >= `all`"), ["platform_id", "day"]).where(
+        wide("comments") * wide("past_all") >= wide("past_comments") * wide("all") * min_rise)
+    known = _day_words(terms.select("platform_id", F.lit(None).alias("day"), F.col("term").alias("comment_text"))).select(
+        "platform_id", "word", F.lit(True).alias("searched")).distinct()
+    return risen.join(known, ["platform_id", "word"], "left").select(
+        "platform_id", "day", "word", "comments", "past_comments", F.coalesce("searched", F.lit(False)).alias("searched"))
+
+
 def recrawl_plan(posts: DataFrame, nodes: DataFrame, thread_pages: DataFrame, reply_pages: DataFrame, threads: DataFrame) -> DataFrame:
     """What the next collection must fetch, for ``posts`` (platform_id, post_id): one row for each
     target and reason.
@@ -630,3 +658,20 @@ wanted AS (
 SELECT platform_id, post_id, target_id, reason FROM wanted SEMI JOIN posts USING (platform_id, post_id)
 WHERE platform_id = 1 OR post_id NOT IN (SELECT video_id FROM pages WHERE error_reason = 'commentsDisabled')
 """
+
+# Words that rise to three times their share of the week before, in ten or more comments of a day.
+EMERGING_WORDS_SQL = r"""
+WITH c AS (SELECT platform_id, id, CAST("timestamp" AS DATE) AS day, """ + _clean_sql("body") + r""" AS t
+           FROM (""" + UNION_PLATFORMS_SQL + r""") WHERE "timestamp" IS NOT NULL),
+w AS (SELECT platform_id, day, word, count(*) AS n FROM (
+        SELECT DISTINCT platform_id, day, id, lower(unnest(regexp_extract_all(t, '[\p{L}\p{Nd}]+'))) AS word FROM c) GROUP BY ALL),
+d AS (SELECT platform_id, day, count(*) AS n FROM c GROUP BY ALL),
+past AS (SELECT a.platform_id, a.day, a.n, sum(b.n) AS p FROM d a JOIN d b ON a.platform_id = b.platform_id
+         AND b.day BETWEEN a.day - 7 AND a.day - 1 GROUP BY ALL),
+known AS (SELECT DISTINCT platform_id, lower(unnest(regexp_extract_all(term, '[\p{L}\p{Nd}]+'))) AS word FROM search_terms),
+pw AS (SELECT a.platform_id, a.day, a.word, a.n, coalesce(sum(b.n), 0) AS p FROM w a LEFT JOIN w b
+       ON a.platform_id = b.platform_id AND a.word = b.word AND b.day BETWEEN a.day - 7 AND a.day - 1 WHERE a.n >= 10 GROUP BY ALL)
+SELECT pw.platform_id, pw.day, pw.word, pw.n, CAST(pw.p AS BIGINT), k.word IS NOT NULL
+FROM pw JOIN past USING (platform_id, day) LEFT JOIN known k ON k.platform_id = pw.platform_id AND k.word = pw.word
+WHERE past.p >= past.n AND pw.n * past.p >= 3 * pw.p * past.n
+"""

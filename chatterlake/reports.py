@@ -218,6 +218,12 @@ def word_sentiment(spark, root):
     return r.word_sentiment(_star(spark, root))
 
 
+def emerging_words(spark, root, min_comments: int = 10, min_rise: int = 3):
+    """Words that suddenly turn up in far more comments than in the week before."""
+    c = _comments(spark, root).withColumn("comment_text", clean_text(F.col("body")))
+    return r.emerging_words(c, Landing(spark, root).read("search_terms"), min_comments, min_rise)
+
+
 def recrawl_plan(spark, root):
     """What the next collection must fetch again or for the first time."""
     land = Landing(spark, root)
