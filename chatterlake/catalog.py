@@ -19,7 +19,7 @@ from chatterlake.functions.text import clean_text
 from chatterlake.functions.timefmt import (
     day_of_week, epoch_to_timestamp, strict_timestamp, time_id, timestamp_text,
 )
-from chatterlake.operators import language, selection, sentiment, threads
+from chatterlake.operators import language, polarity, selection, sentiment, threads
 from chatterlake.plans import jobs, star
 from chatterlake.plans.warehouse import Warehouse
 from chatterlake.session import scratch_dir
@@ -266,6 +266,11 @@ def label_sentiment(spark, root):
     return sentiment.label_sentiment(c).select("platform_id", "id", "sentiment", "sentiment_score")
 
 
+def train_sentiment_model(spark, root, praise: tuple[str, ...] = polarity.PRAISE, complaint: tuple[str, ...] = polarity.COMPLAINT):
+    """How much each word of the comments praises or complains, learned from a few known words."""
+    return polarity.learn_polarity(clean_comments(spark, root), praise, complaint)
+
+
 def truncate_tokens(spark, root, max_tokens: int = sentiment.MAX_TOKENS, model=None):
     """The part of each cleaned comment and its context that the sentiment model gets to read.
 
