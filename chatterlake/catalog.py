@@ -23,9 +23,10 @@ from chatterlake.operators import language, polarity, selection, sentiment, thre
 from chatterlake.plans import jobs, star
 from chatterlake.plans.warehouse import Warehouse
 from chatterlake.session import scratch_dir
-from chatterlake.sources import reddit, youtube
+from chatterlake.sources import json_lines, reddit, youtube
 from chatterlake.sources.landing import Landing
 from chatterlake.sources.reddit import REDDIT_COMMENTS_SQL
+from chatterlake.sources.schemas import LANDING_TIME
 from chatterlake.sources.youtube import UNION_YOUTUBE_SQL
 from chatterlake.operators.selection import DEDUP_POSTS_SQL
 
@@ -174,6 +175,12 @@ def comments_for_posts(spark, root):
     return selection.comments_for_posts(comments_of(land), dedup_hits(land))
 
 
+def comments_from_lines(spark, lines_root):
+    """Comments of the selected posts, read from responses landed as lines of JSON text."""
+    land = json_lines.land_lines(spark, lines_root, scratch_dir(spark, "json-landing"), tuple(LANDING_TIME))
+    return selection.comments_for_posts(comments_of(land), dedup_hits(land))
+
+
 def replies_for_threads(spark, root):
     """Replies whose thread is kept and reports at least one reply."""
     land = _land(spark, root)

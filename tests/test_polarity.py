@@ -37,8 +37,8 @@ def test_opinions_are_learned_in_every_language(spark):
     assert polarity["good"] == 1 and polarity["malo"] == -1
 
     replies = spark.createDataFrame(
-        [(1, "a", None, "superb and neat"), (1, "b", None, "Feo, roto"), (1, "c", None, "the case"), (1, "d", None, None)],
-        "platform_id int, id string, parent_id string, body string")
+        [(1, i, None, 0, None, None, body) for i, body in (("a", "superb and neat"), ("b", "Feo, roto"), ("c", "the case"), ("d", None))],
+        "platform_id int, id string, parent_id string, depth int, author string, timestamp timestamp, body string")
     labels = {r["id"]: r["sentiment"] for r in label_sentiment(replies, learned_model(learned)).collect()}
     assert labels == {"a": "positive", "b": "negative", "c": "neutral", "d": "neutral"}
 
