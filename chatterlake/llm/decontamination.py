@@ -3,7 +3,8 @@
 Documents are read in shards of bounded size. A shard's texts become one sequence of word
 numbers, and its suffixes are sorted into a suffix array. Every suffix of the benchmark items is
 then looked up by binary search, which gives all verbatim occurrences of its first words and
-their places. Benchmark items go to the tasks in blocks of bounded size, one after another, so
+their places. The suffixes found on both sides are then sorted together, where neighbours share
+the most words, which gives the longest verbatim match at every place. Benchmark items go to the tasks in blocks of bounded size, one after another, so
 neither side has to fit into memory. Suffixes that start with two words that stand next to each
 other in no benchmark item cannot match and are left out of the array.
 """
@@ -40,6 +41,11 @@ class Block(NamedTuple):
     singles: np.ndarray
     #: By window length: the distinct windows as sort keys, and the items of each.
     windows: dict[int, tuple[np.ndarray, list[list[str]]]]
+    #: For every word of the items, laid end to end with a gap, the full window that starts there, or -1.
+    window_at: np.ndarray
+    #: The items, and where each begins in ``window_at``.
+    item_ids: list[str]
+    begins: np.ndarray
 
 
 def keys_of(numbers: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -53,14 +59,15 @@ def keys_of(numbers: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
 def prepare_block(items: list[tuple[str, str]], window: int) -> Block:
     vocabulary: dict[bytes, int] = {}
     found: dict[int, dict[bytes, list[str]]] = {}
-    pairs, singles = set(), set()
+    pairs, singles, texts = set(), set(), []
     for item_id, text in items:
         numbers = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)], np.int64)
         if not len(numbers):
             continue
         length = min(window, len(numbers))
+        texts.append((item_id, numbers))
         if length == 1:
-            singles.add(int(numbers[0]))
+            singles.update(numbers.tolist())
         else:
             starts = numbers[:len(numbers) - length + 1]
             pairs.update((starts << 32 | numbers[1:len(starts) + 1]).tolist())
@@ -71,15 +78,68 @@ def prepare_block(items: list[tuple[str, str]], window: int) -> Block:
     for length, by_key in found.items():
         keys = sorted(by_key)
         windows[length] = np.array(keys, f"S{4 * length}"), [by_key[k] for k in keys]
-    return Block(vocabulary, np.array(sorted(pairs), np.int64), np.array(sorted(singles), np.int64), windows)
+    begins = np.cumsum([0, *(len(numbers) + 1 for _, numbers in texts)])
+    window_at = np.full(begins[-1], -1)
+    for start, (_, numbers) in zip(begins.tolist(), texts):
+        if len(numbers) >= window:
+            at = np.arange(len(numbers) - window + 1)
+            window_at[start + at] = np.searchsorted(windows[window][0], keys_of(numbers, at, window))
+    return Block(vocabulary, np.array(sorted(pairs), np.int64), np.array(sorted(singles), np.int64), windows,
+                 window_at, [item_id for item_id, _ in texts], begins[:-1])
+
+
+def longest_matches(at: np.ndarray, windows: np.ndarray, item_at: np.ndarray, item_windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every place in documents, how many windows in a row match an item's, and where in the items.
+
+    Places are ascending and come with the number of the window that starts there; every window of
+    a document stands in an item too. All suffixes are sorted by doubling: each level
+    ranks them by twice as many windows as the one before.
+    """
+    here = len(at)
+    places = np.concatenate([at, item_at + (at[-1] + 2 if here else 0)])
+    ranks, follower = [np.concatenate([windows, item_windows])], []
+    while True:
+        goal = places + (1 << len(follower))
+        after = np.minimum(np.searchsorted(places, goal), len(places) - 1)
+        after = np.where(places[after] == goal, after, -1)
+        follower.append(after)
+        if (after < 0).all():
+            break
+        both = ranks[-1] * (len(places) + ranks[-1].max() + 2) + np.where(after < 0, 0, ranks[-1][after] + 1)
+        ranks.append(np.unique(both, return_inverse=True)[1])
+    # An unbroken row of windows ends before the next place that doesn't follow directly.
+    ends = np.append(np.flatnonzero(np.diff(places) != 1), len(places) - 1)
+    row = ends[np.searchsorted(ends, np.arange(here))] - np.arange(here) + 1
+    order = np.argsort(ranks[-1], kind="stable")
+    is_item, slots = order >= here, np.arange(len(order))
+    best, source = np.zeros(here, np.int64), np.zeros(here, np.int64)
+    before = np.maximum.accumulate(np.where(is_item, slots, -1))
+    behind = np.minimum.accumulate(np.where(is_item, slots, len(order))[::-1])[::-1]
+    for near in (before, behind):
+        real = ~is_item & (near >= 0) & (near < len(order))
+        mine, other = order[real], order[near[real]]
+        a, b, same = mine, other, np.zeros(len(mine), np.int64)
+        for level in range(len(ranks) - 1, -1, -1):
+            equal = (a >= 0) & (b >= 0) & (ranks[level][a] == ranks[level][b])
+            same += equal * (1 << level)
+            a, b = np.where(equal, follower[level][a], a), np.where(equal, follower[level][b], b)
+        same = np.minimum(same, row[mine])
+        better = same > best[mine]
+        best[mine[better]], source[mine[better]] = same[better], other[better] - here
+    return best, source
 
 
 class Hits(NamedTuple):
-    """Occurrences in a shard: where each starts, how many words it has, which items hold it."""
+    """Occurrences in a shard: where each starts, how many words it has, which items hold it.
+
+    ``reach`` is the number of words of the longest match that starts there, ``source`` an item with it.
+    """
 
     at: np.ndarray
     length: np.ndarray
     items: list[list[str]]
+    reach: np.ndarray
+    source: list[str]
 
 
 def search(shard: list[list[bytes]], block: Block, window: int) -> Hits:
@@ -99,36 +159,58 @@ def search(shard: list[list[bytes]], block: Block, window: int) -> Hits:
     suffixes = keys_of(numbers, starts, window)
     order = np.argsort(suffixes, kind="stable")
     suffixes, starts = suffixes[order], starts[order]
-    at, lengths, items = [], [], []
+    at, lengths, items, reach, source = [], [], [], [], []
     for length, (keys, owners) in block.windows.items():
         # All suffixes that begin with a key lie between the key followed by the least and by the greatest words.
         low = np.searchsorted(suffixes, keys.astype(f"S{4 * window}"))
         last = np.array([k.ljust(4 * length, b"\0") + b"\xff" * 4 * (window - length) for k in keys.tolist()], f"S{4 * window}")
         high = np.searchsorted(suffixes, last, side="right")
-        for i in np.flatnonzero(high > low):
-            at.append(starts[low[i]:high[i]])
-            lengths.append(np.full(high[i] - low[i], length))
-            items += [owners[i]] * int(high[i] - low[i])
-    return Hits(np.concatenate(at or [starts[:0]]), np.concatenate(lengths or [starts[:0]]), items)
+        found = np.flatnonzero(high > low)
+        if not len(found):
+            continue
+        places = np.concatenate([starts[low[i]:high[i]] for i in found])
+        windows = np.repeat(found, high[found] - low[found])
+        order = np.argsort(places)
+        places, windows = places[order], windows[order]
+        at.append(places)
+        lengths.append(np.full(len(places), length))
+        items += [owners[i] for i in windows.tolist()]
+        if length == window:
+            item_at = np.flatnonzero(np.isin(block.window_at, found))
+            rows, where = longest_matches(places, windows, item_at, block.window_at[item_at])
+            reach.append(rows + window - 1)
+            source += [block.item_ids[i] for i in (np.searchsorted(block.begins, item_at[where], side="right") - 1).tolist()]
+        else:
+            reach.append(lengths[-1])
+            source += [owners[i][0] for i in windows.tolist()]
+    nothing = [starts[:0]]
+    return Hits(np.concatenate(at or nothing), np.concatenate(lengths or nothing), items, np.concatenate(reach or nothing), source)
 
 
 def judge(shard: list[list[bytes]], blocks: Iterator[Block], window: int) -> list[tuple]:
-    """Per document: words, hit words, items, and the hit stretches as (start, end) in words."""
+    """Per document: words, hit words, items, the hit stretches as (start, end) in words, and the longest match."""
     offsets = np.cumsum([0, *(len(words) + window for words in shard)])
     touched = np.zeros(offsets[-1] + 1, np.int32)
     items: list[set[str]] = [set() for _ in shard]
+    longest: list[tuple | None] = [None] * len(shard)
     for block in blocks:
         hits = search(shard, block, window)
         np.add.at(touched, hits.at, 1)
         np.add.at(touched, hits.at + hits.length, -1)
-        for d, owners in zip((np.searchsorted(offsets, hits.at, side="right") - 1).tolist(), hits.items):
+        owner = np.searchsorted(offsets, hits.at, side="right") - 1
+        for d, owners in zip(owner.tolist(), hits.items):
             items[d].update(owners)
+        order = np.lexsort((hits.at, -hits.reach, owner))
+        for i in order[np.flatnonzero(np.diff(owner[order], prepend=-1))].tolist():
+            d, start = int(owner[i]), int(hits.at[i] - offsets[owner[i]])
+            if longest[d] is None or (-hits.reach[i], start) < (longest[d][0] - longest[d][1], longest[d][0]):
+                longest[d] = (start, start + int(hits.reach[i]), hits.source[i])
     covered = np.cumsum(touched) > 0
     rows = []
     for d, words in enumerate(shard):
         edges = np.flatnonzero(np.diff(covered[offsets[d]:offsets[d] + len(words)].astype(np.int8), prepend=0, append=0))
         spans = [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2])]
-        rows.append((len(words), sum(b - a for a, b in spans), sorted(items[d]), spans))
+        rows.append((len(words), sum(b - a for a, b in spans), sorted(items[d]), spans, longest[d]))
     return rows
 
 
@@ -145,12 +227,13 @@ def benchmark_blocks(benchmark: DataFrame, window: int) -> list:
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_words, n_hit, items and spans.
+    """Per row of ``docs``: doc_id, n_words, n_hit, items, spans and longest.
 
     A word is hit if it lies in a passage of ``window`` words that also stands in a benchmark
     item; an item with fewer words counts as one passage. ``items`` lists the items found,
-    ``spans`` the hit stretches as word positions (end exclusive); the longest span is the
-    longest stretch taken over from the benchmark. Null and empty texts have no words. Repeated
+    ``spans`` the hit stretches as word positions (end exclusive). ``longest`` is the longest
+    passage that one item has word for word, the first of several, with one such item; null
+    without hits. Null and empty texts have no words. Repeated
     documents are judged each; repeated or null items change nothing. Columns besides doc_id,
     text and item_id are ignored; an empty benchmark hits nothing.
     """
@@ -158,11 +241,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out(ids: list, shard: list[list[bytes]]) -> pa.RecordBatch:
-            columns = zip(*judge(shard, (b.value for b in blocks), window))
-            types = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
+            *columns, longest = zip(*judge(shard, (b.value for b in blocks), window))
+            types = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])),
+                     pa.struct([("start", pa.int64()), ("end", pa.int64()), ("item_id", pa.string())])]
+            to_struct = lambda row: row and dict(zip(("start", "end", "item_id"), row))
             return pa.RecordBatch.from_arrays(
-                [pa.array(ids, id_type), *(pa.array(list(c), t) for c, t in zip(columns, types))],
-                ["doc_id", "n_words", "n_hit", "items", "spans"])
+                [pa.array(ids, id_type), *(pa.array(list(c), t) for c, t in zip([*columns, map(to_struct, longest)], types))],
+                ["doc_id", "n_words", "n_hit", "items", "spans", "longest"])
 
         ids, shard, size = [], [], 0
         for batch in batches:
@@ -179,7 +264,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Da
 
     kind = docs.select("doc_id").schema[0].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_words long, n_hit long, items array<string>, spans array<struct<start:long,end:long>>")
+        run, f"doc_id {kind}, n_words long, n_hit long, items array<string>, "
+             "spans array<struct<start:long,end:long>>, longest struct<start:long,end:long,item_id:string>")
 
 
 def contaminated(share: int = 20):
@@ -199,4 +285,5 @@ def benchmark_overlap(spark, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
         contaminated().alias("contaminated"),
-        F.array_max(F.transform("spans", lambda s: s["end"] - s["start"])).alias("longest_match"))
+        (F.col("longest.end") - F.col("longest.start")).alias("longest_match"), F.col("longest.start").alias("longest_start"),
+        F.col("longest.item_id").alias("longest_item"))
