@@ -17,6 +17,7 @@ from chatterlake.operators.reading_order import reading_order
 from chatterlake.operators.threads import flatten_comment_tree, reddit_comments, thread_subtree_sizes as subtree_sizes
 from chatterlake.plans import jobs, runs
 from chatterlake.plans import reports as r
+from chatterlake.plans.reconcile import reconcile
 from chatterlake.plans.relabel import relabel
 from chatterlake.plans.warehouse import Warehouse
 from chatterlake.sources import reddit, youtube
@@ -67,6 +68,11 @@ def warehouse_current(spark, root):
     return r.warehouse_current(streamed_warehouse(spark, root))
 
 
+def reconcile_warehouse(spark, root):
+    """Whether each landed comment is stored in the incrementally built warehouse, and why it must not be."""
+    return reconcile(Landing(spark, root), catalog.selected_posts(Landing(spark, root)), warehouse_current(spark, root))
+
+
 def sentiment_by_platform_weekday(spark, root):
     """Comments per platform, weekday and sentiment label, with mean confidence per label."""
     return r.sentiment_by_platform_weekday(_star(spark, root))
