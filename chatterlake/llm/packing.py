@@ -26,7 +26,8 @@ from chatterlake.session import cut_lineage
 #: Characters tokenized together.
 TOGETHER_CHARS = 32_000_000
 
-Packing = list[list[int]]
+#: The pieces of every sequence, and the room left in each.
+Packing = tuple[list[list[int]], list[int]]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -63,7 +64,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
     ).withColumn("row_id", F.monotonically_increasing_id())
 
 
-def best_fit(bins: Packing, free: list[int], pieces: list[int], lengths: list[int], capacity: int) -> None:
+def best_fit(bins: list[list[int]], free: list[int], pieces: list[int], lengths: list[int], capacity: int) -> None:
     """Puts ``pieces`` in the given order where each leaves the least room, or in new bins."""
     by_room: dict[int, list[int]] = {}
     for b, room in enumerate(free):
@@ -88,24 +89,26 @@ def best_fit(bins: Packing, free: list[int], pieces: list[int], lengths: list[in
         rooms |= 1 << left
 
 
-def fitness(packing: Packing, lengths: list[int], capacity: int) -> tuple[int, float]:
+def fitness(packing: Packing, capacity: int) -> tuple[int, float]:
     """Fewer sequences are better; among as many, more uneven fill, which leaves room in one place."""
-    return -len(packing), sum((sum(lengths[p] for p in b) / capacity) ** 2 for b in packing)
+    fill = 1 - np.array(packing[1]) / capacity
+    return -len(fill), float(fill @ fill)
 
 
 def crossover(giver: Packing, taker: Packing, lengths: list[int], capacity: int, rng: np.random.Generator) -> Packing:
     """The taker's packing with about half of the giver's well-filled sequences put in whole."""
-    given = [b for b in giver if sum(lengths[p] for p in b) >= 0.995 * capacity and rng.random() < 0.5]
-    moved = {p for b in given for p in b}
-    bins, displaced = [list(b) for b in given], []
-    for b in taker:
-        if moved.isdisjoint(b) and sum(lengths[p] for p in b) >= 0.98 * capacity:
+    chosen = np.flatnonzero((np.array(giver[1]) <= 0.005 * capacity) & (rng.random(len(giver[1])) < 0.5)).tolist()
+    bins, free, displaced = [list(giver[0][b]) for b in chosen], [giver[1][b] for b in chosen], []
+    moved = {p for b in bins for p in b}
+    for b, room in zip(*taker):
+        if room <= 0.02 * capacity and moved.isdisjoint(b):
             bins.append(list(b))
+            free.append(room)
         else:
             displaced += [p for p in b if p not in moved]
     displaced.sort(key=lambda p: (-lengths[p], p))
-    best_fit(bins, [capacity - sum(lengths[p] for p in b) for b in bins], displaced, lengths, capacity)
-    return bins
+    best_fit(bins, free, displaced, lengths, capacity)
+    return bins, free
 
 
 def evolve(lengths: list[int], migrants: list[Packing], capacity: int, population: int, generations: int, seed: int) -> Packing:
@@ -116,17 +119,17 @@ def evolve(lengths: list[int], migrants: list[Packing], capacity: int, populatio
         # The first packs longest first, the others after a little noise.
         noise = rng.random(len(lengths)) * 0.1 * len(people)
         order = np.argsort(-np.array(lengths) * (1 + noise), kind="stable").tolist()
-        packing: Packing = []
-        best_fit(packing, [], order, lengths, capacity)
+        packing: Packing = [], []
+        best_fit(*packing, order, lengths, capacity)
         people.append(packing)
-    rank = lambda packing: fitness(packing, lengths, capacity)
-    people.sort(key=rank, reverse=True)
+    ranked = sorted(((fitness(p, capacity), p) for p in people), key=lambda x: x[0], reverse=True)
     for _ in range(generations):
-        a, b = rng.permutation(min(3, len(people)))[:2] if len(people) > 1 else (0, 0)
-        people.append(crossover(people[a], people[b], lengths, capacity, rng))
-        people.sort(key=rank, reverse=True)
-        people.pop()
-    return people[0]
+        a, b = rng.permutation(len(ranked))[:2] if len(ranked) > 1 else (0, 0)
+        child = crossover(ranked[a][1], ranked[b][1], lengths, capacity, rng)
+        ranked.append((fitness(child, capacity), child))
+        ranked.sort(key=lambda x: x[0], reverse=True)
+        ranked.pop()
+    return ranked[0][1]
 
 
 def pack_level(pending: DataFrame, blocks: int, capacity: int, islands: int, epochs: int, population: int,
@@ -143,17 +146,18 @@ def pack_level(pending: DataFrame, blocks: int, capacity: int, islands: int, epo
                 bins: dict[int, list[int]] = {}
                 for p, b in enumerate(part["bin"].tolist()):
                     bins.setdefault(b, []).append(p)
-                migrants.append(list(bins.values()))
-        best = evolve(lengths, migrants, capacity, population, generations, seed=int(island) + 1000 * len(migrants))
+                migrants.append((list(bins.values()), [capacity - sum(lengths[p] for p in b) for b in bins.values()]))
+        packing = evolve(lengths, migrants, capacity, population, generations, seed=int(island) + 1000 * int(rows["epoch"].iloc[0]))
+        best = packing[0]
         order = [p for b in best for p in b]
-        sizes = [sum(lengths[p] for p in b) for b in best]
+        sizes = capacity - np.array(packing[1])
         taken = own.iloc[order]
         number = np.repeat(np.arange(len(best)), [len(b) for b in best])
         before = taken["length"].cumsum().to_numpy() - taken["length"].to_numpy()
-        score = fitness(best, lengths, capacity)
+        score = fitness(packing, capacity)
         return pd.DataFrame({
             "block": block, "island": island, "row_id": taken["row_id"].to_numpy(), "length": taken["length"].to_numpy(), "bin": number,
-            "offset": before - np.r_[0, np.cumsum(sizes)][:-1][number], "room": capacity - np.array(sizes)[number],
+            "offset": before - np.r_[0, np.cumsum(sizes)][:-1][number], "room": (capacity - sizes)[number],
             "score": score[0] + score[1] / (1 + len(best))})
 
     schema = "block long, island int, row_id long, length long, bin long, offset long, room long, score double"
@@ -164,13 +168,13 @@ def pack_level(pending: DataFrame, blocks: int, capacity: int, islands: int, epo
         if epoch:
             state = state.select("block", "row_id", "length", "bin", F.col("island").alias("home"), F.explode(
                 F.array("island", F.pmod(F.col("island") + 1, F.lit(islands)))).alias("island")).distinct()
-        state = cut_lineage(state.groupBy("block", "island").applyInPandas(live, schema))
+        state = cut_lineage(state.withColumn("epoch", F.lit(epoch)).groupBy("block", "island").applyInPandas(live, schema))
     best = state.groupBy("block").agg(F.max(F.struct("score", "island")).alias("best")).select("block", "best.island")
     return state.join(best, ["block", "island"]).select("block", "row_id", "length", "bin", "offset", "room")
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, block_size: int = 20_000, islands: int = 2, epochs: int = 2,
-         population: int = 3, generations: int = 3) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 4096, block_size: int = 20_000, islands: int = 4, epochs: int = 3,
+         population: int = 6, generations: int = 16) -> DataFrame:
     """(row_id, sequence_id, offset) for every piece; no sequence holds more than ``capacity`` tokens.
 
     ``pieces`` has row_id, unique, and length, from 1 to ``capacity``.

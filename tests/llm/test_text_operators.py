@@ -157,3 +157,15 @@ def test_packing_keeps_every_token(docs, nothing):
         assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:])) and places[0][0] == 0 and sum(places[-1]) <= 512
     assert len(sequences) <= -(-sum(r.length for r in rows) // 512) + 2
     assert packing.pack_documents(nothing, path).count() == 0
+
+
+def test_packing_improves_on_the_first_packings(spark):
+    # Lengths of 40 sequences that three pieces each fill exactly; longest first needs 44.
+    rng, lengths = random.Random(6), []
+    for _ in range(40):
+        a, b = rng.randrange(26, 37), rng.randrange(26, 37)
+        lengths += [a, b, 100 - a - b]
+    rng.shuffle(lengths)
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "row_id long, length long")
+    placed = packing.pack(pieces, capacity=100).select("sequence_id").distinct().count()
+    assert placed <= 42
