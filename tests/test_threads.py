@@ -88,3 +88,18 @@ def test_labelling_keeps_rows_and_maps_labels(spark):
     assert all(0 <= r.sentiment_score <= 1 for r in out.collect())
     great = out.where(F.col("id") == "c1").first()
     assert great.sentiment == "positive"
+
+
+def test_comments_without_parent_are_dealt_over_many_tasks(spark):
+    c = reddit_comments(nodes(spark, [(f"c{i}", "t1", "t3_p1", "alice", "Great battery", 1) for i in range(200)]))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = parent_context(c).select("id", "parent_found", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(found) == 200 and not any(r.parent_found for r in found)
+    assert len({r.task for r in found}) > 1
