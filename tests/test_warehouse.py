@@ -61,3 +61,16 @@ def test_unfinished_run_stays_invisible(spark, data_dir, scratch):
     (jobs.star_tables(posts, None, RUN)["post_dim"].withColumn("run_id", F.lit("lost"))
      .withColumn("attempt", F.lit("a0")).write.partitionBy("run_id", "attempt").parquet(wh._path("post_dim")))
     assert wh.current("post_dim").count() == 0
+
+
+def test_star_reads_only_the_dimensions_that_are_asked_for(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    labelled = spark.createDataFrame(
+        [(1, "p", "c", None, 0, "ann", RUN, 1, 1, "Great battery", "en", "positive", 0.5)],
+        "platform_id int, post_id string, id string, parent_id string, depth int, author string, timestamp timestamp, score long, "
+        "seq long, comment_text string, language string, sentiment string, sentiment_score double")
+    assert jobs.load_run(wh, "r1", None, labelled, RUN)
+    star = current_star(wh, "platform_name", "sentiment_label")
+    assert [tuple(r) for r in star.collect()] == [("reddit", "positive")]
+    assert not any("comment_dim" in f or "user_dim" in f for f in star.inputFiles())
+    assert [tuple(r) for r in current_star(wh, "username", "comment_text").collect()] == [("ann", "Great battery")]
