@@ -15,9 +15,14 @@ from chatterlake.operators.threads import parent_context
 from chatterlake.session import cut_lineage
 
 
+def authored(comments: DataFrame) -> DataFrame:
+    """What the reply graph needs of ``comments``, written once, since vertices and edges both come from it."""
+    return cut_lineage(comments.select("platform_id", "id", "parent_id", "depth", "author", "timestamp"))
+
+
 def reply_edges(comments: DataFrame) -> DataFrame:
     """(platform_id, src, dst, weight): replies by ``src`` to comments by ``dst`` (src != dst)."""
-    c = parent_context(comments).where(
+    c = parent_context(comments, "id").where(
         F.col("parent_found") & F.col("author").isNotNull() & F.col("parent_author").isNotNull()
         & (F.col("author") != F.col("parent_author"))
     )
@@ -72,6 +77,7 @@ def reply_graph_components(comments: DataFrame) -> DataFrame:
     def vertex(name):
         return F.struct("platform_id", F.col(name).alias("author"))
 
+    comments = authored(comments)
     verts = vertices(comments)
     found = connected_components(reply_edges(comments).select(vertex("src").alias("u"), vertex("dst").alias("v")))
     comps = cut_lineage(verts.join(
@@ -91,41 +97,45 @@ def pagerank(verts: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
     Iterates r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + D/N). What is left of the error is
     about d/(1-d) times a round's change, so rounds stop once no score changes by more than
     ``rel_tol`` of itself over that factor. The rule is the same for graphs of every size.
-    Every round is written to the checkpoint folder (a round uses the previous ranks three
-    times, so chaining unwritten rounds would grow the plan exponentially); the stopping bound
-    is checked every ``check_every`` rounds.
+    Vertices get numbers, and the links stay dealt by their source for all rounds, so that a round
+    moves only numbers and scores. Every round's scores are written to the checkpoint folder; the
+    stopping bound is checked every ``check_every`` rounds.
     """
-    n = verts.groupBy("platform_id").agg(F.count("*").alias("n"))
+    spark = verts.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tol = rel_tol * (1 - damping) / damping / 10
-    out_w = edges.groupBy("platform_id", "src").agg(F.sum("weight").alias("W"))
-    norm = cut_lineage(edges.join(out_w, ["platform_id", "src"]).select(
-        "platform_id", "src", "dst", (F.col("weight") / F.col("W")).alias("p")))
-    base = cut_lineage(verts.join(F.broadcast(n), "platform_id").join(
-        out_w.select("platform_id", F.col("src").alias("v"), F.lit(True).alias("has_out")), ["platform_id", "v"], "left"
-    ).select("platform_id", "v", "n", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    rank = base.select("platform_id", "v", "n", "has_out", (F.lit(1.0) / F.col("n")).alias("r"),
-                       F.lit(0.0).alias("r_prev"))
-    rounds = 0
-    while rounds < max_rounds:
-        for _ in range(check_every):
+    edges = cut_lineage(edges)
+    n = verts.groupBy("platform_id").agg(F.count("*").alias("n"))
+    out_w = edges.groupBy("platform_id", F.col("src").alias("v")).agg(F.sum("weight").alias("W"))
+    named = cut_lineage(verts.join(F.broadcast(n), "platform_id").join(out_w, ["platform_id", "v"], "left").withColumn(
+        "key", F.monotonically_increasing_id()))
+    source = named.select("platform_id", F.col("v").alias("src"), F.col("key").alias("from"), "W")
+    target = named.select("platform_id", F.col("v").alias("dst"), F.col("key").alias("to"))
+    links = edges.join(source, ["platform_id", "src"]).join(target, ["platform_id", "dst"]).select(
+        "from", "to", (F.col("weight") / F.col("W")).alias("p")).repartition(parts, "from").persist()
+    base = named.select("key", "platform_id", "n", F.col("W").isNotNull().alias("has_out")).repartition(parts, "key").persist()
+    rank = base.select("key", "platform_id", "has_out", (F.lit(1.0) / F.col("n")).alias("r"))
+    try:
+        for rounds in range(1, max_rounds + 1):
+            before = rank
             dangling = rank.where(~F.col("has_out")).groupBy("platform_id").agg(F.sum("r").alias("D"))
-            contrib = norm.join(rank.select("platform_id", F.col("v").alias("src"), "r"), ["platform_id", "src"]) \
-                .groupBy("platform_id", F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("p")).alias("c"))
-            rank = rank.join(contrib, ["platform_id", "v"], "left").join(F.broadcast(dangling), "platform_id", "left").select(
-                "platform_id", "v", "n", "has_out",
-                ((1 - damping) / F.col("n") + damping * (F.coalesce("c", F.lit(0.0)) + F.coalesce("D", F.lit(0.0)) / F.col("n")))
-                .alias("r"),
-                F.col("r").alias("r_prev"),
-            )
-            rank = cut_lineage(rank)
-            rounds += 1
-        delta = rank.agg(F.max(F.abs(F.col("r") - F.col("r_prev")) / F.col("r"))).first()[0] or 0.0
-        if delta < tol:
-            break
-    else:
-        raise RuntimeError(f"PageRank has not converged after {rounds} rounds")
-    return rank.select("platform_id", F.col("v").alias("author"), F.col("r").alias("rank_score"))
+            given = links.join(rank.select(F.col("key").alias("from"), "r"), "from").groupBy(F.col("to").alias("key")).agg(
+                F.sum(F.col("r") * F.col("p")).alias("c"))
+            rank = cut_lineage(base.join(given, "key", "left").join(F.broadcast(dangling), "platform_id", "left").select(
+                "key", "platform_id", "has_out",
+                ((1 - damping) / F.col("n") + damping * (F.coalesce("c", F.lit(0.0)) + F.coalesce("D", F.lit(0.0)) / F.col("n"))).alias("r")))
+            if rounds % check_every == 0:
+                change = F.abs(F.col("r") - F.col("r_prev")) / F.col("r")
+                if (rank.join(before.select("key", F.col("r").alias("r_prev")), "key").agg(F.max(change)).first()[0] or 0.0) < tol:
+                    break
+        else:
+            raise RuntimeError(f"PageRank has not converged after {max_rounds} rounds")
+    finally:
+        links.unpersist()
+        base.unpersist()
+    return rank.join(named.select("key", F.col("v").alias("author")), "key").select("platform_id", "author", F.col("r").alias("rank_score"))
 
 
 def user_reply_rank(comments: DataFrame) -> DataFrame:
+    comments = authored(comments)
     return pagerank(vertices(comments), reply_edges(comments))

@@ -123,3 +123,16 @@ def test_review_sample_is_stratified_and_reproducible(spark, data_dir):
     assert got == {k: min(10, v) for k, v in sizes.items()}
     other = {tuple(r) for r in reports.review_sample(c, seed=8).select("platform_id", "id").collect()}
     assert other != {tuple(r) for r in a.select("platform_id", "id").collect()}
+
+
+def test_user_rank_reads_every_comment_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(author):
+        read.add(1)
+        return author
+
+    comments = made_up_comments(spark).where("parent_id IS NULL")
+    user_reply_rank(comments.withColumn("author", counted.asNondeterministic()("author"))).collect()
+    assert read.value == comments.count()
