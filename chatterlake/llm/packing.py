@@ -72,11 +72,17 @@ def best_fit(bins: list[list[int]], free: list[int], pieces: list[int], lengths:
     rooms = sum(1 << r for r in by_room)
     for p in pieces:
         size = lengths[p]
-        fitting = rooms >> size
-        if fitting:
+        # A room of exactly this size needs no search.
+        if size in by_room:
+            room = size
+        elif fitting := rooms >> size:
             room = size + (fitting & -fitting).bit_length() - 1
-            b = by_room[room].pop()
-            if not by_room[room]:
+        else:
+            room = 0
+        if room:
+            same = by_room[room]
+            b = same.pop()
+            if not same:
                 rooms ^= 1 << room
                 del by_room[room]
             bins[b].append(p)
@@ -95,8 +101,11 @@ def fitness(packing: Packing, capacity: int) -> tuple[int, float]:
     return -len(fill), float(fill @ fill)
 
 
-def crossover(giver: Packing, taker: Packing, lengths: list[int], capacity: int, rng: np.random.Generator) -> Packing:
-    """The taker's packing with about half of the giver's well-filled sequences put in whole."""
+def crossover(giver: Packing, taker: Packing, lengths: list[int], places: list[int], capacity: int, rng: np.random.Generator) -> Packing:
+    """The taker's packing with about half of the giver's well-filled sequences put in whole.
+
+    ``places`` are the pieces' places in the order from longest to shortest.
+    """
     chosen = np.flatnonzero((np.array(giver[1]) <= 0.005 * capacity) & (rng.random(len(giver[1])) < 0.5)).tolist()
     bins, free, displaced = [list(giver[0][b]) for b in chosen], [giver[1][b] for b in chosen], []
     moved = {p for b in bins for p in b}
@@ -106,7 +115,7 @@ def crossover(giver: Packing, taker: Packing, lengths: list[int], capacity: int,
             free.append(room)
         else:
             displaced += [p for p in b if p not in moved]
-    displaced.sort(key=lambda p: (-lengths[p], p))
+    displaced.sort(key=places.__getitem__)
     best_fit(bins, free, displaced, lengths, capacity)
     return bins, free
 
@@ -115,6 +124,7 @@ def evolve(lengths: list[int], migrants: list[Packing], capacity: int, populatio
     """An island's best packing after some generations that start from ``migrants`` and fresh packings."""
     rng = np.random.default_rng(seed)
     people = list(migrants)
+    places = np.argsort(np.argsort(-np.array(lengths), kind="stable")).tolist()
     while len(people) < population:
         # The first packs longest first, the others after a little noise.
         noise = rng.random(len(lengths)) * 0.1 * len(people)
@@ -125,7 +135,7 @@ def evolve(lengths: list[int], migrants: list[Packing], capacity: int, populatio
     ranked = sorted(((fitness(p, capacity), p) for p in people), key=lambda x: x[0], reverse=True)
     for _ in range(generations):
         a, b = rng.permutation(len(ranked))[:2] if len(ranked) > 1 else (0, 0)
-        child = crossover(ranked[a][1], ranked[b][1], lengths, capacity, rng)
+        child = crossover(ranked[a][1], ranked[b][1], lengths, places, capacity, rng)
         ranked.append((fitness(child, capacity), child))
         ranked.sort(key=lambda x: x[0], reverse=True)
         ranked.pop()
