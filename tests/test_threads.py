@@ -103,3 +103,29 @@ def test_comments_without_parent_are_dealt_over_many_tasks(spark):
             spark.conf.set(k, v)
     assert len(found) == 200 and not any(r.parent_found for r in found)
     assert len({r.task for r in found}) > 1
+
+
+def test_links_are_reduced_in_one_shuffle(spark):
+    from chatterlake.operators.threads import forum_edges
+
+    rows = [("a", "t3_p", "p", 1), ("b", "t1_a", "p", 2), ("b", "t1_a", "p", 3), ("c", "t1_a", "q", 4)]
+    nodes = spark.createDataFrame(rows, "id string, parent_id string, post_id string, seq long").selectExpr(
+        "*", "'u' AS author", "'t1' AS kind", "'x' AS body")
+    edges = forum_edges(nodes)
+    assert edges._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    # A parent in another post is none.
+    assert {r.id: r.depth for r in flatten_comment_tree(nodes).collect()} == {"a": 0, "b": 1}
+
+
+def test_parents_stay_where_comments_were_reduced(spark):
+    nodes = spark.createDataFrame([("a", None, 0, 1), ("b", "a", 1, 2)], "id string, parent_id string, depth int, seq long")
+    latest = nodes.groupBy("id").agg(F.max_by(F.struct("parent_id", "depth"), "seq").alias("r")).select(F.lit(1).alias("platform_id"), "id", "r.*")
+    c = latest.selectExpr("*", "id AS body", "NULL AS timestamp", "'u' AS author")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = parent_context(c).select("id", "parent_body")
+        # Two reductions, and one shuffle of the comments to their parents.
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+        assert {tuple(r) for r in found.collect()} == {("a", None), ("b", "a")}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
