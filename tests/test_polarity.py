@@ -1,6 +1,7 @@
+import math
 import random
 
-from chatterlake.operators.polarity import learn_polarity, learned_model
+from chatterlake.operators.polarity import _blocks, _leaning, _usual, _word_sums, learn_polarity, learned_model
 from chatterlake.operators.sentiment import label_sentiment
 
 # Made-up vocabulary of two languages: plain words, praise and complaint; the first of either is known.
@@ -45,3 +46,24 @@ def test_opinions_are_learned_in_every_language(spark):
 
 def test_no_comments_teach_no_words(spark):
     assert learn_polarity(spark.createDataFrame([], "comment_text string")).count() == 0
+
+
+def test_texts_of_a_block_share_one_list_of_words(spark):
+    texts = [["bad", "case"], ["case", "good"], ["case", "good", "neat"], ["case"]] * 50
+    rows = spark.createDataFrame([(t,) for t in texts], "words array<string>").coalesce(1)
+    blocks = _blocks(rows).cache()
+    assert [sorted(r["words"]) for r in blocks.collect()] == [["bad", "case", "good", "neat"]]
+
+    weight = {"good": 1.0, "bad": -1.0, "neat": 0.5}
+    words = spark.createDataFrame(list(weight.items()), "word string, weight double")
+    lean = {r["word"]: (r["lean"], r["opinion"]) for r in _word_sums(blocks, words, _leaning, "lean", "opinion").collect()}
+    for word in ("bad", "case", "good", "neat"):
+        leans = [math.tanh(sum(weight.get(w, 0) for w in t if w != word)) for t in texts if word in t]
+        assert math.isclose(lean[word][0], sum(leans), abs_tol=1e-9)
+        assert math.isclose(lean[word][1], sum(map(abs, leans)), abs_tol=1e-9)
+
+    known = {"good": (3.0, 100), "bad": (-2.0, 50), "neat": (1.0, 50), "case": (0.5, 200)}
+    words = spark.createDataFrame([(w, *v) for w, v in known.items()], "word string, lean double, texts long")
+    usual = {r["word"]: r["usual"] for r in _word_sums(blocks, words, _usual, "usual").collect()}
+    for word in known:
+        assert math.isclose(usual[word], sum(sum(known[w][0] for w in t) / sum(known[w][1] for w in t) for t in texts if word in t))
